@@ -55,9 +55,9 @@ class Warehouse:
     def read(self, table: str, spec: TableSpec | None = None) -> DataFrame:
         """A table with its declared schema, columns bound by name."""
         spec = spec or TABLES_BY_NAME.get(table)
-        df = self.spark.read.parquet(self.path(table))
         if spec is None:
-            return df
+            return self.spark.read.parquet(self.path(table))
+        df = self.spark.read.schema(spec.schema).parquet(self.path(table))
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
     def read_keys(self, table: str, keys) -> DataFrame:
@@ -79,7 +79,7 @@ class Warehouse:
     def batch_path(self, table: str, run_id: str) -> str:
         return f"{self.root}/_batches/{table}/run={run_id}"
 
-    def stage(self, df: DataFrame, table: str, run_id: str) -> DataFrame:
+    def stage(self, df: DataFrame, table: str, run_id: str, schema=None) -> DataFrame:
         """Materialise a batch before it is checked and appended.
 
         The staged copy cuts the lineage: the batch is computed once, against
@@ -88,23 +88,24 @@ class Warehouse:
         """
         path = self.batch_path(table, run_id)
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.read_staged(table, run_id, schema or df.schema)
 
-    def read_staged(self, table: str, run_id: str) -> DataFrame | None:
+    def read_staged(self, table: str, run_id: str, schema) -> DataFrame | None:
+        """A run's staged batch, or None when that run staged nothing yet."""
         path = self.batch_path(table, run_id)
         if not path_exists(self.spark, f"{path}/_SUCCESS"):
             return None
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
 
-    def read_batches(self, table: str, run_prefix: str, spec: TableSpec | None = None) -> DataFrame:
+    def read_batches(self, table: str, run_prefix: str, schema) -> DataFrame:
         """Union of the staged batches of the runs whose id starts with a prefix."""
-        spec = spec or TABLES_BY_NAME[table]
         base = f"{self.root}/_batches/{table}"
+        cols = [f.name for f in schema.fields]
         try:
-            df = self.spark.read.option("basePath", base).parquet(f"{base}/run={run_prefix}*")
+            df = self.spark.read.schema(schema).option("basePath", base).parquet(f"{base}/run={run_prefix}*")
         except AnalysisException:
-            return self.spark.createDataFrame([], spec.schema)
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+            return self.spark.createDataFrame([], schema)
+        return df.select(*cols)
 
 
 def insert_ignore(wh: Warehouse, rows: DataFrame, spec: TableSpec, key=None) -> DataFrame:
