@@ -103,13 +103,13 @@ class ValidationError(RuntimeError):
 
 
 def batch_violations(spark: SparkSession, batch: DataFrame, key, not_null, int_columns,
-                     foreign_keys) -> dict[str, int]:
+                     foreign_keys, extra=None) -> dict[str, int]:
     """Count every rule a batch breaks, in one job.
 
     ``foreign_keys`` is a list of (column, dimension frame, dimension column,
     broadcast?) tuples. Each dimension is joined once with an indicator
     column; duplicates are counted against the distinct keys in the same
-    aggregation.
+    aggregation; ``extra`` adds named aggregates. ``rows`` is the batch size.
     """
     df = batch
     flags = []
@@ -125,13 +125,14 @@ def batch_violations(spark: SparkSession, batch: DataFrame, key, not_null, int_c
     aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in not_null]
     aggs += [F.count_if(F.col(c).isNotNull() & ~fits_int32(c)).alias(f"limit_{c}") for c in int_columns]
     aggs += [F.count_if(cond).alias(name) for name, cond in flags]
+    aggs += [agg.alias(name) for name, agg in (extra or {}).items()]
     row = df.agg(*aggs).first().asDict()
     out = {k: int(v or 0) for k, v in row.items()}
-    out["duplicate_rows"] = out.pop("rows") - out.pop("distinct_keys")
+    out["duplicate_rows"] = out["rows"] - out.pop("distinct_keys")
     return out
 
 
 def raise_on_violations(table: str, counts: dict[str, int]) -> None:
-    bad = {k: v for k, v in counts.items() if v}
+    bad = {k: v for k, v in counts.items() if v and k != "rows"}
     if bad:
         raise ValidationError(f"{table}: batch rejected, nothing written: {bad}")

@@ -86,17 +86,33 @@ def fact_keys(feed: FeedSpec, category_id: str | None = None) -> list:
     return keys
 
 
+UNKNOWN_SEX = "unknown_sex_lines"
+
+
 def pivot_feed(clean: DataFrame, feed: FeedSpec, category_key: str | None = None,
-               extra_keys=()) -> DataFrame:
+               extra_keys=(), count_unknown_sex: bool = False) -> DataFrame:
     """Fact rows of cleaned lines: one row per key with the mean per sex label.
 
     Means are rounded half away from zero and kept as bigint, so that limits
     can be checked before the cast to the stored int columns. Lines of any
-    other sex label take part in no measure.
+    other sex label take part in no measure; with ``count_unknown_sex`` they
+    are counted per row in the same aggregation (and keep their row), so a
+    load can reject them without another pass over the feed.
     """
     keys = fact_keys(feed, category_key) + [F.col(k) for k in extra_keys]
-    wide = pivot_mean(clean, keys, "sexo", feed.sex_columns, "daton",
-                      keep_empty=feed.sentinel is not None)
+    aggs = [F.avg(F.when(F.col("sexo") == F.lit(v), F.col("daton"))).alias(name)
+            for v, name in feed.sex_columns.items()]
+    keep = None
+    if feed.sentinel is None:
+        aggs.append(F.count("daton").alias("__n_values"))
+        keep = F.col("__n_values") > 0
+    if count_unknown_sex:
+        aggs.append(F.count_if(~F.col("sexo").isin(*SEX_LABELS)).cast("bigint").alias(UNKNOWN_SEX))
+        if keep is not None:
+            keep = keep | (F.col(UNKNOWN_SEX) > 0)
+    wide = clean.groupBy(*keys).agg(*aggs)
+    if keep is not None:
+        wide = wide.where(keep).drop("__n_values")
     return wide.select(
         *[c for c in wide.columns if c not in feed.measure_columns],
         *[round_half_away(m).cast("bigint").alias(m) for m in feed.measure_columns])

@@ -34,7 +34,7 @@ from demostar.operators.quality import (
     check_unique,
     raise_on_violations,
 )
-from demostar.operators.transforms import anti_join_new_rows, clean_lines, pivot_feed, unknown_sex_lines
+from demostar.operators.transforms import UNKNOWN_SEX, anti_join_new_rows, clean_lines, pivot_feed
 from demostar.plans.facts import match_keys_for
 from demostar.sources.feeds import read_feed
 from demostar.sources.tables import Warehouse, insert_ignore, new_run_id
@@ -93,13 +93,18 @@ def _stage_or_reuse(wh: Warehouse, batch: DataFrame, spec: TableSpec, run_id: st
 
 
 def _append_staged(wh: Warehouse, staged: DataFrame, spec: TableSpec, replay: bool,
-                   key=None) -> int:
-    """Append a checked batch; on a replay only the rows not stored yet."""
+                   key=None, n: int | None = None) -> int:
+    """Append a checked batch; on a replay only the rows not stored yet.
+
+    ``n`` is the batch size when the checks already counted it.
+    """
     rows = staged
     if replay:
         key = list(key or spec.key)
         rows = anti_join_new_rows(staged, wh.read_keys(spec.name, key), key)
-    n = rows.count()
+        n = None
+    if n is None:
+        n = rows.count()
     if n:
         wh.append(rows, spec)
     return n
@@ -108,15 +113,26 @@ def _append_staged(wh: Warehouse, staged: DataFrame, spec: TableSpec, replay: bo
 # Set-up -----------------------------------------------------------------------
 
 
+def _count_and_clashes(stored: DataFrame, staged: DataFrame, unique_col: str | None) -> tuple[int, int]:
+    """Rows of a staged batch and the values of a unique column it would repeat, in one job."""
+    if unique_col is None:
+        return staged.count(), 0
+    u = (stored.select(F.col(unique_col).alias("__v"), F.lit(0).alias("__new"))
+         .unionByName(staged.select(F.col(unique_col).alias("__v"), F.lit(1).alias("__new"))))
+    row = (u.groupBy("__v").agg(F.count(F.lit(1)).alias("__n"), F.sum("__new").alias("__k"))
+           .agg(F.coalesce(F.sum("__k"), F.lit(0)), F.count_if(F.col("__n") > 1)).first())
+    return int(row[0]), int(row[1])
+
+
 def _insert_seed(wh: Warehouse, rows: DataFrame, spec: TableSpec, run_id: str) -> LoadResult:
     new = insert_ignore(wh, rows, spec)
     staged, replay = _stage_or_reuse(wh, new, spec, run_id)
-    for col in spec.unique:
-        clash = check_unique(wh.read(spec.name).select(col).unionByName(staged.select(col)), col)
-        n_clash = clash.count()
-        if n_clash:
-            raise ValidationError(f"{spec.name}: {n_clash} {col} values would repeat; nothing written")
-    n = _append_staged(wh, staged, spec, replay)
+    n = None
+    if not replay:
+        n, clash = _count_and_clashes(wh.read(spec.name), staged, spec.unique[0] if spec.unique else None)
+        if clash:
+            raise ValidationError(f"{spec.name}: {clash} {spec.unique[0]} values would repeat; nothing written")
+    n = _append_staged(wh, staged, spec, replay, n=n)
     return LoadResult(spec.name, run_id, n, staged)
 
 
@@ -149,37 +165,39 @@ def table_row_counts(wh: Warehouse, tables=WAREHOUSE_TABLES) -> DataFrame:
 # Growing dimensions --------------------------------------------------------
 
 
-def sync_dimension(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: FeedSpec,
-                   run_id: str) -> LoadResult:
-    """Append the feed's labels the dimension lacks, with the next ids.
+def stage_dimension_members(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: FeedSpec,
+                            run_id: str) -> tuple[DataFrame, bool, int | None]:
+    """Stage the feed's labels the dimension lacks, with the next ids, and check them.
 
-    Stored ids never change. A label longer than the column allows, or one
-    that would repeat, fails the job before anything is written.
+    A label longer than the column allows, or one that would repeat, fails
+    the job before anything is written.
     """
     cat = feed.category
     spec = cat.dim
     dim = wh.read(spec.name)
     new = new_dimension_members(lines, dim, cat, feed.min_year)
     staged, replay = _stage_or_reuse(wh, new, spec, run_id)
+    n = None
     if not replay:
-        too_long = staged.where(F.length(cat.label_column) > F.lit(cat.max_length)).count()
-        if too_long:
-            raise ValidationError(f"{spec.name}: {too_long} labels longer than {cat.max_length}; nothing written")
-        clash = check_unique(dim.select(cat.label_column).unionByName(staged.select(cat.label_column)),
-                             cat.label_column).count()
+        row = staged.agg(F.count_if(F.length(cat.label_column) > F.lit(cat.max_length))).first()
+        if row[0]:
+            raise ValidationError(f"{spec.name}: {row[0]} labels longer than {cat.max_length}; nothing written")
+        n, clash = _count_and_clashes(dim, staged, cat.label_column)
         if clash:
             raise ValidationError(f"{spec.name}: {clash} labels would repeat; nothing written")
-    n = _append_staged(wh, staged, spec, replay, key=[cat.label_column])
-    return LoadResult(spec.name, run_id, n, staged)
+    return staged, replay, n
 
 
-# Fact loads ----------------------------------------------------------------
+def sync_dimension(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: FeedSpec,
+                   run_id: str) -> LoadResult:
+    """Append the feed's labels the dimension lacks, with the next ids; stored ids never change."""
+    staged, replay, n = stage_dimension_members(spark, wh, lines, feed, run_id)
+    spec = feed.category.dim
+    n = _append_staged(wh, staged, spec, replay, key=[feed.category.label_column], n=n)
+    return LoadResult(spec.name, run_id, n, staged)
 
 
-def _check_sex_labels(feed: FeedSpec, clean: DataFrame) -> None:
-    n = unknown_sex_lines(clean).count()
-    if n:
-        raise ValidationError(f"{feed.table}: {n} lines with an unknown sex label; nothing written")
+# Fact loads ----------------------------------------------------------------
 
 
 def _foreign_keys(wh: Warehouse, feed: FeedSpec, dim: DataFrame | None):
@@ -188,26 +206,78 @@ def _foreign_keys(wh: Warehouse, feed: FeedSpec, dim: DataFrame | None):
     fks = [("id_fecha", cal, "id_fecha", calendar_day_count(first, last) <= BROADCAST_MAX_ROWS),
            ("id_municipio", wh.read(DIM_MUNICIPIO.name), "id_municipio", False)]
     if feed.category:
-        fks.append((feed.category.id_column, dim, feed.category.id_column, True))
+        fks.append((feed.category.id_column, dim, feed.category.id_column, False))
     return fks
 
 
+def _mark_stored(batch: DataFrame, wh: Warehouse, feed: FeedSpec, keys) -> DataFrame:
+    """Flag rows whose key is stored; keep only new rows and rows with unknown sex lines.
+
+    A left join with an indicator instead of an anti-join, so that lines with
+    an unknown sex label are seen (and rejected) even under a stored key.
+    """
+    stored = wh.read_keys(feed.fact.name, keys).distinct().withColumn(STORED, F.lit(True))
+    marked = batch.join(stored, list(keys), "left")
+    return marked.where(F.col(STORED).isNull() | (F.col(UNKNOWN_SEX) > 0))
+
+
+STORED = "stored_key"
+
+
+def _fact_staging_schema(spec: TableSpec) -> T.StructType:
+    return T.StructType(staging_schema(spec).fields + [
+        T.StructField(UNKNOWN_SEX, T.LongType(), True), T.StructField(STORED, T.BooleanType(), True)])
+
+
 def stage_and_append(spark: SparkSession, wh: Warehouse, batch: DataFrame, feed: FeedSpec,
-                     run_id: str, dim: DataFrame | None = None, match_keys=None) -> LoadResult:
-    """Stage a fact batch, check every constraint on it, then append it."""
+                     run_id: str, dim: DataFrame | None = None, match_keys=None,
+                     before_append=None) -> LoadResult:
+    """Stage a fact batch, check every constraint on it, then append it.
+
+    ``batch`` comes from ``_mark_stored``. One job counts every violation:
+    unknown sex lines, repeated or NULL keys, orphan keys and 32-bit limits.
+    ``before_append`` runs once the batch passed, before the fact is written
+    (the category dimension is appended there).
+    """
     spec = feed.fact
-    staged, replay = _stage_or_reuse(wh, batch.select(*spec.columns), spec, run_id)
+    schema = _fact_staging_schema(spec)
+    staged = wh.read_staged(spec.name, run_id, schema)
+    replay = staged is not None
+    if not replay:
+        cast = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        staged = wh.stage(cast, spec.name, run_id, schema)
     counts = batch_violations(spark, staged, spec.key, spec.not_null, spec.int_columns,
-                              _foreign_keys(wh, feed, dim))
+                              _foreign_keys(wh, feed, dim),
+                              extra={"unknown_sex": F.sum(UNKNOWN_SEX), "stored_keys": F.count_if(F.col(STORED))})
+    n = counts.pop("rows")
     raise_on_violations(spec.name, counts)
-    n = _append_staged(wh, staged, spec, replay, key=match_keys)
-    return LoadResult(spec.name, run_id, n, as_table_types(staged, spec))
+    if before_append is not None:
+        before_append()
+    rows = staged.select(*spec.columns)
+    n = _append_staged(wh, rows, spec, replay, key=match_keys, n=n)
+    return LoadResult(spec.name, run_id, n, as_table_types(rows, spec))
 
 
 def as_table_types(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
+def _category_lookup(spark, wh, lines, clean, feed, run_id):
+    """Stage new members, then swap labels for ids against stored plus staged members."""
+    cat = feed.category
+    staged, replay, n = stage_dimension_members(spark, wh, lines, feed, run_id)
+    dim = _bounded(wh.read(cat.dim.name).unionByName(staged.select(*cat.dim.columns)))
+    clean = lookup_surrogate_key(clean, dim, cat.feed_column, cat.label_column, cat.id_column,
+                                 broadcast=False)
+    result = {}
+
+    def append_members():
+        m = _append_staged(wh, staged, cat.dim, replay, key=[cat.label_column], n=n)
+        result["members"] = LoadResult(cat.dim.name, run_id, m, staged)
+
+    return clean, dim, append_members, result
+
+
 def load_feed(spark: SparkSession, wh: Warehouse, landing_dir: str, feed: FeedSpec,
               run_id: str | None = None, full_key: bool = False,
               lines: DataFrame | None = None) -> list[LoadResult]:
@@ -215,26 +285,22 @@ def load_feed(spark: SparkSession, wh: Warehouse, landing_dir: str, feed: FeedSp
 
     Lines are cleaned (NULL keys dropped, year floor, missing-count marker),
     pivoted by sex with the mean of repeated cells, keyed on 1 January and
-    the area, anti-joined with the stored keys, staged, checked and appended.
-    Stored rows are matched on (date, area) unless ``full_key`` is set.
+    the area, matched with the stored keys, staged, checked and appended.
+    New category members are staged first and appended only once the fact
+    batch passed its checks, so a rejected load writes nothing. Stored rows
+    are matched on (date, area) unless ``full_key`` is set.
     """
     run_id = run_id or new_run_id()
     lines = lines if lines is not None else read_feed(spark, landing_dir, feed)
     clean = clean_lines(lines, feed)
-    _check_sex_labels(feed, clean)
-    results = []
-    dim = None
+    dim, append_members, result = None, None, {}
     if feed.category:
-        cat = feed.category
-        results.append(sync_dimension(spark, wh, lines, feed, run_id))
-        dim = _bounded(wh.read(cat.dim.name))
-        clean = lookup_surrogate_key(clean, dim, cat.feed_column, cat.label_column, cat.id_column,
-                                     broadcast=False)
-    batch = pivot_feed(clean, feed, feed.category.id_column if feed.category else None)
+        clean, dim, append_members, result = _category_lookup(spark, wh, lines, clean, feed, run_id)
+    batch = pivot_feed(clean, feed, feed.category.id_column if feed.category else None, count_unknown_sex=True)
     keys = match_keys_for(feed, full_key)
-    new = anti_join_new_rows(batch, wh.read_keys(feed.fact.name, keys), keys)
-    results.append(stage_and_append(spark, wh, new, feed, run_id, dim, keys))
-    return results
+    fact = stage_and_append(spark, wh, _mark_stored(batch, wh, feed, keys), feed, run_id, dim, keys,
+                            before_append=append_members)
+    return ([result["members"]] if "members" in result else []) + [fact]
 
 
 def load_extracts(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: FeedSpec,
@@ -249,26 +315,20 @@ def load_extracts(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: Fe
     as long as batches arrive in extract order.
     """
     clean = clean_lines(lines, feed)
-    _check_sex_labels(feed, clean)
-    results = []
-    dim = None
-    cat_key = None
+    dim, append_members, result, cat_key = None, None, {}, None
     if feed.category:
-        cat = feed.category
-        results.append(sync_dimension(spark, wh, lines, feed, run_id))
-        dim = _bounded(wh.read(cat.dim.name))
-        clean = lookup_surrogate_key(clean, dim, cat.feed_column, cat.label_column, cat.id_column,
-                                     broadcast=False)
-        cat_key = cat.id_column
-    rows = pivot_feed(clean, feed, cat_key, extra_keys=EXTRACT_ORDER)
+        clean, dim, append_members, result = _category_lookup(spark, wh, lines, clean, feed, run_id)
+        cat_key = feed.category.id_column
+    rows = pivot_feed(clean, feed, cat_key, extra_keys=EXTRACT_ORDER, count_unknown_sex=True)
     keys = match_keys_for(feed, full_key)
+    # Unknown sex lines of every extract are summed per key, not only the first delivery's.
     if cat_key and not full_key:
-        firsts = rows_of_first_delivery(rows, keys)
+        firsts = rows_of_first_delivery(rows, keys, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
     else:
-        firsts = first_delivery(rows, keys if cat_key else list(feed.fact.key), feed.measure_columns)
-    new = anti_join_new_rows(firsts, wh.read_keys(feed.fact.name, keys), keys)
-    results.append(stage_and_append(spark, wh, new, feed, run_id, dim, keys))
-    return results
+        firsts = first_delivery(rows, keys, feed.measure_columns, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
+    fact = stage_and_append(spark, wh, _mark_stored(firsts, wh, feed, keys), feed, run_id, dim, keys,
+                            before_append=append_members)
+    return ([result["members"]] if "members" in result else []) + [fact]
 
 
 def refresh_warehouse(spark: SparkSession, wh: Warehouse, landing_dir: str, area_list: DataFrame,
