@@ -52,16 +52,20 @@ def period_difference(df: DataFrame, measure: str, order: str, by=(), alias: str
     return df.withColumn(alias, F.col(measure).cast("bigint") - F.lag(measure).over(w).cast("bigint"))
 
 
-def percent_of_total(df: DataFrame, measure: str, by=(), alias: str = "share") -> DataFrame:
+def percent_of_total(df: DataFrame, measure: str, by=(), alias: str = "share",
+                     few_groups: bool = True) -> DataFrame:
     """Each row's share of the total of its group, on a 0-1 scale.
 
-    Group totals are aggregated separately and joined back, so no single task
-    ever holds a whole group; without ``by`` the grand total is a scalar
-    subquery. A NULL or zero total gives a NULL share.
+    Group totals are aggregated separately (partial aggregation) and joined
+    back, so no task ever holds a whole group; without ``by`` the grand total
+    is a scalar subquery. With ``few_groups`` (groups such as years, whose
+    number does not grow with the data) the totals are broadcast: a shuffle
+    join on a handful of keys would leave one task per key. A NULL or zero
+    total gives a NULL share.
     """
     if by:
         totals = df.groupBy(*by).agg(F.sum(measure).alias("__total"))
-        out = df.join(totals, list(by), "left")
+        out = df.join(F.broadcast(totals) if few_groups else totals, list(by), "left")
         return out.withColumn(alias, F.try_divide(F.col(measure).cast("double"),
                                                   F.col("__total").cast("double"))).drop("__total")
     total = df.agg(F.sum(measure).cast("double")).scalar()
