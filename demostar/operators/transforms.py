@@ -56,21 +56,26 @@ def clean_lines(lines: DataFrame, feed: FeedSpec) -> DataFrame:
 
 
 def pivot_mean(df: DataFrame, keys, column: str, values: dict[str, str], measure: str,
-               keep_empty: bool = True) -> DataFrame:
+               keep_empty: bool = True, extra_aggs=(), keep_also=None) -> DataFrame:
     """Long to wide: one column per listed value, the mean of its measures.
 
     Written as ``avg(when(column = value, measure))`` per value, which plans a
     single partial + final aggregation (``pivot`` would add a second shuffle).
     The mean is decomposable, so a hot key is combined map-side before the
-    shuffle. With ``keep_empty=False`` a group without any value gives no row.
+    shuffle. With ``keep_empty=False`` a group without any value gives no row
+    unless ``keep_also`` (a condition on the ``extra_aggs``) holds for it.
     """
     aggs = [F.avg(F.when(F.col(column) == F.lit(v), F.col(measure))).alias(name)
             for v, name in values.items()]
+    aggs += list(extra_aggs)
     if not keep_empty:
         aggs.append(F.count(measure).alias("__n_values"))
     out = df.groupBy(*keys).agg(*aggs)
     if not keep_empty:
-        out = out.where(F.col("__n_values") > 0).drop("__n_values")
+        keep = F.col("__n_values") > 0
+        if keep_also is not None:
+            keep = keep | keep_also
+        out = out.where(keep).drop("__n_values")
     return out
 
 
@@ -100,19 +105,12 @@ def pivot_feed(clean: DataFrame, feed: FeedSpec, category_key: str | None = None
     load can reject them without another pass over the feed.
     """
     keys = fact_keys(feed, category_key) + [F.col(k) for k in extra_keys]
-    aggs = [F.avg(F.when(F.col("sexo") == F.lit(v), F.col("daton"))).alias(name)
-            for v, name in feed.sex_columns.items()]
-    keep = None
-    if feed.sentinel is None:
-        aggs.append(F.count("daton").alias("__n_values"))
-        keep = F.col("__n_values") > 0
+    extra, keep_also = [], None
     if count_unknown_sex:
-        aggs.append(F.count_if(~F.col("sexo").isin(*SEX_LABELS)).cast("bigint").alias(UNKNOWN_SEX))
-        if keep is not None:
-            keep = keep | (F.col(UNKNOWN_SEX) > 0)
-    wide = clean.groupBy(*keys).agg(*aggs)
-    if keep is not None:
-        wide = wide.where(keep).drop("__n_values")
+        extra = [F.count_if(~F.col("sexo").isin(*SEX_LABELS)).cast("bigint").alias(UNKNOWN_SEX)]
+        keep_also = F.col(UNKNOWN_SEX) > 0
+    wide = pivot_mean(clean, keys, "sexo", feed.sex_columns, "daton",
+                      keep_empty=feed.sentinel is not None, extra_aggs=extra, keep_also=keep_also)
     return wide.select(
         *[c for c in wide.columns if c not in feed.measure_columns],
         *[round_half_away(m).cast("bigint").alias(m) for m in feed.measure_columns])

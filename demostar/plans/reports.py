@@ -23,6 +23,7 @@ from demostar.operators.analytics import (
     percent_of_total,
     period_difference,
     previous_period,
+    star_join,
     top_n_periods,
 )
 from demostar.plans.facts import (
@@ -86,7 +87,7 @@ def report_growth(spark: SparkSession, source_dir: str, hide=None) -> DataFrame:
 
 def area_series(w: DataFrame, areas: DataFrame) -> DataFrame:
     """Population per area name and year."""
-    named = w.join(areas, "id_municipio", "inner")
+    named = star_join(w, [(areas, "id_municipio")])
     out = grouped_sum(with_year(named), ["anio", "nombre"], "poblacion_total")
     return out.select(F.col("anio").cast("int"), "nombre", F.col("poblacion_total").cast("bigint"))
 

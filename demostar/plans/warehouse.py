@@ -12,6 +12,7 @@ twice adds nothing, and a stopped refresh completes on its next run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -146,13 +147,20 @@ def create_star_schema(spark: SparkSession, wh: Warehouse, area_list: DataFrame,
     A rerun writes nothing.
     """
     run_id = run_id or new_run_id()
-    for spec in WAREHOUSE_TABLES:
-        wh.create_if_missing(spec)
-    results = [_insert_seed(wh, months(spark), DIM_MES, run_id)]
-    results.append(_insert_seed(wh, area_dimension(area_list), DIM_MUNICIPIO, run_id))
-    cal = build_calendar(spark, first_year, last_year, wh.read(DIM_MES.name))
-    results.append(_insert_seed(wh, cal, DIM_FECHA, run_id))
-    return results
+    # Independent tables are written as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(WAREHOUSE_TABLES)) as pool:
+        list(pool.map(wh.create_if_missing, WAREHOUSE_TABLES))
+
+    def months_and_calendar() -> list[LoadResult]:
+        out = [_insert_seed(wh, months(spark), DIM_MES, run_id)]
+        cal = build_calendar(spark, first_year, last_year, wh.read(DIM_MES.name))
+        return out + [_insert_seed(wh, cal, DIM_FECHA, run_id)]
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        dated = pool.submit(months_and_calendar)
+        areas = pool.submit(_insert_seed, wh, area_dimension(area_list), DIM_MUNICIPIO, run_id)
+        mes, fecha = dated.result()
+        return [mes, areas.result(), fecha]
 
 
 def table_row_counts(wh: Warehouse, tables=WAREHOUSE_TABLES) -> DataFrame:
