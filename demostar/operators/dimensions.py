@@ -70,12 +70,14 @@ def calendar_day_count(first_year: int, last_year: int) -> int:
 def first_appearance(lines: DataFrame, label_col: str, order_cols=("extracted_at", "extract_id")) -> DataFrame:
     """Distinct labels with the position of their first appearance.
 
-    Aggregated per label (partial aggregation, so a hot label costs nothing
-    extra); the position is the smallest (download time, extract id).
+    The position is the smallest (download time, extract id). Lines are first
+    reduced to one row per label and extract with a hash aggregation; only
+    those few rows reach the struct minimum, which Spark runs as a sort-based
+    aggregation.
     """
-    return (lines.where(F.col(label_col).isNotNull())
-            .groupBy(F.col(label_col).alias("label"))
-            .agg(F.min(F.struct(*order_cols)).alias("first")))
+    per_extract = (lines.where(F.col(label_col).isNotNull())
+                   .select(F.col(label_col).alias("label"), *order_cols).distinct())
+    return per_extract.groupBy("label").agg(F.min(F.struct(*order_cols)).alias("first"))
 
 
 def find_new_members(labels: DataFrame, dim: DataFrame, dim_label: str) -> DataFrame:

@@ -20,6 +20,7 @@ from demostar.operators.transforms import anti_join_new_rows, clean_lines, pivot
 from demostar.plans.facts import (
     PAIR_KEYS,
     as_fact_types,
+    category_fact_labelled,
     fact_after_load,
     fact_batch,
     synced_dimension,
@@ -145,7 +146,8 @@ def sentinel_cells_by_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows carrying the not-available marker, per fact and year."""
     parts = []
     for feed in (BIRTHS, DEATHS, AGE, BIRTHPLACE):
-        fact = fact_after_load(spark, source_dir, feed)
+        fact = (category_fact_labelled(spark, source_dir, feed) if feed.category
+                else fact_after_load(spark, source_dir, feed))
         m = [F.col(c) == F.lit(NOT_AVAILABLE) for c in feed.measure_columns]
         any_m = m[0] | m[1] | m[2]
         parts.append(fact.groupBy(F.year("id_fecha").cast("int").alias("anio")).agg(

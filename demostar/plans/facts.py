@@ -58,10 +58,12 @@ def as_fact_types(df: DataFrame, feed: FeedSpec) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in feed.fact.schema.fields])
 
 
-def fact_after_load(spark: SparkSession, source_dir: str, feed: FeedSpec) -> DataFrame:
+def fact_after_load(spark: SparkSession, source_dir: str, feed: FeedSpec,
+                    dim: DataFrame | None = None) -> DataFrame:
     """Stored fact rows (if the table exists) plus the rows the load would add."""
     wh = Warehouse(spark, source_dir)
-    dim = synced_dimension(spark, source_dir, feed) if feed.category else None
+    if feed.category and dim is None:
+        dim = synced_dimension(spark, source_dir, feed)
     batch = fact_batch(spark, source_dir, feed, dim)
     if not wh.exists(feed.fact.name):
         return as_fact_types(batch, feed)
@@ -91,12 +93,22 @@ def without_markers(df: DataFrame, cols) -> DataFrame:
 def category_fact_labelled(spark: SparkSession, source_dir: str, feed: FeedSpec) -> DataFrame:
     """The category fact with its dimension label next to the id.
 
-    The id lookup is exact and one-to-one, so the label is joined back from
-    the synced dimension (a small, bounded table, broadcast).
+    The synced dimension holds every candidate label exactly once, so the
+    exact-label id lookup is one-to-one and grouping by id equals grouping by
+    label. Without a stored category fact, the rows the load would build are
+    therefore pivoted on the label itself, which spares two scans of the feed
+    that deriving the dimension takes; with one, ids are mapped back through
+    the synced dimension (small and bounded, broadcast).
     """
     cat = feed.category
+    wh = Warehouse(spark, source_dir)
+    if not wh.exists(feed.fact.name):
+        rows = pivot_feed(cleaned_lines(spark, source_dir, feed), feed, cat.feed_column)
+        return rows.select(
+            "id_fecha", "id_municipio", F.col(cat.feed_column).alias(cat.label_column),
+            *[F.col(m).cast("int").alias(m) for m in feed.measure_columns])
     dim = synced_dimension(spark, source_dir, feed)
-    fact = fact_after_load(spark, source_dir, feed)
+    fact = fact_after_load(spark, source_dir, feed, dim)
     labels = F.broadcast(dim.select(cat.id_column, F.col(cat.label_column).alias("__label")))
     return fact.join(labels, cat.id_column, "left").withColumnRenamed("__label", cat.label_column)
 
