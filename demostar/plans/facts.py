@@ -16,8 +16,8 @@ from demostar.functions.counts import null_marker
 from demostar.functions.dates import year_of
 from demostar.operators.dimensions import lookup_surrogate_key, new_dimension_members
 from demostar.operators.transforms import anti_join_new_rows, clean_lines, pivot_feed
-from demostar.sources.feeds import read_feed
-from demostar.sources.tables import Warehouse
+from demostar.sources.feeds import feed_path, read_feed
+from demostar.sources.tables import Warehouse, path_exists
 from demostar.specs import BIRTHS, DEATHS, POPULATION, FeedSpec
 
 # Key columns that decide whether a fact row is already stored.
@@ -60,8 +60,14 @@ def as_fact_types(df: DataFrame, feed: FeedSpec) -> DataFrame:
 
 def fact_after_load(spark: SparkSession, source_dir: str, feed: FeedSpec,
                     dim: DataFrame | None = None) -> DataFrame:
-    """Stored fact rows (if the table exists) plus the rows the load would add."""
+    """Stored fact rows (if the table exists) plus the rows the load would add.
+
+    A folder without the landed feed is a loaded warehouse: its stored fact
+    is read as it is, so every report also runs on a warehouse root.
+    """
     wh = Warehouse(spark, source_dir)
+    if not path_exists(spark, feed_path(source_dir, feed)):
+        return wh.read(feed.fact.name)
     if feed.category and dim is None:
         dim = synced_dimension(spark, source_dir, feed)
     batch = fact_batch(spark, source_dir, feed, dim)
@@ -102,6 +108,11 @@ def category_fact_labelled(spark: SparkSession, source_dir: str, feed: FeedSpec)
     """
     cat = feed.category
     wh = Warehouse(spark, source_dir)
+    if not path_exists(spark, feed_path(source_dir, feed)):
+        dim = wh.read(cat.dim.name)
+        labels = F.broadcast(dim.select(cat.id_column, F.col(cat.label_column).alias("__label")))
+        return (wh.read(feed.fact.name).join(labels, cat.id_column, "left")
+                .withColumnRenamed("__label", cat.label_column))
     if not wh.exists(feed.fact.name):
         rows = pivot_feed(cleaned_lines(spark, source_dir, feed), feed, cat.feed_column)
         return rows.select(

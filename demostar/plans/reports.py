@@ -41,9 +41,10 @@ AREA_LIST = "lista_municipios"
 
 
 def area_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Area names by id, from the area list."""
-    return (Warehouse(spark, source_dir).read(AREA_LIST)
-            .select(F.col("id_municipio").cast("bigint"), F.col("nombre").cast("string")))
+    """Area names by id, from the area list (or the area dimension of a loaded warehouse)."""
+    wh = Warehouse(spark, source_dir)
+    table = AREA_LIST if wh.exists(AREA_LIST) else "dim_municipio"
+    return wh.read(table).select(F.col("id_municipio").cast("bigint"), F.col("nombre").cast("string"))
 
 
 def yearly_totals(w: DataFrame, measure: str = "poblacion_total") -> DataFrame:
@@ -332,3 +333,40 @@ def age_band_series(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = _category_fact(spark, source_dir, AGE)
     return fact.groupBy(F.col("anio").cast("int").alias("anio"), "rango").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("poblacion_total", "hombres", "mujeres")])
+
+
+# Components of change ---------------------------------------------------------
+
+
+def net_migration_by_area_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net migration per area and year from the balancing equation.
+
+    Population is counted on 1 January, births and deaths over the year, so
+    the change from 1 January of a year to 1 January of the next, minus the
+    year's births and deaths, is what moves in or out:
+    ``net = P(y + 1) - P(y) - (B(y) - D(y))``. One row per area and year
+    with populations on both dates and a births or deaths row; a NULL
+    component gives a NULL balance. The next year is joined on the key
+    (shifted by one year), never by position, so a gap gives no row.
+    """
+    keys = ["id_municipio", "anio"]
+    w = with_year(population_after_load(spark, source_dir)).select(*keys, "poblacion_total")
+    nxt = w.select("id_municipio", (F.col("anio") - 1).alias("anio"),
+                   F.col("poblacion_total").alias("poblacion_siguiente"))
+    b = with_year(_births(spark, source_dir)).select(*keys, F.col("nacimientos_total").alias("nacimientos"))
+    d = with_year(_deaths(spark, source_dir)).select(*keys, F.col("defunciones_total").alias("defunciones"))
+    vital = drill_across([b, d], keys)
+    out = w.join(nxt, keys, "inner").join(vital, keys, "inner")
+    change = F.col("poblacion_siguiente").cast("bigint") - F.col("poblacion_total").cast("bigint")
+    natural = F.col("nacimientos").cast("bigint") - F.col("defunciones").cast("bigint")
+    return out.select("id_municipio", F.col("anio").cast("int"),
+                      change.alias("variacion"), natural.alias("crecimiento_natural"),
+                      (change - natural).alias("saldo_migratorio"))
+
+
+def sex_ratio_by_area_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Men per 100 women per area and year; NULL without a positive count of women."""
+    w = with_year(population_after_load(spark, source_dir))
+    return w.select("id_municipio", F.col("anio").cast("int"), "hombres", "mujeres",
+                    F.try_divide(F.lit(100.0) * F.col("hombres"),
+                                 F.when(F.col("mujeres") > 0, F.col("mujeres").cast("double"))).alias("razon"))

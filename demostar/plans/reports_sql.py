@@ -212,6 +212,24 @@ SELECT anio, label AS rango, CAST(sum(poblacion_total) AS BIGINT) AS poblacion_t
 FROM f GROUP BY anio, label
 """
 
+NET_MIGRATION_BY_AREA_YEAR_SQL = POPULATION_AFTER_LOAD_CTE + ", " + BIRTHS_DEATHS_CTE + """
+, k AS (SELECT anio, id_municipio FROM b UNION SELECT anio, id_municipio FROM d),
+v AS (SELECT k.anio, k.id_municipio, b.nacimientos_total AS nb, d.defunciones_total AS nd
+      FROM k LEFT JOIN b USING (anio, id_municipio) LEFT JOIN d USING (anio, id_municipio))
+SELECT p.id_municipio, p.anio,
+       CAST(n.poblacion_total AS BIGINT) - p.poblacion_total AS variacion,
+       CAST(v.nb AS BIGINT) - v.nd AS crecimiento_natural,
+       (CAST(n.poblacion_total AS BIGINT) - p.poblacion_total) - (CAST(v.nb AS BIGINT) - v.nd) AS saldo_migratorio
+FROM wy p JOIN wy n ON n.id_municipio = p.id_municipio AND n.anio = p.anio + 1
+JOIN v ON v.id_municipio = p.id_municipio AND v.anio = p.anio
+"""
+
+SEX_RATIO_BY_AREA_YEAR_SQL = POPULATION_AFTER_LOAD_CTE + """
+SELECT id_municipio, anio, hombres, mujeres,
+       CASE WHEN mujeres > 0 THEN 100.0 * hombres / mujeres END AS razon
+FROM wy
+"""
+
 REPORT_SQL = {
     "report_growth": REPORT_GROWTH_SQL,
     "report_focus_series": REPORT_FOCUS_SERIES_SQL,
@@ -235,4 +253,6 @@ REPORT_SQL = {
     "population_pyramid_latest": POPULATION_PYRAMID_LATEST_SQL,
     "birthplace_share_latest": BIRTHPLACE_SHARE_LATEST_SQL,
     "age_band_series": AGE_BAND_SERIES_SQL,
+    "net_migration_by_area_year": NET_MIGRATION_BY_AREA_YEAR_SQL,
+    "sex_ratio_by_area_year": SEX_RATIO_BY_AREA_YEAR_SQL,
 }
