@@ -16,6 +16,7 @@ from demostar.operators.delivery import EXTRACT_ORDER, first_delivery
 from demostar.operators.dimensions import build_calendar
 from demostar.operators.quality import check_not_null as _check_not_null
 from demostar.operators.quality import check_primary_key, count_orphans, int32_violations, length_violations
+from demostar.operators.sizing import broadcast_if_small
 from demostar.operators.transforms import anti_join_new_rows, clean_lines, pivot_feed
 from demostar.plans.facts import (
     PAIR_KEYS,
@@ -77,10 +78,10 @@ def slice_feed_members(spark: SparkSession, source_dir: str, n_areas: int = 7) -
     others = areas.where(F.col("id_municipio") != F.lit(REGION_AGGREGATE)).orderBy("id_municipio").limit(n_areas)
     wanted_areas = others.unionByName(
         spark.createDataFrame([(REGION_AGGREGATE,)], "id_municipio bigint")).distinct()
-    bands = Warehouse(spark, source_dir).read("dim_grupo_edad").select(F.col("rango")).distinct()
+    bands = broadcast_if_small(Warehouse(spark, source_dir).read("dim_grupo_edad").select(F.col("rango")).distinct())
     feed = _raw(spark, source_dir, AGE.table)
     return (feed.join(F.broadcast(wanted_areas), feed.codespazo == wanted_areas.id_municipio, "left_semi")
-            .join(F.broadcast(bands), feed.grupos_de_idade == bands.rango, "left_semi"))
+            .join(bands, feed.grupos_de_idade == bands.rango, "left_semi"))
 
 
 # Constraint checks ----------------------------------------------------------
@@ -131,11 +132,11 @@ def check_foreign_keys(spark: SparkSession, source_dir: str,
     areas = Warehouse(spark, source_dir).read(AREA_LIST).select("id_municipio")
     parts = []
     for feed in FEEDS:
-        dim = synced_dimension(spark, source_dir, feed) if feed.category else None
-        fact = fact_batch(spark, source_dir, feed, dim)
+        dim = broadcast_if_small(synced_dimension(spark, source_dir, feed), materialize=True) if feed.category else None
+        fact = fact_batch(spark, source_dir, feed, dim, dim_sized=True)
         checks = [("id_fecha", calendar, "id_fecha", True), ("id_municipio", areas, "id_municipio", False)]
         if feed.category:
-            checks.append((feed.category.id_column, dim, feed.category.id_column, True))
+            checks.append((feed.category.id_column, dim, feed.category.id_column, False))
         for col, d, dcol, bc in checks:
             parts.append(count_orphans(fact, col, d, dcol, bc).select(
                 F.lit(feed.fact.name).alias("fact_table"), F.lit(col).alias("column_name"), "orphans"))
@@ -208,6 +209,7 @@ def late_area_years(spark: SparkSession, source_dir: str, max_delay_days: int =
         F.col("codespazo").isNotNull() & F.col("tempo").isNotNull())
     first = lines.groupBy("feed", "codespazo", "tempo").agg(F.min("extracted_at").alias("first_seen"))
     start = first.groupBy("feed", "tempo").agg(F.min("first_seen").alias("__start"))
+    # One row per feed and year: few rows whatever the data size, so broadcast.
     delay_us = F.unix_micros("first_seen") - F.unix_micros("__start")
     day_us = 86400 * 1_000_000
     return (first.join(F.broadcast(start), ["feed", "tempo"], "inner")

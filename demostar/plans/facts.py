@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from demostar.functions.counts import null_marker
 from demostar.functions.dates import year_of
+from demostar.operators.sizing import broadcast_if_small
 from demostar.operators.dimensions import lookup_surrogate_key, new_dimension_members
 from demostar.operators.transforms import anti_join_new_rows, clean_lines, pivot_feed
 from demostar.sources.feeds import feed_path, read_feed
@@ -44,12 +45,17 @@ def synced_dimension(spark: SparkSession, source_dir: str, feed: FeedSpec) -> Da
 
 
 def fact_batch(spark: SparkSession, landing_dir: str, feed: FeedSpec,
-               dim: DataFrame | None = None) -> DataFrame:
-    """The feed pivoted to fact rows (before the anti-join), measures as bigint."""
+               dim: DataFrame | None = None, dim_sized: bool = False) -> DataFrame:
+    """The feed pivoted to fact rows (before the anti-join), measures as bigint.
+
+    ``dim_sized`` says the dimension already went through ``broadcast_if_small``.
+    """
     clean = cleaned_lines(spark, landing_dir, feed)
     if feed.category:
         cat = feed.category
-        clean = lookup_surrogate_key(clean, dim, cat.feed_column, cat.label_column, cat.id_column)
+        small = dim if dim_sized else broadcast_if_small(dim, materialize=True)
+        clean = lookup_surrogate_key(clean, small, cat.feed_column, cat.label_column, cat.id_column,
+                                     broadcast=False)
         return pivot_feed(clean, feed, cat.id_column)
     return pivot_feed(clean, feed)
 
@@ -59,7 +65,7 @@ def as_fact_types(df: DataFrame, feed: FeedSpec) -> DataFrame:
 
 
 def fact_after_load(spark: SparkSession, source_dir: str, feed: FeedSpec,
-                    dim: DataFrame | None = None) -> DataFrame:
+                    dim: DataFrame | None = None, dim_sized: bool = False) -> DataFrame:
     """Stored fact rows (if the table exists) plus the rows the load would add.
 
     A folder without the landed feed is a loaded warehouse: its stored fact
@@ -70,7 +76,7 @@ def fact_after_load(spark: SparkSession, source_dir: str, feed: FeedSpec,
         return wh.read(feed.fact.name)
     if feed.category and dim is None:
         dim = synced_dimension(spark, source_dir, feed)
-    batch = fact_batch(spark, source_dir, feed, dim)
+    batch = fact_batch(spark, source_dir, feed, dim, dim_sized)
     if not wh.exists(feed.fact.name):
         return as_fact_types(batch, feed)
     stored = wh.read(feed.fact.name)
@@ -110,7 +116,7 @@ def category_fact_labelled(spark: SparkSession, source_dir: str, feed: FeedSpec)
     wh = Warehouse(spark, source_dir)
     if not path_exists(spark, feed_path(source_dir, feed)):
         dim = wh.read(cat.dim.name)
-        labels = F.broadcast(dim.select(cat.id_column, F.col(cat.label_column).alias("__label")))
+        labels = broadcast_if_small(dim.select(cat.id_column, F.col(cat.label_column).alias("__label")))
         return (wh.read(feed.fact.name).join(labels, cat.id_column, "left")
                 .withColumnRenamed("__label", cat.label_column))
     if not wh.exists(feed.fact.name):
@@ -119,8 +125,9 @@ def category_fact_labelled(spark: SparkSession, source_dir: str, feed: FeedSpec)
             "id_fecha", "id_municipio", F.col(cat.feed_column).alias(cat.label_column),
             *[F.col(m).cast("int").alias(m) for m in feed.measure_columns])
     dim = synced_dimension(spark, source_dir, feed)
-    fact = fact_after_load(spark, source_dir, feed, dim)
-    labels = F.broadcast(dim.select(cat.id_column, F.col(cat.label_column).alias("__label")))
+    dim = broadcast_if_small(dim, materialize=True)
+    fact = fact_after_load(spark, source_dir, feed, dim, dim_sized=True)
+    labels = dim.select(cat.id_column, F.col(cat.label_column).alias("__label"))
     return fact.join(labels, cat.id_column, "left").withColumnRenamed("__label", cat.label_column)
 
 

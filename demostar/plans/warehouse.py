@@ -35,6 +35,7 @@ from demostar.operators.quality import (
     check_unique,
     raise_on_violations,
 )
+from demostar.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 from demostar.operators.transforms import UNKNOWN_SEX, anti_join_new_rows, clean_lines, pivot_feed
 from demostar.plans.facts import match_keys_for
 from demostar.sources.feeds import read_feed
@@ -51,8 +52,6 @@ from demostar.specs import (
     TableSpec,
 )
 
-# Largest dimension that is broadcast to every task without a size check.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 @dataclass
@@ -71,12 +70,6 @@ class RefreshError(RuntimeError):
         self.results = results
 
 
-def _bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a frame proven small by a bounded count, else the frame as is."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def staging_schema(spec: TableSpec) -> T.StructType:
     """The table schema with counts widened to bigint, so limits are checked before the cast."""
     return T.StructType([T.StructField(f.name, T.LongType() if f.name in spec.int_columns else f.dataType, True)
@@ -274,7 +267,7 @@ def _category_lookup(spark, wh, lines, clean, feed, run_id):
     """Stage new members, then swap labels for ids against stored plus staged members."""
     cat = feed.category
     staged, replay, n = stage_dimension_members(spark, wh, lines, feed, run_id)
-    dim = _bounded(wh.read(cat.dim.name).unionByName(staged.select(*cat.dim.columns)))
+    dim = broadcast_if_small(wh.read(cat.dim.name).unionByName(staged.select(*cat.dim.columns)))
     clean = lookup_surrogate_key(clean, dim, cat.feed_column, cat.label_column, cat.id_column,
                                  broadcast=False)
     result = {}
