@@ -25,14 +25,16 @@ def main(argv=None) -> int:
     r.add_argument("--warehouse", required=True)
     r.add_argument("--stream", action="store_true", help="load extract by extract with Structured Streaming")
     r.add_argument("--master")
+    r.add_argument("--cluster", action="store_true", help="use the large-cluster session settings")
     q = sub.add_parser("report", help="run one report or audit")
     q.add_argument("name")
     q.add_argument("--source", required=True)
     q.add_argument("--show", type=int, default=20)
     q.add_argument("--out", help="write the result as Parquet here instead of showing it")
     q.add_argument("--master")
+    q.add_argument("--cluster", action="store_true", help="use the large-cluster session settings")
     args = ap.parse_args(argv)
-    spark = build_session(args.master)
+    spark = build_session(args.master, cluster=args.cluster)
 
     if args.cmd == "refresh":
         from demostar.plans import warehouse as W

@@ -116,11 +116,6 @@ def pivot_feed(clean: DataFrame, feed: FeedSpec, category_key: str | None = None
         *[round_half_away(m).cast("bigint").alias(m) for m in feed.measure_columns])
 
 
-def unknown_sex_lines(clean: DataFrame) -> DataFrame:
-    """Lines whose sex label is none of the three the warehouse knows."""
-    return clean.where(~F.col("sexo").isin(*SEX_LABELS))
-
-
 def anti_join_new_rows(batch: DataFrame, stored_keys: DataFrame, keys) -> DataFrame:
     """Rows of a batch whose key is not stored yet (insert-only loading)."""
     return batch.join(stored_keys, list(keys), "left_anti")

@@ -27,7 +27,7 @@ from demostar.plans.facts import (
     synced_dimension,
     union_all,
 )
-from demostar.sources.feeds import category_column, read_feed, scan_feed_typed
+from demostar.sources.feeds import read_feed, scan_feed_typed
 from demostar.sources.tables import Warehouse
 from demostar.specs import (
     AGE,

@@ -32,11 +32,10 @@ from demostar.operators.dimensions import (
 from demostar.operators.quality import (
     ValidationError,
     batch_violations,
-    check_unique,
     raise_on_violations,
 )
 from demostar.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
-from demostar.operators.transforms import UNKNOWN_SEX, anti_join_new_rows, clean_lines, pivot_feed
+from demostar.operators.transforms import UNKNOWN_SEX, anti_join_new_rows, clean_lines, conform_types, pivot_feed
 from demostar.plans.facts import match_keys_for
 from demostar.sources.feeds import read_feed
 from demostar.sources.tables import Warehouse, insert_ignore, new_run_id
@@ -256,11 +255,7 @@ def stage_and_append(spark: SparkSession, wh: Warehouse, batch: DataFrame, feed:
         before_append()
     rows = staged.select(*spec.columns)
     n = _append_staged(wh, rows, spec, replay, key=match_keys, n=n)
-    return LoadResult(spec.name, run_id, n, as_table_types(rows, spec))
-
-
-def as_table_types(df: DataFrame, spec: TableSpec) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    return LoadResult(spec.name, run_id, n, conform_types(rows, spec))
 
 
 def _category_lookup(spark, wh, lines, clean, feed, run_id):

@@ -4,13 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Settings for large clusters. Adaptive execution starts from many shuffle
+# partitions and coalesces them to about the advisory size, so a stage over
+# terabytes gets thousands of tasks while a small one gets a few; skewed join
+# partitions are split; scans split files into 256 MB tasks.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "demostar",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  cluster: bool = False) -> SparkSession:
     """A session with adaptive execution on, UTC time and no web UI.
 
     Adaptive execution coalesces small shuffle partitions, splits skewed
     join partitions and turns joins into broadcasts once sizes are known.
+    ``cluster=True`` adds ``CLUSTER_SETTINGS``; ``shuffle_partitions`` and
+    ``extra`` override them. Checkpoints go to ``spark.checkpoint.dir``,
+    which must name a shared folder on a cluster.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +41,8 @@ def build_session(master: str | None = None, app_name: str = "demostar",
         "spark.ui.enabled": "false",
         "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     }
+    if cluster:
+        conf.update(CLUSTER_SETTINGS)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demostar.functions.counts import nan_to_null
+from demostar.operators.transforms import drop_columns, rename_columns
 from demostar.specs import FEED_COLUMNS, FEEDS, FeedSpec, feed_schema
 
 # Header names of the statistics office CSV files and the landed column names.
@@ -59,7 +60,7 @@ def scan_feed_typed(spark: SparkSession, landing_dir: str, feeds=FEEDS) -> DataF
     into NULL, and the columns the loads discard are dropped.
     """
     parts = [
-        read_feed(spark, landing_dir, f).select(
+        drop_columns(read_feed(spark, landing_dir, f), ["codtempo", "espazo", "datot"]).select(
             F.lit(f.table).alias("feed"),
             "extract_id", "extracted_at", "sexo", "tempo", "codespazo",
             category_column(f).alias("categoria"),
@@ -97,7 +98,7 @@ def scan_csv_feed(spark: SparkSession, path: str, feed: FeedSpec,
     """
     raw = (spark.read.option("header", True).option("encoding", encoding)
            .option("inferSchema", False).option("mode", "FAILFAST").csv(path))
-    renamed = raw.withColumnsRenamed({h: n for h, n in CSV_HEADER_NAMES.items() if h in raw.columns})
+    renamed = rename_columns(raw, {h: n for h, n in CSV_HEADER_NAMES.items() if h in raw.columns})
     dato = F.trim(F.col("daton"))
     renamed = renamed.withColumn(
         "daton", F.when(dato.isin(*CSV_MISSING_COUNTS) | dato.isNull(), F.lit(None))

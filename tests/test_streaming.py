@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import write_feed, write_table
+from conftest import write_table
 from demostar.plans import warehouse as W
 from demostar.sources.tables import Warehouse
 from demostar.specs import AGE, DIM_GRUPO_EDAD, FACT_POBLACION, POPULATION, feed_schema
