@@ -121,3 +121,22 @@ def lookup_surrogate_key(df: DataFrame, dim: DataFrame, left_on: str, right_on:
 
 def area_dimension(area_list: DataFrame) -> DataFrame:
     return areas_from_list(area_list).select(*DIM_MUNICIPIO.columns)
+
+
+def register_calendar_function(spark: SparkSession, name: str = "calendar_days") -> str:
+    """Register the calendar generator as a SQL table function of the session.
+
+    ``SELECT * FROM calendar_days(2002, 2025)`` then returns the same rows as
+    ``build_calendar(spark, 2002, 2025)``, for callers that work in SQL.
+    """
+    es = ", ".join(f"'{m}'" for m in MONTHS_ES)
+    gl = ", ".join(f"'{m}'" for m in MONTHS_GL)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(first_year INT, last_year INT)
+        RETURNS TABLE (id_fecha DATE, anio INT, mes INT, mes_nombre STRING, mes_nombre_gl STRING,
+                       dia INT, trimestre INT)
+        RETURN SELECT d, year(d), month(d), element_at(array({es}), month(d)),
+                      element_at(array({gl}), month(d)), day(d), quarter(d)
+        FROM (SELECT explode(sequence(make_date(y, 1, 1), make_date(y, 12, 31))) AS d
+              FROM (SELECT explode(sequence(first_year, last_year)) AS y))""")
+    return name
