@@ -36,3 +36,20 @@ def test_dimensions_are_broadcast(spark, data_dir, capsys):
     p = plan(reports.report_share_latest(spark, os.path.join(data_dir, "sf0.01")), capsys)
     assert "BroadcastHashJoin" in p
     assert "SortMergeJoin" not in p
+
+
+def test_stored_key_match_reuses_the_pivot_partitioning(spark, data_dir, capsys):
+    from demostar.plans import warehouse as W
+    from demostar.plans.facts import match_keys_for
+    from demostar.sources.tables import Warehouse
+    sf = os.path.join(data_dir, "sf0.01")
+    batch = pivot_feed(clean_lines(read_feed(spark, sf, POPULATION), POPULATION), POPULATION,
+                       count_unknown_sex=True)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(W._mark_stored(batch, Warehouse(spark, sf), POPULATION, match_keys_for(POPULATION)), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in p
+    assert p.count("Arguments: hashpartitioning") == 2
