@@ -16,9 +16,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     The proof is a count that stops after ``max_rows + 1`` rows. A larger frame
     comes back without a hint, so the planner picks a shuffle join. With
     ``materialize`` the frame is first checkpointed to the session's
-    checkpoint folder, so the count and the join do not both recompute it.
+    checkpoint folder (when one is set), so the count and the join do not
+    both recompute it.
     """
-    if materialize:
+    if materialize and df.sparkSession.sparkContext.getCheckpointDir():
         df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
