@@ -116,3 +116,17 @@ def unparsable_counts(spark: SparkSession, path: str, encoding: str = "ISO-8859-
     dato = F.trim(F.col("DatoN"))
     bad = dato.isNotNull() & ~dato.isin(*CSV_MISSING_COUNTS) & dato.try_cast("double").isNull()
     return raw.agg(F.count_if(bad)).first()[0]
+
+
+def land_csv_extract(spark: SparkSession, csv_path: str, landing_dir: str, feed: FeedSpec,
+                     extract_id: int, extracted_at: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Append one downloaded CSV extract to the feed's landing folder as Parquet.
+
+    The lines are typed by header name and stamped with the extract id and
+    download time, so batch loads and extract streams pick them up like any
+    landed extract. Returns the landed lines.
+    """
+    lines = scan_csv_feed(spark, csv_path, feed, encoding, extract_id, extracted_at)
+    path = feed_path(landing_dir, feed)
+    lines.coalesce(1).write.mode("append").parquet(path)
+    return spark.read.parquet(path).where(F.col("extract_id") == F.lit(extract_id))

@@ -27,3 +27,31 @@ def test_category_header_and_bad_counts(spark, tmp_path):
     df = scan_csv_feed(spark, str(path), AGE)
     assert [r.grupos_de_idade for r in df.collect()] == ["85 e máis anos"]
     assert unparsable_counts(spark, str(path)) == 1
+
+
+def test_landed_csv_extracts_stream_into_the_fact(spark, tmp_path):
+    import datetime as dt
+
+    from conftest import write_table
+    from demostar.plans import warehouse as W
+    from demostar.sources.feeds import land_csv_extract
+    from demostar.sources.tables import Warehouse
+    from demostar.specs import FACT_POBLACION
+    from demostar.streaming import extracts as S
+
+    header = "Sexo,CodTempo,Tempo,CodEspazo,Espazo,DatoN,DatoT\n"
+    # Two small made-up extracts: the second revises 2020 and adds 2021.
+    first = tmp_path / "e1.csv"
+    first.write_bytes((header + "Total,2020,2020,32053,Oímbra,100,100\n").encode("latin-1"))
+    second = tmp_path / "e2.csv"
+    second.write_bytes((header + "Total,2020,2020,32053,Oímbra,101,101\n"
+                        "Total,2021,2021,32053,Oímbra,99,99\n").encode("latin-1"))
+    landing = str(tmp_path / "landing")
+    assert land_csv_extract(spark, str(first), landing, POPULATION, 1, "2021-02-01 10:00:00").count() == 1
+    land_csv_extract(spark, str(second), landing, POPULATION, 2, "2022-02-01 10:00:00")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    write_table(spark, wh.root, "fact_poblacion", [], FACT_POBLACION.schema)
+    W.create_star_schema(spark, wh, spark.createDataFrame([(32053, "Oímbra")], "id_municipio bigint, nombre string"))
+    S.run_extract_stream(spark, wh, S.feed_landing_pattern(landing, POPULATION), POPULATION)
+    assert sorted(tuple(r) for r in wh.read("fact_poblacion").collect()) == [
+        (dt.date(2020, 1, 1), 32053, 100, None, None), (dt.date(2021, 1, 1), 32053, 99, None, None)]
