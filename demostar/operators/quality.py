@@ -67,6 +67,25 @@ def count_orphans(fact: DataFrame, fk_col: str, dim: DataFrame, dim_col: str,
         F.count(F.lit(1)).cast("bigint").alias("orphans"))
 
 
+def count_orphans_by_key(fact: DataFrame, foreign_keys) -> DataFrame:
+    """Orphan rows of several foreign keys of one fact, in one pass over the fact.
+
+    ``foreign_keys`` is a list of (column, dimension frame, dimension column,
+    broadcast?) tuples. Each dimension's distinct keys are left-joined with an
+    indicator; one aggregation counts the rows whose non-NULL key found no
+    match. One row per key column: column_name, orphans.
+    """
+    df = fact
+    aggs = []
+    for i, (col, dim, dim_col, bc) in enumerate(foreign_keys):
+        d = dim.select(F.col(dim_col).alias(f"__k{i}")).distinct().withColumn(f"__m{i}", F.lit(True))
+        d = F.broadcast(d) if bc else d
+        df = df.join(d, F.col(col) == F.col(f"__k{i}"), "left")
+        aggs.append(F.count_if(F.col(col).isNotNull() & F.col(f"__m{i}").isNull()).cast("bigint").alias(col))
+    cols = [fk[0] for fk in foreign_keys]
+    return df.agg(*aggs).unpivot([], cols, "column_name", "orphans")
+
+
 def length_violations(df: DataFrame, col: str, max_len: int):
     """Condition: a label longer than allowed, counted in code points."""
     return F.length(F.col(col)) > F.lit(max_len)

@@ -15,7 +15,7 @@ from demostar.functions.labels import canonical_label
 from demostar.operators.delivery import EXTRACT_ORDER, first_delivery
 from demostar.operators.dimensions import build_calendar
 from demostar.operators.quality import check_not_null as _check_not_null
-from demostar.operators.quality import check_primary_key, count_orphans, int32_violations, length_violations
+from demostar.operators.quality import check_primary_key, count_orphans_by_key, int32_violations, length_violations
 from demostar.operators.sizing import broadcast_if_small
 from demostar.operators.transforms import anti_join_new_rows, clean_lines, pivot_feed
 from demostar.plans.facts import (
@@ -137,9 +137,8 @@ def check_foreign_keys(spark: SparkSession, source_dir: str,
         checks = [("id_fecha", calendar, "id_fecha", True), ("id_municipio", areas, "id_municipio", False)]
         if feed.category:
             checks.append((feed.category.id_column, dim, feed.category.id_column, False))
-        for col, d, dcol, bc in checks:
-            parts.append(count_orphans(fact, col, d, dcol, bc).select(
-                F.lit(feed.fact.name).alias("fact_table"), F.lit(col).alias("column_name"), "orphans"))
+        parts.append(count_orphans_by_key(fact, checks).select(
+            F.lit(feed.fact.name).alias("fact_table"), "column_name", "orphans"))
     return union_all(parts)
 
 
