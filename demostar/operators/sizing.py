@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     checkpoint folder (when one is set), so the count and the join do not
     both recompute it.
     """
-    if materialize and df.sparkSession.sparkContext.getCheckpointDir():
-        df = df.checkpoint(eager=True)
+    if materialize:
+        df = materialize_for_reuse(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize_for_reuse(df: DataFrame) -> DataFrame:
+    """Write a frame that a job reads several times, so it is computed once.
+
+    Written as Parquet under the session's checkpoint folder (a shared folder
+    on a cluster) and read back, which also cuts its lineage; later reads
+    prune columns and push filters like any table. Without a checkpoint
+    folder the frame is returned as it is.
+    """
+    root = df.sparkSession.sparkContext.getCheckpointDir()
+    if not root:
+        return df
+    path = f"{root.rstrip('/')}/reuse-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from demostar.functions.counts import null_marker
 from demostar.functions.dates import year_of
-from demostar.operators.sizing import broadcast_if_small
+from demostar.operators.sizing import broadcast_if_small, materialize_for_reuse
 from demostar.operators.dimensions import lookup_surrogate_key, new_dimension_members
 from demostar.operators.transforms import anti_join_new_rows, clean_lines, pivot_feed
 from demostar.sources.feeds import feed_path, read_feed
@@ -65,15 +65,23 @@ def as_fact_types(df: DataFrame, feed: FeedSpec) -> DataFrame:
 
 
 def fact_after_load(spark: SparkSession, source_dir: str, feed: FeedSpec,
-                    dim: DataFrame | None = None, dim_sized: bool = False) -> DataFrame:
+                    dim: DataFrame | None = None, dim_sized: bool = False,
+                    reuse: bool = False) -> DataFrame:
     """Stored fact rows (if the table exists) plus the rows the load would add.
 
     A folder without the landed feed is a loaded warehouse: its stored fact
-    is read as it is, so every report also runs on a warehouse root.
+    is read as it is, so every report also runs on a warehouse root. With
+    ``reuse`` (for jobs that read the result several times) rows built from
+    the feed are checkpointed once instead of pivoting the feed per use.
     """
     wh = Warehouse(spark, source_dir)
     if not path_exists(spark, feed_path(source_dir, feed)):
         return wh.read(feed.fact.name)
+    out = _fact_from_feed(spark, source_dir, feed, wh, dim, dim_sized)
+    return materialize_for_reuse(out) if reuse else out
+
+
+def _fact_from_feed(spark, source_dir, feed, wh, dim, dim_sized) -> DataFrame:
     if feed.category and dim is None:
         dim = synced_dimension(spark, source_dir, feed)
     batch = fact_batch(spark, source_dir, feed, dim, dim_sized)
@@ -84,9 +92,9 @@ def fact_after_load(spark: SparkSession, source_dir: str, feed: FeedSpec,
     return stored.unionByName(as_fact_types(new, feed))
 
 
-def population_after_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def population_after_load(spark: SparkSession, source_dir: str, reuse: bool = False) -> DataFrame:
     """W: the stored population fact plus the rows the population load appends."""
-    return fact_after_load(spark, source_dir, POPULATION)
+    return fact_after_load(spark, source_dir, POPULATION, reuse=reuse)
 
 
 def births_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,7 +110,8 @@ def without_markers(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: null_marker(c) for c in cols})
 
 
-def category_fact_labelled(spark: SparkSession, source_dir: str, feed: FeedSpec) -> DataFrame:
+def category_fact_labelled(spark: SparkSession, source_dir: str, feed: FeedSpec,
+                           reuse: bool = False) -> DataFrame:
     """The category fact with its dimension label next to the id.
 
     The synced dimension holds every candidate label exactly once, so the
@@ -120,10 +129,10 @@ def category_fact_labelled(spark: SparkSession, source_dir: str, feed: FeedSpec)
         return (wh.read(feed.fact.name).join(labels, cat.id_column, "left")
                 .withColumnRenamed("__label", cat.label_column))
     if not wh.exists(feed.fact.name):
-        rows = pivot_feed(cleaned_lines(spark, source_dir, feed), feed, cat.feed_column)
-        return rows.select(
+        rows = pivot_feed(cleaned_lines(spark, source_dir, feed), feed, cat.feed_column).select(
             "id_fecha", "id_municipio", F.col(cat.feed_column).alias(cat.label_column),
             *[F.col(m).cast("int").alias(m) for m in feed.measure_columns])
+        return materialize_for_reuse(rows) if reuse else rows
     dim = synced_dimension(spark, source_dir, feed)
     dim = broadcast_if_small(dim, materialize=True)
     fact = fact_after_load(spark, source_dir, feed, dim, dim_sized=True)

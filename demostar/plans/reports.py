@@ -132,7 +132,7 @@ def focus_latest(w: DataFrame, areas: DataFrame, focus) -> DataFrame:
 
 
 def report_focus_latest(spark: SparkSession, source_dir: str, focus=REGION_AGGREGATE) -> DataFrame:
-    return focus_latest(population_after_load(spark, source_dir), area_names(spark, source_dir), focus)
+    return focus_latest(population_after_load(spark, source_dir, reuse=True), area_names(spark, source_dir), focus)
 
 
 def total_latest(w: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def total_latest(w: DataFrame) -> DataFrame:
 
 
 def report_total_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return total_latest(population_after_load(spark, source_dir))
+    return total_latest(population_after_load(spark, source_dir, reuse=True))
 
 
 def share_latest(w: DataFrame, areas: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def share_latest(w: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def report_share_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return share_latest(population_after_load(spark, source_dir), area_names(spark, source_dir))
+    return share_latest(population_after_load(spark, source_dir, reuse=True), area_names(spark, source_dir))
 
 
 # Yearly analytics ----------------------------------------------------------
@@ -190,7 +190,7 @@ def population_change_by_area(spark: SparkSession, source_dir: str) -> DataFrame
 
 def share_by_area_each_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each area's share of the all-area total of its year."""
-    w = with_year(population_after_load(spark, source_dir)).where(F.col("poblacion_total").isNotNull())
+    w = with_year(population_after_load(spark, source_dir, reuse=True)).where(F.col("poblacion_total").isNotNull())
     out = percent_of_total(w, "poblacion_total", by=["anio"])
     return out.select("id_municipio", F.col("anio").cast("int"), F.col("poblacion_total").cast("int"),
                       F.col("share").cast("double"))
@@ -202,7 +202,7 @@ def top_areas_by_population_latest(spark: SparkSession, source_dir: str, n: int
     Top-n is the feature here: each task keeps its n best rows and only
     those are merged.
     """
-    w = population_after_load(spark, source_dir)
+    w = population_after_load(spark, source_dir, reuse=True)
     top = (latest_year_rows(w).where(F.col("poblacion_total").isNotNull())
            .orderBy(F.col("poblacion_total").desc(), F.col("id_municipio").asc()).limit(n))
     from pyspark.sql import Window
@@ -306,14 +306,14 @@ def crude_birth_death_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 # Category facts --------------------------------------------------------------
 
 
-def _category_fact(spark, source_dir, feed) -> DataFrame:
-    fact = category_fact_labelled(spark, source_dir, feed)
+def _category_fact(spark, source_dir, feed, reuse: bool = False) -> DataFrame:
+    fact = category_fact_labelled(spark, source_dir, feed, reuse=reuse)
     return with_year(without_markers(fact, ["poblacion_total", "hombres", "mujeres"]))
 
 
 def population_pyramid_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Men and women per age band over all areas in the latest year of the age fact."""
-    fact = _category_fact(spark, source_dir, AGE)
+    fact = _category_fact(spark, source_dir, AGE, reuse=True)
     latest = fact.join(F.broadcast(fact.agg(F.max("anio").alias("anio"))), "anio", "left_semi")
     return latest.groupBy("rango").agg(F.sum("hombres").cast("bigint").alias("hombres"),
                                        F.sum("mujeres").cast("bigint").alias("mujeres"))
@@ -321,7 +321,7 @@ def population_pyramid_latest(spark: SparkSession, source_dir: str) -> DataFrame
 
 def birthplace_share_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Population by birthplace in the latest year, with shares of the non-total labels."""
-    fact = _category_fact(spark, source_dir, BIRTHPLACE)
+    fact = _category_fact(spark, source_dir, BIRTHPLACE, reuse=True)
     latest = fact.join(F.broadcast(fact.agg(F.max("anio").alias("anio"))), "anio", "left_semi")
     per = (latest.where(F.col("nombre") != F.lit(SEX_TOTAL)).groupBy("nombre")
            .agg(F.sum("poblacion_total").cast("bigint").alias("poblacion_total")))
