@@ -12,6 +12,7 @@ twice adds nothing, and a stopped refresh completes on its next run.
 
 from __future__ import annotations
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -231,13 +232,14 @@ def _fact_staging_schema(spec: TableSpec) -> T.StructType:
 
 def stage_and_append(spark: SparkSession, wh: Warehouse, batch: DataFrame, feed: FeedSpec,
                      run_id: str, dim: DataFrame | None = None, match_keys=None,
-                     before_append=None) -> LoadResult:
+                     before_append=None, gate=None) -> LoadResult:
     """Stage a fact batch, check every constraint on it, then append it.
 
     ``batch`` comes from ``_mark_stored``. One job counts every violation:
     unknown sex lines, repeated or NULL keys, orphan keys and 32-bit limits.
-    ``before_append`` runs once the batch passed, before the fact is written
-    (the category dimension is appended there).
+    ``gate`` runs once the batch passed and may block (to keep an order of
+    appends) or raise (to skip the append); ``before_append`` runs next,
+    before the fact is written (the category dimension is appended there).
     """
     spec = feed.fact
     schema = _fact_staging_schema(spec)
@@ -251,6 +253,8 @@ def stage_and_append(spark: SparkSession, wh: Warehouse, batch: DataFrame, feed:
                               extra={"unknown_sex": F.sum(UNKNOWN_SEX), "stored_keys": F.count_if(F.col(STORED))})
     n = counts.pop("rows")
     raise_on_violations(spec.name, counts)
+    if gate is not None:
+        gate()
     if before_append is not None:
         before_append()
     rows = staged.select(*spec.columns)
@@ -274,9 +278,16 @@ def _category_lookup(spark, wh, lines, clean, feed, run_id):
     return clean, dim, append_members, result
 
 
+def _discard_unapplied(wh: Warehouse, feed: FeedSpec, run_id: str) -> None:
+    """Drop this run's staged batches of a load that did not append, keeping the run log exact."""
+    wh.discard_staged(feed.fact.name, run_id)
+    if feed.category:
+        wh.discard_staged(feed.category.dim.name, run_id)
+
+
 def load_feed(spark: SparkSession, wh: Warehouse, landing_dir: str, feed: FeedSpec,
               run_id: str | None = None, full_key: bool = False,
-              lines: DataFrame | None = None) -> list[LoadResult]:
+              lines: DataFrame | None = None, gate=None) -> list[LoadResult]:
     """Load one feed into its fact table (and grow its category dimension).
 
     Lines are cleaned (NULL keys dropped, year floor, missing-count marker),
@@ -290,12 +301,24 @@ def load_feed(spark: SparkSession, wh: Warehouse, landing_dir: str, feed: FeedSp
     lines = lines if lines is not None else read_feed(spark, landing_dir, feed)
     clean = clean_lines(lines, feed)
     dim, append_members, result = None, None, {}
-    if feed.category:
-        clean, dim, append_members, result = _category_lookup(spark, wh, lines, clean, feed, run_id)
-    batch = pivot_feed(clean, feed, feed.category.id_column if feed.category else None, count_unknown_sex=True)
-    keys = match_keys_for(feed, full_key)
-    fact = stage_and_append(spark, wh, _mark_stored(batch, wh, feed, keys), feed, run_id, dim, keys,
-                            before_append=append_members)
+    appending = {"started": False}
+
+    def gate_then_mark():
+        if gate is not None:
+            gate()
+        appending["started"] = True
+
+    try:
+        if feed.category:
+            clean, dim, append_members, result = _category_lookup(spark, wh, lines, clean, feed, run_id)
+        batch = pivot_feed(clean, feed, feed.category.id_column if feed.category else None, count_unknown_sex=True)
+        keys = match_keys_for(feed, full_key)
+        fact = stage_and_append(spark, wh, _mark_stored(batch, wh, feed, keys), feed, run_id, dim, keys,
+                                before_append=append_members, gate=gate_then_mark)
+    except BaseException:
+        if not appending["started"]:
+            _discard_unapplied(wh, feed, run_id)
+        raise
     return ([result["members"]] if "members" in result else []) + [fact]
 
 
@@ -312,37 +335,88 @@ def load_extracts(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: Fe
     """
     clean = clean_lines(lines, feed)
     dim, append_members, result, cat_key = None, None, {}, None
-    if feed.category:
-        clean, dim, append_members, result = _category_lookup(spark, wh, lines, clean, feed, run_id)
-        cat_key = feed.category.id_column
-    rows = pivot_feed(clean, feed, cat_key, extra_keys=EXTRACT_ORDER, count_unknown_sex=True)
-    keys = match_keys_for(feed, full_key)
-    # Unknown sex lines of every extract are summed per key, not only the first delivery's.
-    if cat_key and not full_key:
-        firsts = rows_of_first_delivery(rows, keys, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
-    else:
-        firsts = first_delivery(rows, keys, feed.measure_columns, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
-    fact = stage_and_append(spark, wh, _mark_stored(firsts, wh, feed, keys), feed, run_id, dim, keys,
-                            before_append=append_members)
+    appending = {"started": False}
+
+    def mark():
+        appending["started"] = True
+
+    try:
+        if feed.category:
+            clean, dim, append_members, result = _category_lookup(spark, wh, lines, clean, feed, run_id)
+            cat_key = feed.category.id_column
+        rows = pivot_feed(clean, feed, cat_key, extra_keys=EXTRACT_ORDER, count_unknown_sex=True)
+        keys = match_keys_for(feed, full_key)
+        # Unknown sex lines of every extract are summed per key, not only the first delivery's.
+        if cat_key and not full_key:
+            firsts = rows_of_first_delivery(rows, keys, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
+        else:
+            firsts = first_delivery(rows, keys, feed.measure_columns, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
+        fact = stage_and_append(spark, wh, _mark_stored(firsts, wh, feed, keys), feed, run_id, dim, keys,
+                                before_append=append_members, gate=mark)
+    except BaseException:
+        if not appending["started"]:
+            _discard_unapplied(wh, feed, run_id)
+        raise
     return ([result["members"]] if "members" in result else []) + [fact]
 
 
+class _Skipped(RuntimeError):
+    """A load skipped because a load before it failed."""
+
+
 def refresh_warehouse(spark: SparkSession, wh: Warehouse, landing_dir: str, area_list: DataFrame,
                       first_year: int = CALENDAR_FIRST_YEAR, last_year: int = CALENDAR_LAST_YEAR,
                       run_id: str | None = None, feeds=FEEDS) -> list[LoadResult]:
-    """Set up the warehouse, then load the five feeds in order.
-
-    No transaction spans tables: when a load fails, the loads before it are
-    kept, the ones after it are skipped, and a RefreshError carries what
-    was added. Running the refresh again completes it without repeats.
+    """Set up the warehouse, then load the five feeds, appending in the given order.
+
+    The loads write disjoint tables and read no table another load writes,
+    so their staging and checks run as concurrent Spark jobs; appends happen
+    strictly in order. No transaction spans tables: when a load fails, the
+    loads before it are kept, the ones after it append nothing (their staged
+    batches are discarded), and a RefreshError carries what was added.
+    Running the refresh again completes it without repeats.
     """
     run_id = run_id or new_run_id()
     results = create_star_schema(spark, wh, area_list, first_year, last_year, run_id)
-    for feed in feeds:
+    feeds = list(feeds)
+    turns = [threading.Event() for _ in feeds]
+    turns[0].set()
+    state: list[str | None] = [None] * len(feeds)
+
+    def run(i: int, feed: FeedSpec):
+        def gate():
+            turns[i].wait()
+            if any(st != "ok" for st in state[:i]):
+                raise _Skipped(feed.table)
+
         try:
-            results += load_feed(spark, wh, landing_dir, feed, run_id)
-        except Exception as exc:
+            out = load_feed(spark, wh, landing_dir, feed, run_id, gate=gate)
+            state[i] = "ok"
+            return out
+        except _Skipped:
+            state[i] = "skipped"
+            return None
+        except BaseException:
+            state[i] = "failed"
+            raise
+        finally:
+            turns[i].wait()
+            if i + 1 < len(feeds):
+                turns[i + 1].set()
+
+    with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+        futures = [pool.submit(run, i, f) for i, f in enumerate(feeds)]
+        outcomes = []
+        for fut in futures:
+            try:
+                outcomes.append((fut.result(), None))
+            except BaseException as exc:
+                outcomes.append((None, exc))
+    for feed, (out, exc) in zip(feeds, outcomes):
+        if exc is not None:
             raise RefreshError(f"load of {feed.table} failed: {exc}", results) from exc
+        if out is not None:
+            results += out
     return results
 
 

@@ -45,6 +45,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Batches this object staged itself; only these may be discarded.
+        self._staged_here: set[tuple[str, str]] = set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
@@ -87,9 +89,23 @@ class Warehouse:
         It is kept as the log of rows that run added.
         """
         path = self.batch_path(table, run_id)
+        self._staged_here.add((table, run_id))
         df.write.mode("overwrite").parquet(path)
         return self.read_staged(table, run_id, schema or df.schema)
 
+    def discard_staged(self, table: str, run_id: str) -> bool:
+        """Remove a batch that was staged but never appended.
+
+        Only batches staged through this object in this run are removed;
+        a batch left by an earlier run stays. True when one was removed.
+        """
+        if (table, run_id) not in self._staged_here:
+            return False
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.batch_path(table, run_id))
+        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        self._staged_here.discard((table, run_id))
+        return bool(fs.delete(jpath, True))
+
     def read_staged(self, table: str, run_id: str, schema) -> DataFrame | None:
         """A run's staged batch, or None when that run staged nothing yet."""
         path = self.batch_path(table, run_id)

@@ -149,3 +149,31 @@ def test_refresh_reports_rows_added_and_reruns_add_nothing(spark, tmp_path):
     W.refresh_warehouse(spark, wh, folder, areas, run_id="two")
     again = W.rows_added_report(spark, wh, "two").agg(F.sum("rows_added")).first()[0]
     assert again == 0
+
+
+def test_failed_load_keeps_earlier_loads_and_skips_later_ones(spark, tmp_path):
+    from demostar.plans.warehouse import RefreshError
+    from demostar.specs import BIRTHPLACE, DEATHS, DIM_LUGAR_NACIMIENTO
+    folder = str(tmp_path / "landing")
+    landing(spark, folder, births=[(1, 0, "Total", 2030, 1, 3.0)])
+    write_feed(spark, folder, DEATHS, [(1, 0, "Total", 2020, 2, 1.0)])
+    write_feed(spark, folder, BIRTHPLACE, [(1, 0, "Total", 2020, 2, 1.0, "Total")])
+    write_table(spark, folder, "dim_lugar_nacimiento", [], DIM_LUGAR_NACIMIENTO.schema)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    areas = spark.read.parquet(f"{folder}/lista_municipios.parquet")
+    with pytest.raises(RefreshError) as err:
+        W.refresh_warehouse(spark, wh, folder, areas, run_id="bad")
+    assert "feed_nacementos" in str(err.value)
+    assert wh.read("fact_poblacion").count() == 1
+    for t in ("fact_nacimientos", "fact_defunciones", "fact_poblacion_edad", "fact_poblacion_lugar",
+              "dim_grupo_edad", "dim_lugar_nacimiento"):
+        assert wh.read(t).count() == 0, t
+    added = dict((r[0], r[1]) for r in W.rows_added_report(spark, wh, "bad").collect())
+    assert added["fact_poblacion"] == 1 and added["fact_nacimientos"] == 0
+    assert added["fact_defunciones"] == 0 and added["dim_grupo_edad"] == 0
+    # The births feed is fixed; a rerun completes the refresh without repeating population.
+    write_feed(spark, folder, BIRTHS, [(1, 0, "Total", 2020, 1, 3.0)])
+    W.refresh_warehouse(spark, wh, folder, areas, run_id="fixed")
+    added = dict((r[0], r[1]) for r in W.rows_added_report(spark, wh, "fixed").collect())
+    assert added["fact_poblacion"] == 0 and added["fact_nacimientos"] == 1 and added["fact_defunciones"] == 1
+    assert added["fact_poblacion_edad"] == 1 and added["fact_poblacion_lugar"] == 1
