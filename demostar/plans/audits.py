@@ -37,8 +37,8 @@ from demostar.specs import (
     FEEDS,
     NOT_AVAILABLE,
     POPULATION,
-    REFERENCE_CALENDAR_FIRST_YEAR,
-    REFERENCE_CALENDAR_LAST_YEAR,
+    AUDIT_CALENDAR_FIRST_YEAR,
+    AUDIT_CALENDAR_LAST_YEAR,
     REGION_AGGREGATE,
 )
 
@@ -121,8 +121,8 @@ def check_column_limits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str,
-                       first_year: int = REFERENCE_CALENDAR_FIRST_YEAR,
-                       last_year: int = REFERENCE_CALENDAR_LAST_YEAR) -> DataFrame:
+                       first_year: int = AUDIT_CALENDAR_FIRST_YEAR,
+                       last_year: int = AUDIT_CALENDAR_LAST_YEAR) -> DataFrame:
     """Orphan counts of the twelve foreign keys of the facts the loads build.
 
     The calendar has a size fixed by its years and is broadcast; the area

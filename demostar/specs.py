@@ -21,11 +21,11 @@ SEX_LABELS = (SEX_TOTAL, SEX_MEN, SEX_WOMEN)
 NOT_AVAILABLE = -1
 
 # Calendar span used by the warehouse jobs (covers every feed year) and the
-# narrower span of the original dimension set-up.
+# narrower 2002-2025 span that the foreign-key audit checks facts against.
 CALENDAR_FIRST_YEAR = 1996
 CALENDAR_LAST_YEAR = 2025
-REFERENCE_CALENDAR_FIRST_YEAR = 2002
-REFERENCE_CALENDAR_LAST_YEAR = 2025
+AUDIT_CALENDAR_FIRST_YEAR = 2002
+AUDIT_CALENDAR_LAST_YEAR = 2025
 
 # Month names, January to December: Spanish, then Galician.
 MONTHS_ES = (

@@ -36,8 +36,8 @@ def test_latest_year_is_chosen_before_the_area_filter(spark):
 
 
 def test_golden_dashboard_values(spark):
-    # Latest-year figures of the original dashboard; the split of the other
-    # 9,781 people over six areas is made up for the test.
+    # Latest-year figures of two areas and a district total of 24,684; the
+    # split of the other 9,781 people over six areas is made up for the test.
     others = [1500, 1600, 1700, 1681, 1650, 1650]
     rows = [(2025, 1, 947), (2025, 2, 13956)] + [(2025, 3 + i, n) for i, n in enumerate(others)]
     rows += [(2024, 1, 5000)]
@@ -57,3 +57,8 @@ def test_peer_series_keeps_only_listed_names(spark):
     a = areas(spark, [(1, "A"), (2, "B"), (3, "C")])
     got = [tuple(r) for r in R.peer_series(w, a, ["B", "C"]).collect()]
     assert got == [(2020, "B", 2), (2020, "C", 4), (2021, "B", 3)]
+
+
+def test_data_year_reads_the_calendar_not_the_facts(spark):
+    assert R.report_data_year(spark).first()[0] == 2025
+    assert R.report_data_year(spark, last_year=2030).first()[0] == 2030
