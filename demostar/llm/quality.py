@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\n\x0b\f\r"
 WINDOW = 8
 
-#: Share of characters in running prose that are lower-case letters (and letters without case), capitals, digits, white space, symbols; the rest is punctuation.
+#: Of the characters of running prose that are no digits, the share of lower-case letters (and letters without case), capitals, white space and symbols; the rest is punctuation.
 CHARACTERS = {
-    "de": (0.780, 0.050, 0.008, 0.140, 0.001),
-    "en": (0.775, 0.027, 0.008, 0.165, 0.001),
-    "es": (0.778, 0.025, 0.008, 0.163, 0.001),
-    "fr": (0.770, 0.025, 0.008, 0.165, 0.001),
+    "de": (0.786, 0.050, 0.141, 0.001),
+    "en": (0.781, 0.027, 0.166, 0.001),
+    "es": (0.784, 0.025, 0.164, 0.001),
+    "fr": (0.776, 0.025, 0.166, 0.001),
 }
-CLASSES = (r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", r"[\p{Lu}\p{Lt}]+", r"\p{N}+", r"\s+", r"[\p{S}#*%&]+")
+LETTERS, CAPITALS, DIGITS = r"[\p{Ll}\p{Lo}]+", r"\p{Lu}+", r"\p{N}+"
+SYMBOLS = "[#*$%&|<>]"
 
 #: Occurrences of the most common words in a thousand words of running prose.
 COMMON_WORDS = {
@@ -55,46 +56,52 @@ def _repeated_words(words: Column) -> Column:
         same = lambda all_, x, k: (x["h"] == F.get(all_, k - 1)["h"]) | (x["h"] == F.get(all_, k + 1)["h"])
         return _let(placed, lambda all_: covered(F.filter(all_, lambda x, k: F.coalesce(same(all_, x, k), F.lit(False)))["at"]))
 
-    def windows(hashes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(hashes) - WINDOW), lambda at: F.xxhash64(*[F.get(hashes, at + k) for k in range(WINDOW)]))
+    def windows(hashes: Column, width: int = 1) -> Column:
+        """Hashes of `WINDOW` words: each step joins the windows of half the width that follow each other."""
+        if width == WINDOW:
+            return hashes
+        n = F.size(hashes) - width
+        return _let(F.zip_with(F.slice(hashes, F.lit(1), n), F.slice(hashes, F.lit(width + 1), n), lambda a, b: F.xxhash64(a, b)), lambda twice: windows(twice, 2 * width))
 
     none = F.lit(0).cast("long")
     found = _let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: _let(windows(h), lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), repeats(w)).otherwise(none)))
     return F.when(F.size(words) > WINDOW, found).otherwise(none)
 
 
-def _character_distance(text: Column) -> Column:
+def _character_distance(text: Column, word_chars: Column, n_symbols: Column) -> Column:
     """Distance of the character classes from the nearest language."""
 
-    def shares(left: list[Column]) -> Column:
-        total = F.length(left[0])
-        return F.array(*[(F.length(a) - F.length(b)) / total for a, b in zip(left, left[1:], strict=False)], F.length(left[-1]) / total)
-
-    def strip(left: list[Column]) -> Column:
-        if len(left) > len(CLASSES):
-            return shares(left)
-        return _let(F.regexp_replace(left[-1], CLASSES[len(left) - 1], ""), lambda rest: strip([*left, rest]))
+    def distance(capitals: Column, digits: Column, rest: Column) -> Column:
+        space, total = F.length(text) - word_chars, F.length(text) - digits + rest
+        counts = F.array(F.length(text) - capitals, capitals - digits, space, n_symbols, rest - space - n_symbols)
+        part = lambda n, q: divergence_part(F.greatest(n, F.lit(0)) / F.greatest(total, F.lit(1)), q)
+        return F.sqrt(F.greatest(F.array_min(F.transform(rows, lambda q: F.aggregate(F.zip_with(counts, q, part), F.lit(0.0), lambda a, x: a + x))), F.lit(0.0)))
 
     rows = F.array(*[F.array(*map(F.lit, (*row, 1 - sum(row)))) for row in CHARACTERS.values()])
-    distance = lambda p: F.array_min(F.transform(rows, lambda q: F.aggregate(F.zip_with(p, q, divergence_part), F.lit(0.0), lambda a, x: a + x)))
-    return F.when(F.length(text) > 0, F.sqrt(F.greatest(_let(_let(text, lambda t: strip([t])), distance), F.lit(0.0)))).otherwise(0.0)
+    strip = lambda value, kind, then: _let(F.regexp_replace(value, kind, ""), then)
+    found = strip(text, LETTERS, lambda a: strip(a, CAPITALS, lambda b: strip(b, DIGITS, lambda c: distance(F.length(a), F.length(b), F.length(c)))))
+    return F.when(F.length(text) > 0, found).otherwise(0.0)
 
 
 def _word_distance(words: Column) -> Column:
-    """Distance of the common words' shares from the nearest language. Words count as written, so capitals are others."""
-    rows = F.array(*[F.array(*[F.struct(F.lit(w).alias("w"), F.lit(n / 1000).alias("q")) for w, n in row.items()]) for row in COMMON_WORDS.values()])
-    known = sorted({w for row in COMMON_WORDS.values() for w in row})
+    """Distance of the common words' shares from those of the language of which most common words occur.
 
-    def divergence(row: Column, hits: Column, n: Column) -> Column:
-        start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("p"), F.lit(0.0).alias("q"))
+    Words count as written, so a text in capitals has none of them.
+    """
+    rows = F.array(*[F.struct(F.array(*map(F.lit, row)).alias("words"), F.array(*[F.lit(n / 1000) for n in row.values()]).alias("shares")) for row in COMMON_WORDS.values()])
+    known = sorted({w for row in COMMON_WORDS.values() for w in row})
 
-        def add(seen: Column, x: Column) -> Column:
-            share = (F.size(hits) - F.size(F.array_remove(hits, x["w"]))) / n
-            return _let(share, lambda p: F.struct((seen["sum"] + divergence_part(p, x["q"])).alias("sum"), (seen["p"] + p).alias("p"), (seen["q"] + x["q"]).alias("q")))
+    def language(hits: Column) -> Column:
+        found = lambda seen: F.array_max(F.transform(rows, lambda row: F.struct(F.size(F.array_intersect(seen, row["words"])), row.alias("row"))))["row"]
+        return _let(F.array_distinct(hits), found)
 
-        return F.aggregate(row, start, add, lambda seen: seen["sum"] + divergence_part(F.greatest(1 - seen["p"], F.lit(0.0)), 1 - seen["q"]))
+    def divergence(row: Column, hits: Column) -> Column:
+        shares = F.transform(row["words"], lambda w: (F.size(hits) - F.size(F.array_remove(hits, w))) / F.size(words))
+        total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+        others = lambda values: F.greatest(1 - total(values), F.lit(0.0))
+        return _let(shares, lambda p: total(F.zip_with(p, row["shares"], divergence_part)) + divergence_part(others(p), others(row["shares"])))
 
-    nearest = _let(F.filter(words, lambda w: w.isin(known)), lambda hits: F.array_min(F.transform(rows, lambda row: divergence(row, hits, F.size(words)))))
+    nearest = _let(F.filter(words, lambda w: w.isin(known)), lambda hits: _let(language(hits), lambda row: divergence(row, hits)))
     return F.when(F.size(words) > 0, F.sqrt(F.greatest(nearest, F.lit(0.0)))).otherwise(1.0)
 
 
@@ -132,21 +139,24 @@ def with_quality(
     lines = F.filter(F.split(whole, "\n"), lambda line: F.length(F.btrim(line, F.lit(WHITESPACE))) > 0)
     measured = F.struct(
         _let(words, counts).alias("words"),
-        F.regexp_count(whole, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.regexp_count(whole, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        _character_distance(whole).alias("character_distance"),
+        whole.alias("text"),
     )
 
     def verdict(m: Column) -> Column:
+        return _let(_character_distance(m["text"], m["words"]["word_chars"], m["n_symbols"]), lambda d: result(m, d))
+
+    def result(m: Column, character_distance: Column) -> Column:
         w = m["words"]
         failed = (w["n_words"] < min_words) | (w["n_repeat_words"] > max_repeated * w["n_words"])
-        odd = (w["n_words"] >= compare_from) & ((m["character_distance"] > max_character_distance) | (w["word_distance"] > max_word_distance))
+        odd = (w["n_words"] >= compare_from) & ((character_distance > max_character_distance) | (w["word_distance"] > max_word_distance))
         return F.struct(
             *[w[c].alias(c) for c in ("n_words", "word_chars")],
             *[m[c].alias(c) for c in ("n_symbols", "n_dup_lines")],
             w["n_repeat_words"].alias("n_repeat_words"),
             failed.alias("failed_counts"),
-            m["character_distance"].alias("character_distance"),
+            character_distance.alias("character_distance"),
             w["word_distance"].alias("word_distance"),
             (~failed & ~odd).alias("kept"),
         )
