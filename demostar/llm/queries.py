@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demostar.llm import decontaminate, quality
+from demostar.llm import decontaminate, mixing, quality, secrets, sharding
+from demostar.llm.scratch import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +35,34 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     found = quality.with_quality(_table(spark, folder, "documents").select("doc_id", "text"))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return found.select("doc_id", *[F.col(f"quality.{c}") for c in names], F.col("quality.failed_counts").alias("base_failed"), "quality.kept", "quality.character_distance", "quality.word_distance")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard (0 to 15) and slot of every document, with the size and checksum a reader verifies."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.with_shards(docs, 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents to read when sources are mixed evenly, but none over twice as often as another."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mixing.mixed_sources(docs, max_repeats=2.0).select("doc_id", "source", "mix_pass", "mix_block")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts per kind, and all spans as kind:start:end."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.scan_versions(docs, scratch_path(spark, "secret-ledger"))
+    kinds = ("assign", "access", "hex")
+    base = F.filter("secrets", lambda x: x["kind"].isin(*kinds))
+    return found.select("doc_id", *[_count(F.col("secrets"), k).alias(f"n_{k}") for k in kinds], F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
