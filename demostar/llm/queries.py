@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demostar.llm import decontaminate, mixing, quality, secrets, sharding
+from demostar.llm import decontaminate, mixing, near_duplicates, quality, secrets, sharding
 from demostar.llm.scratch import scratch_path
 
 
@@ -66,3 +66,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     kinds = ("assign", "access", "hex")
     base = F.filter("secrets", lambda x: x["kind"].isin(*kinds))
     return found.select("doc_id", *[_count(F.col("secrets"), k).alias(f"n_{k}") for k in kinds], F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their pairs of adjacent words."""
+    found = near_duplicates.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"), shingle=2, percent=80)
+    return found.select(F.col("key").alias("doc_id"), "n_shingles", "component_id", "kept")
