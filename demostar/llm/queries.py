@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demostar.llm import decontaminate, mixing, near_duplicates, quality, secrets, sharding
+from demostar.llm import decontaminate, mixing, near_duplicates, quality, repeated_passages, secrets, sharding
 from demostar.llm.scratch import scratch_path
 
 
@@ -72,3 +72,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their pairs of adjacent words."""
     found = near_duplicates.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"), shingle=2, percent=80)
     return found.select(F.col("key").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 12 words or more that an earlier document holds too."""
+    found = repeated_passages.repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(F.col("key").alias("doc_id"), F.col("first_key").alias("first_doc_id"), "start_word", "end_word")

@@ -42,7 +42,7 @@ class Words(NamedTuple):
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
+def power_tables(n: int) -> list[np.ndarray]:
     if len(_powers[0]) < n:
         size = max(PIECE + 1, 1 << (n - 1).bit_length())
         for k, base in enumerate((MULTIPLIER, pow(MULTIPLIER, -1, 1 << 64))):
@@ -98,7 +98,7 @@ def find_words(column: pa.Array, codes: np.ndarray = BY_SPACE) -> Words:
         after[:-1] = inside[1:]
         start = np.flatnonzero(inside & (~before | breaks[at:stop]))
         end = np.flatnonzero(inside & (~after | breaks[at + 1 : stop + 1])) + 1
-        power, inverse = _power_tables(len(code) + 1)
+        power, inverse = power_tables(len(code) + 1)
         total = np.zeros(len(code) + 1, np.uint64)
         np.cumsum(code * power[: len(code)], out=total[1:])
         parts.append((mixed((total[end] - total[start]) * inverse[start]), start + at, end + at))
