@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demostar.llm import decontaminate, mixing, near_duplicates, quality, repeated_passages, secrets, sharding
+from demostar.llm import decontaminate, language_model, mixing, near_duplicates, quality, repeated_passages, secrets, sharding
 from demostar.llm.scratch import scratch_path
 
 
@@ -78,3 +80,11 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 12 words or more that an earlier document holds too."""
     found = repeated_passages.repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select(F.col("key").alias("doc_id"), F.col("first_key").alias("first_doc_id"), "start_word", "end_word")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a word model and a subword model; a fifth of them is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = language_model.text_probabilities(_table(spark, folder, "documents").select("doc_id", "text"), ~held_out, model)
+    return found.select(F.col("key").alias("doc_id"), (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
