@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demostar.llm import decontaminate, language_model, mixing, near_duplicates, quality, repeated_passages, secrets, sharding
+from demostar.llm import decontaminate, language_model, mixing, near_duplicates, personal_data, quality, repeated_passages, secrets, sharding, toxicity
 from demostar.llm.scratch import scratch_path
 
 
@@ -88,3 +88,18 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = language_model.text_probabilities(_table(spark, folder, "documents").select("doc_id", "text"), ~held_out, model)
     return found.select(F.col("key").alias("doc_id"), (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document and the terms that disclose it: counts per kind, and all spans as kind:start:end."""
+    found = personal_data.personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda x: x["kind"].isin(*personal_data.KINDS))
+    return found.select(F.col("key").alias("doc_id"), *[_count(F.col("spans"), k).alias(f"n_{k}") for k in personal_data.KINDS], F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is toxic; labels of a quarter of the documents are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = _table(spark, folder, "labels").where(~held_out)
+    found = toxicity.toxicity(_table(spark, folder, "documents").select("doc_id", "text"), labels, into="score")
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
