@@ -1,16 +1,18 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Every text becomes a set of word shingles and 336 minima under random permutations. Bands of seven minima name the
-buckets in which candidates meet. Of 256 minima only the two lowest bits are kept, packed into 64 bytes: counting equal
+buckets in which candidates meet. Of 320 minima only the four lowest bits are kept, packed into 160 bytes: counting equal
 bits, corrected for those equal by chance, estimates the similarity of candidates, and the likely ones are compared on
-their full sets. Texts with equal sets are one node from the start, and texts that are already connected are not compared
-again, so a large group of copies costs about one comparison per text and not one per pair.
+their full sets. Texts with equal sets are one node from the start. A few rounds compare each node with one member of the
+largest group in its buckets; only nodes that are still apart then are compared with all they meet. So a large group of
+copies costs a few comparisons per text and not one per pair.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,10 @@ from demostar.llm.words import find_words, mixed, slices
 
 #: Two texts of similarity 0.8 share none of the buckets with a probability of 1 in 80,000.
 BANDS, ROWS = 48, 7
-BITS, SAMPLED = 2, 256
-#: Estimates are off by 0.03 (standard deviation), so this much below the threshold is still compared in full.
-MARGIN = 0.15
+BITS, SAMPLED = 4, 320
+#: Estimates are off by 0.023 (standard deviation), so this much below the threshold is still compared in full.
+MARGIN = 0.1
+ROUNDS = 4
 SLICE_BYTES = 8 << 20
 SIGNATURE = "struct<n_shingles:bigint,set:binary,bands:array<bigint>,bits:array<bigint>>"
 
@@ -89,7 +92,7 @@ def estimated(one: str, two: str) -> Column:
     """Similarity from two packed signatures, corrected for the low bits that agree by chance."""
     longs = SAMPLED // 64
     differ = [[F.col(one)[k * longs + i].bitwiseXOR(F.col(two)[k * longs + i]) for k in range(BITS)] for i in range(longs)]
-    unequal = sum((F.bit_count(a.bitwiseOR(b)) for a, b in differ), F.lit(0))
+    unequal = sum((F.bit_count(reduce(Column.bitwiseOR, x)) for x in differ), F.lit(0))
     chance = 1 / (1 << BITS)
     return (1 - unequal / SAMPLED - chance) / (1 - chance)
 
@@ -129,20 +132,35 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         n, m = F.col(f"{one}.n_shingles"), F.col(f"{two}.n_shingles")
         return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (estimated(f"{one}.bits", f"{two}.bits") >= percent / 100 - MARGIN)
 
-    # First, each node with the hub that it meets most often.
-    hubs = met.where("node <> hub").groupBy("node", "hub").count().groupBy("node").agg(F.max(F.struct("count", (-F.col("hub")).alias("hub"))).alias("most"))
     signed = nodes.select("node", "n_shingles", "bits")
-    first = hubs.select(F.col("node").alias("a"), (-F.col("most.hub")).alias("b"))
-    first = first.join(signed.alias("x"), F.col("a") == F.col("x.node")).join(signed.alias("y"), F.col("b") == F.col("y.node")).where(alike("x", "y")).select("a", "b")
-    links = confirmed(first)
-
-    # Then, in each bucket, the nodes outside its largest group with all nodes of other groups.
-    grouped = met.join(components(links), "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-    groups = grouped.groupBy("bucket", "root").count().groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("root").alias("groups")).where("groups > 1")
-    open_ = written(grouped.join(groups.select("bucket", "main"), "bucket").join(signed, "node"), "open-buckets")
+
+    def apart(links: DataFrame | None, name: str) -> DataFrame:
+        """The nodes of buckets that hold several groups, each with its group's root and that of the bucket's largest."""
+        grouped = met.select("bucket", "node", F.col("node").alias("root")) if links is None else met.join(components(links), "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+        largest = F.max(F.struct("count", (-F.col("root")).alias("root")))["root"]
+        groups = grouped.groupBy("bucket", "root").count().groupBy("bucket").agg((-largest).alias("main"), F.count("root").alias("groups")).where("groups > 1")
+        return written(grouped.join(groups.select("bucket", "main"), "bucket"), name)
+
+    links = tried = None
+    for turn in range(ROUNDS):
+        # Each bucket has another member to compare with, and each node takes the most similar of those it gets.
+        open_ = apart(links, "open-buckets")
+        hubs = open_.where("root = main").groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node"))["node"].alias("b"))
+        pairs = open_.where("root <> main").select("bucket", F.col("node").alias("a")).join(hubs, "bucket").select("a", "b").distinct()
+        pairs = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = pairs.join(signed.alias("x"), F.col("a") == F.col("x.node")).join(signed.alias("y"), F.col("b") == F.col("y.node")).where(alike("x", "y"))
+        pairs = pairs.groupBy("a").agg(F.max(F.struct(estimated("x.bits", "y.bits").alias("likely"), "b"))["b"].alias("b"))
+        pairs = written(pairs, "pairs")
+        tried = pairs if tried is None else tried.union(pairs)
+        links = confirmed(pairs) if links is None else links.union(confirmed(pairs))
+
+    # What is still apart: in each bucket, the nodes outside its largest group with all nodes of other groups. Two nodes
+    # that share several buckets are compared in the first.
+    open_ = apart(links, "open-buckets").join(nodes.select("node", "n_shingles", "bits", "bands"), "node")
     other = open_.where("root <> main").alias("x").join(open_.alias("y"), "bucket")
-    apart = (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("y.main")) | (F.col("x.node") > F.col("y.node")))
-    rest = other.where(apart & alike("x", "y")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    once = (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("y.main")) | (F.col("x.node") > F.col("y.node")))
+    first = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("bucket")
+    rest = other.where(once & alike("x", "y") & first).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     roots = components(links.union(confirmed(rest)))
 
     joined = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
