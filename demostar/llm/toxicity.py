@@ -42,7 +42,7 @@ class Lexicon:
                 node = self.children[node][letter]
             self.terms[node] = term
         fuzzy = [t for t in weights if len(t) >= SHORTEST_FUZZY]
-        self.heads, self.tails = {t[:2] for t in fuzzy}, {t[-2:] for t in fuzzy}
+        self.heads, self.tails = {(len(t), t[: len(t) // 2]) for t in fuzzy}, {(len(t), t[len(t) // 2 :]) for t in fuzzy}
         self.known: dict[str, tuple[float, int] | None] = {}
 
     def _closed(self, states: dict[int, int]) -> dict[int, int]:
@@ -73,8 +73,9 @@ class Lexicon:
     def match(self, word: str) -> tuple[float, int] | None:
         if word in self.weights:
             return self.weights[word], 0
-        # One edit leaves either the first two or the last two letters as they are.
-        if len(word) < SHORTEST_FUZZY - 1 or (word[:2] not in self.heads and word[-2:] not in self.tails):
+        # One edit leaves either the first or the second half of the term as it is.
+        lengths = range(max(SHORTEST_FUZZY, len(word) - 1), len(word) + 2)
+        if not any((n, word[: n // 2]) in self.heads or (n, word[n // 2 - n :]) in self.tails for n in lengths):
             return None
         if word not in self.known:
             if len(self.known) > 500_000:
