@@ -231,7 +231,7 @@ def _fact_staging_schema(spec: TableSpec) -> T.StructType:
 
 
 def stage_and_append(spark: SparkSession, wh: Warehouse, batch: DataFrame, feed: FeedSpec,
-                     run_id: str, dim: DataFrame | None = None, match_keys=None,
+                     run_id: str, dim: DataFrame | None = None,
                      before_append=None, gate=None) -> LoadResult:
     """Stage a fact batch, check every constraint on it, then append it.
 
@@ -258,7 +258,8 @@ def stage_and_append(spark: SparkSession, wh: Warehouse, batch: DataFrame, feed:
     if before_append is not None:
         before_append()
     rows = staged.select(*spec.columns)
-    n = _append_staged(wh, rows, spec, replay, key=match_keys, n=n)
+    # A stopped append may have left some categories of a stored date and area, so a replay compares the whole key.
+    n = _append_staged(wh, rows, spec, replay, n=n)
     return LoadResult(spec.name, run_id, n, conform_types(rows, spec))
 
 
@@ -313,7 +314,7 @@ def load_feed(spark: SparkSession, wh: Warehouse, landing_dir: str, feed: FeedSp
             clean, dim, append_members, result = _category_lookup(spark, wh, lines, clean, feed, run_id)
         batch = pivot_feed(clean, feed, feed.category.id_column if feed.category else None, count_unknown_sex=True)
         keys = match_keys_for(feed, full_key)
-        fact = stage_and_append(spark, wh, _mark_stored(batch, wh, feed, keys), feed, run_id, dim, keys,
+        fact = stage_and_append(spark, wh, _mark_stored(batch, wh, feed, keys), feed, run_id, dim,
                                 before_append=append_members, gate=gate_then_mark)
     except BaseException:
         if not appending["started"]:
@@ -351,7 +352,7 @@ def load_extracts(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: Fe
             firsts = rows_of_first_delivery(rows, keys, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
         else:
             firsts = first_delivery(rows, keys, feed.measure_columns, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
-        fact = stage_and_append(spark, wh, _mark_stored(firsts, wh, feed, keys), feed, run_id, dim, keys,
+        fact = stage_and_append(spark, wh, _mark_stored(firsts, wh, feed, keys), feed, run_id, dim,
                                 before_append=append_members, gate=mark)
     except BaseException:
         if not appending["started"]:

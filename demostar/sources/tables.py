@@ -113,12 +113,12 @@ class Warehouse:
             return None
         return self.spark.read.schema(schema).parquet(path)
 
-    def read_batches(self, table: str, run_prefix: str, schema) -> DataFrame:
-        """Union of the staged batches of the runs whose id starts with a prefix."""
+    def read_batches(self, table: str, run_id: str, schema) -> DataFrame:
+        """Staged batches of one run: its own, and those named after it with a hyphen and a suffix."""
         base = f"{self.root}/_batches/{table}"
         cols = [f.name for f in schema.fields]
         try:
-            df = self.spark.read.schema(schema).option("basePath", base).parquet(f"{base}/run={run_prefix}*")
+            df = self.spark.read.schema(schema).option("basePath", base).parquet(f"{base}/run={{{run_id},{run_id}-*}}")
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
         return df.select(*cols)

@@ -177,3 +177,25 @@ def test_failed_load_keeps_earlier_loads_and_skips_later_ones(spark, tmp_path):
     added = dict((r[0], r[1]) for r in W.rows_added_report(spark, wh, "fixed").collect())
     assert added["fact_poblacion"] == 0 and added["fact_nacimientos"] == 1 and added["fact_defunciones"] == 1
     assert added["fact_poblacion_edad"] == 1 and added["fact_poblacion_lugar"] == 1
+
+
+def test_replay_completes_a_half_finished_category_append(spark, tmp_path):
+    folder = str(tmp_path / "landing")
+    landing(spark, folder, age=[(1, 0, "Total", 2020, 1, 5.0, "0-4"), (1, 0, "Total", 2020, 1, 7.0, "5-9")])
+    wh = warehouse(spark, tmp_path, folder)
+    lines = spark.read.parquet(f"{folder}/{AGE.table}.parquet")
+    W.load_extracts(spark, wh, lines, AGE, "run-1")
+    whole = rows(wh, "fact_poblacion_edad")
+    schema = wh.read("fact_poblacion_edad").schema
+    spark.createDataFrame(whole[:1], schema).write.mode("overwrite").parquet(wh.path("fact_poblacion_edad"))
+    spark.catalog.refreshByPath(wh.path("fact_poblacion_edad"))
+    assert W.load_extracts(spark, wh, lines, AGE, "run-1")[-1].rows_added == 1
+    assert len(whole) == 2 and rows(wh, "fact_poblacion_edad") == whole
+
+
+def test_batches_of_a_run_are_not_those_of_a_longer_id(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    schema = FACT_POBLACION.schema
+    for run in ("r1", "r1-0001", "r10"):
+        wh.stage(spark.createDataFrame([(dt.date(2020, 1, 1), 1, 1, 1, 1)], schema), "fact_poblacion", run, schema)
+    assert [wh.read_batches("fact_poblacion", run, schema).count() for run in ("r1", "r10", "r2")] == [2, 1, 0]
