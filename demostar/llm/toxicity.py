@@ -1,7 +1,7 @@
 """Toxicity by a lexicon that is learned from labelled texts and also finds misspelled terms.
 
-A trie of the lexicon is walked by a Levenshtein automaton: the states after each letter are the trie's nodes with the
-edits spent so far, so a word meets all terms at once. Words in quotation marks, or after a word of reporting, count apart
+A trie of the lexicon is walked by a Levenshtein automaton: its states are the trie's nodes with the edits spent so far,
+so a word meets all terms at once. Words in quotation marks, or after a word of reporting, count apart
 from direct use. A logistic regression turns the weighted sums into the probability of the toxic label.
 """
 
@@ -25,10 +25,18 @@ REPORTING = {"said", "says", "called", "calls", "wrote", "quoted", "term", "word
 SHORTEST_FUZZY = 5
 
 
-class Lexicon:
-    """Terms with weights, in a trie; `match` gives the weight of the nearest term within one edit and the edits."""
+#: Words whose matches a task remembers.
+REMEMBERED = 500_000
+
+
+class Lexicon(dict[str, tuple[float, int] | None]):
+    """Terms with weights, in a trie; `match` gives the weight of the nearest term within one edit and the edits.
+
+    As a dictionary it holds the match of each word met so far, whatever quotation mark is before it.
+    """
 
     def __init__(self, weights: dict[str, float]) -> None:
+        super().__init__()
         self.weights = weights
         self.children: list[dict[str, int]] = [{}]
         self.terms: list[str | None] = [None]
@@ -41,53 +49,59 @@ class Lexicon:
                     self.terms.append(None)
                 node = self.children[node][letter]
             self.terms[node] = term
-        fuzzy = [t for t in weights if len(t) >= SHORTEST_FUZZY]
-        self.heads, self.tails = {(len(t), t[: len(t) // 2]) for t in fuzzy}, {(len(t), t[len(t) // 2 :]) for t in fuzzy}
-        self.known: dict[str, tuple[float, int] | None] = {}
-
-    def _closed(self, states: dict[int, int]) -> dict[int, int]:
-        """Also the states that skip a letter of the term."""
-        for node, edits in list(states.items()):
-            if not edits:
-                for child in self.children[node].values():
-                    states.setdefault(child, 1)
-        return states
+        #: First and second halves of the terms, by the terms' length.
+        self.halves: dict[int, tuple[set[str], set[str]]] = {}
+        for term in weights:
+            if (n := len(term)) >= SHORTEST_FUZZY:
+                for half, known in zip((term[: n // 2], term[n // 2 :]), self.halves.setdefault(n, (set(), set())), strict=True):
+                    known.add(half)
+
+    def __missing__(self, word: str) -> tuple[float, int] | None:
+        self[word] = match = self.match(word.lstrip(QUOTES))
+        return match
+
+    def _rest(self, node: int, word: str, at: int) -> str | None:
+        """The term that the letters from `at` on lead to without further edits."""
+        for letter in word[at:]:
+            following = self.children[node].get(letter)
+            if following is None:
+                return None
+            node = following
+        return self.terms[node]
 
     def _walk(self, word: str) -> tuple[float, int] | None:
-        states = self._closed({0: 0})
-        for letter in word:
-            after: dict[int, int] = {}
-            for node, edits in states.items():
-                hit = self.children[node].get(letter)
-                if hit is not None:
-                    after[hit] = min(edits, after.get(hit, 9))
-                if not edits:
-                    for child in (node, *self.children[node].values()):
-                        after.setdefault(child, 1)
-            states = self._closed(after)
-            if not states:
-                return None
-        ends = [(edits, -self.weights[t]) for node, edits in states.items() if (t := self.terms[node]) and (not edits or len(t) >= SHORTEST_FUZZY)]
-        return (-min(ends)[1], min(ends)[0]) if ends else None
+        """Follow the word without edits; from each state, spend the edit there on a letter too many, missing or wrong."""
+        found, node = set(), 0
+        for at in range(len(word) + 1):
+            found.add(self._rest(node, word, at + 1))
+            for child in self.children[node].values():
+                found |= {self._rest(child, word, at), self._rest(child, word, at + 1)}
+            following = self.children[node].get(word[at : at + 1])
+            if following is None:
+                break
+            node = following
+        weights = [self.weights[t] for t in found if t and len(t) >= SHORTEST_FUZZY]
+        return (max(weights), 1) if weights else None
 
     def match(self, word: str) -> tuple[float, int] | None:
         if word in self.weights:
             return self.weights[word], 0
         # One edit leaves either the first or the second half of the term as it is.
-        lengths = range(max(SHORTEST_FUZZY, len(word) - 1), len(word) + 2)
-        if not any((n, word[: n // 2]) in self.heads or (n, word[n // 2 - n :]) in self.tails for n in lengths):
-            return None
-        if word not in self.known:
-            if len(self.known) > 500_000:
-                self.known.clear()
-            self.known[word] = self._walk(word)
-        return self.known[word]
+        size = len(word)
+        for n in (size - 1, size, size + 1):
+            if n in self.halves:
+                heads, tails = self.halves[n]
+                if word[: n // 2] in heads or word[n // 2 - n :] in tails:
+                    return self._walk(word)
+        return None
 
 
 def features(text: str, lexicon: Lexicon) -> list[float]:
     """Weights of exact, misspelled and quoted terms, and the share of words that are terms."""
     words = WORD.findall(text.lower())
-    found = {w: match for w in set(words) if (match := lexicon.match(w.lstrip(QUOTES)))}
+    if len(lexicon) > REMEMBERED:
+        lexicon.clear()
+    found = {w: match for w in set(words) if (match := lexicon[w])}
     hits = [k for k, w in enumerate(words) if w in found] if found else []
     exact = fuzzy = quoted = 0.0
     for k in hits:

@@ -92,3 +92,21 @@ def test_misspelled_terms_match():
 
 def test_shingles_of_short_texts():
     assert [len(s) for s in near_duplicates.shingle_sets(pa.array(["", None, "a", "a b", "a b a b"]), 2)] == [0, 0, 1, 1, 2]
+
+
+def test_lexicon_finds_every_term_one_edit_away():
+    def edits(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    pick = random.Random(8)
+    words = {"".join(pick.choices("ab", k=pick.randint(1, 9))) for _ in range(400)}
+    weights = {w: pick.random() for w in sorted(words)[::9]}
+    lexicon = Lexicon(weights)
+    for word in words:
+        near = [v for t, v in weights.items() if len(t) >= 5 and edits(word, t) == 1]
+        assert lexicon.match(word) == ((weights[word], 0) if word in weights else (max(near), 1) if near else None)
