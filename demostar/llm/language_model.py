@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demostar.llm.scratch import written
-from demostar.llm.words import MULTIPLIER, find_words, mixed, power_tables, slices
+from demostar.llm.words import MULTIPLIER, find_words, power_tables, slices
 
 SLICE_BYTES = 16 << 20
 #: Frequent words whose figures every task holds (24 bytes each); all others are joined.
@@ -27,6 +27,8 @@ FREQUENT = 200_000
 #: Words longer than this many bytes are cut in parts of this size first.
 LONGEST_WORD = 256
 SPACE = "▁".encode()
+MARK_BITS = 20
+NOT_MARKED = np.uint64(64 - MARK_BITS)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -39,24 +41,31 @@ class Pieces:
         keys = np.array([self._key(p) for p in pieces], np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], order
+        #: Where keys with the same first bits start, whether there are any, and how many at most.
+        prefixes = (self.keys >> NOT_MARKED).astype(np.int64)
+        sizes = np.bincount(prefixes, minlength=1 << MARK_BITS)
+        self.begin, self.marks, self.deepest = (np.cumsum(sizes) - sizes).astype(np.int32), sizes > 0, int(sizes.max())
 
     @staticmethod
     def _key(piece: bytes) -> int:
-        total = sum((b + 1) * pow(MULTIPLIER, k, 1 << 64) for k, b in enumerate(piece)) % (1 << 64)
-        return int(mixed(np.array([total], np.uint64))[0])
+        return sum((b + 1) * pow(MULTIPLIER, k, 1 << 64) for k, b in enumerate(piece, 1)) % (1 << 64)
 
     def edges(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For words of one length (a row each): from, to, the rows that have such a piece and its number."""
         power, inverse = power_tables(words.shape[1] + 1)
-        total = np.zeros((len(words), words.shape[1] + 1), np.uint64)
-        np.cumsum((words.astype(np.uint64) + np.uint64(1)) * power[: words.shape[1]], axis=1, out=total[:, 1:])
+        total = np.zeros((words.shape[1] + 1, len(words)), np.uint64)
+        np.cumsum((words.T.astype(np.uint64) + np.uint64(1)) * power[1 : words.shape[1] + 1, None], axis=0, out=total[1:])
         for end in range(1, words.shape[1] + 1):
             for start in range(max(0, end - self.longest), end):
-                key = mixed((total[:, end] - total[:, start]) * inverse[start])
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                rows = np.flatnonzero(self.keys[at] == key)
-                if len(rows):
-                    yield start, end, rows, self.ids[at[rows]]
+                key = (total[end] - total[start]) * inverse[start]
+                rows = np.flatnonzero(self.marks[key >> NOT_MARKED])
+                key = key[rows]
+                at = self.begin[key >> NOT_MARKED]
+                for _ in range(self.deepest - 1):
+                    at = np.minimum(at + (self.keys[at] < key), len(self.keys) - 1)
+                hit = self.keys[at] == key
+                if hit.any():
+                    yield start, end, rows[hit], self.ids[at[hit]]
 
     def forward(self, words: np.ndarray, edges: list) -> np.ndarray:
         """Log probability of each prefix, all its segmentations together."""
@@ -76,7 +85,7 @@ class Pieces:
         for start, end, rows, ids in reversed(edges):
             path = self.logs[ids] + back[end, rows]
             back[start, rows] = np.logaddexp(back[start, rows], path)
-            used += np.bincount(ids, np.exp(ahead[start, rows] + path - ahead[-1, rows]), len(used))
+            np.add.at(used, ids, np.exp(ahead[start, rows] + path - ahead[-1, rows]))
         return used
 
 
@@ -107,7 +116,7 @@ def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     lengths = np.array([len(p) for _, p in parts])
     for n in np.unique(lengths):
         same = np.flatnonzero(lengths == n)
-        for chosen in np.array_split(same, -(-len(same) // 50_000)):
+        for chosen in np.array_split(same, -(-len(same) // 8_000)):
             yield np.frombuffer(b"".join(parts[k][1] for k in chosen), np.uint8).reshape(len(chosen), n), np.array([parts[k][0] for k in chosen])
 
 
