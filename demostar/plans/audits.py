@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demostar.functions.counts import nan_to_null
+from demostar.functions.dates import year_of
 from demostar.functions.labels import canonical_label
 from demostar.operators.delivery import EXTRACT_ORDER, first_delivery
 from demostar.operators.dimensions import build_calendar
@@ -178,6 +179,16 @@ def ignored_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return j.where(differs).select("id_fecha", "id_municipio", *cols)
 
 
+def fact_vintage_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, the stored population rows, those that the feed revises, and by how much their totals changed."""
+    stored = Warehouse(spark, source_dir).read(POPULATION.fact.name).groupBy(year_of("id_fecha").alias("anio")).agg(F.count("*").alias("filas"))
+    change = F.col("feed_total").cast("bigint") - F.col("stored_total")
+    revised = ignored_revisions(spark, source_dir).groupBy(year_of("id_fecha").alias("anio")).agg(
+        F.count("*").alias("filas_distintas"), F.sum(change).alias("diferencia_neta"), F.sum(F.abs(change)).alias("diferencia_absoluta"))
+    sums = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("filas_distintas", "diferencia_neta", "diferencia_absoluta")]
+    return stored.join(revised, "anio", "left").select(F.col("anio").cast("int"), "filas", *sums)
+
+
 def revision_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Population cells whose value differs between the first and last extract with a value.
 

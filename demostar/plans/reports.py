@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demostar.functions.counts import nan_to_null
 from demostar.functions.dates import year_of
 from demostar.operators.analytics import (
     drill_across,
@@ -34,8 +35,9 @@ from demostar.plans.facts import (
     with_year,
     without_markers,
 )
+from demostar.sources.feeds import read_feed
 from demostar.sources.tables import Warehouse
-from demostar.specs import AGE, BIRTHPLACE, CALENDAR_LAST_YEAR, REGION_AGGREGATE, SEX_TOTAL
+from demostar.specs import AGE, BIRTHPLACE, CALENDAR_LAST_YEAR, DIM_FECHA, REGION_AGGREGATE, SEX_TOTAL
 
 AREA_LIST = "lista_municipios"
 
@@ -60,12 +62,9 @@ def latest_year_rows(w: DataFrame) -> DataFrame:
 # Reports of the dashboard -------------------------------------------------
 
 
-def report_data_year(spark: SparkSession, source_dir: str | None = None,
-                     last_year: int = CALENDAR_LAST_YEAR) -> DataFrame:
-    """'Data as of': the last year of the calendar, whatever is loaded."""
-    from demostar.operators.dimensions import build_calendar
-    cal = build_calendar(spark, last_year, last_year)
-    return cal.agg(F.max("anio").cast("int").alias("anio"))
+def report_data_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """'Data as of': the last year of the stored calendar, whatever facts are loaded (NULL when it is empty)."""
+    return Warehouse(spark, source_dir).read(DIM_FECHA.name).agg(F.max("anio").cast("int").alias("anio"))
 
 
 def growth(w: DataFrame, hide=None) -> DataFrame:
@@ -155,6 +154,19 @@ def report_share_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return share_latest(population_after_load(spark, source_dir, reuse=True), area_names(spark, source_dir))
 
 
+def sex_shares_latest(w: DataFrame, areas: DataFrame) -> DataFrame:
+    """Men and women per area in the latest year, each as a share of both together."""
+    both = F.col("hombres").cast("bigint") + F.col("mujeres")
+    shares = [F.try_divide(F.col(c).cast("double"), both).alias(f"share_{c}") for c in ("hombres", "mujeres")]
+    # A share is NULL when either sex is, as their sum then is too.
+    named = latest_year_rows(w).join(areas, "id_municipio", "left")
+    return named.select("id_municipio", "nombre", "hombres", "mujeres", *shares)
+
+
+def population_by_sex_share_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sex_shares_latest(population_after_load(spark, source_dir, reuse=True), area_names(spark, source_dir))
+
+
 # Yearly analytics ----------------------------------------------------------
 
 
@@ -370,3 +382,28 @@ def sex_ratio_by_area_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return w.select("id_municipio", F.col("anio").cast("int"), "hombres", "mujeres",
                     F.try_divide(F.lit(100.0) * F.col("hombres"),
                                  F.when(F.col("mujeres") > 0, F.col("mujeres").cast("double"))).alias("razon"))
+
+
+def ageing_index(lines: DataFrame, first_year: int = 2000, old: int = 65, young: int = 15) -> DataFrame:
+    """People from the age ``old`` on per hundred below ``young``, per area and year of age feed lines.
+
+    A band is known by the first number of its label, so spelling variants
+    count as one band. A side is NULL if one of its bands, of those that occur
+    anywhere, has no count for the area and year.
+    """
+    age = F.regexp_extract("grupos_de_idade", "([0-9]+)", 1).try_cast("bigint")
+    lines = (lines.where((F.col("tempo") >= first_year) & (F.col("sexo") == SEX_TOTAL) & F.col("codespazo").isNotNull())
+             .select(F.col("codespazo").alias("id_municipio"), F.col("tempo").cast("int").alias("anio"),
+                     age.alias("age"), nan_to_null("daton").alias("n"))
+             .where(F.col("age").isNotNull()))
+    sides = {"maiores": F.col("age") >= old, "menores": F.col("age") < young}
+    bands = {c: lines.agg(F.count_distinct(F.when(side, F.col("age")))).scalar() for c, side in sides.items()}
+    counts = lines.groupBy("id_municipio", "anio", "age").agg(F.avg("n").alias("n")).groupBy("id_municipio", "anio").agg(
+        *[F.sum(F.when(side, F.col("n"))).alias(c) for c, side in sides.items()],
+        *[F.count(F.when(side, F.col("n"))).alias(f"counted_{c}") for c, side in sides.items()])
+    whole = counts.withColumns({c: F.when(F.col(f"counted_{c}") == bands[c], F.col(c)) for c in sides})
+    return whole.select("id_municipio", "anio", *sides, F.try_divide(100 * F.col("maiores"), F.col("menores")).alias("indice"))
+
+
+def ageing_index_by_area_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ageing_index(read_feed(spark, source_dir, AGE))
