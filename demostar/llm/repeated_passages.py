@@ -22,6 +22,8 @@ SLICE_BYTES = 8 << 20
 #: One word end in four may end a chunk, but not right after another one that may.
 CANDIDATES = (1 << 16) // 4
 APART = 1
+#: In a run of one and the same word, where the hash stays as it is, a chunk ends after this many.
+RUN = 6
 
 _GEAR = (BY_SPACE ^ np.uint64(MULTIPLIER)).astype(np.uint32)
 
@@ -34,12 +36,18 @@ def rolling_hash(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def chunk_ends(data: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+def chunk_ends(data: np.ndarray, word_ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Numbers of words after which a chunk of the text ends, the last word included."""
     candidate = (rolling_hash(data)[word_ends - 1] >> np.uint32(8)) & np.uint32(0xFFFF) < CANDIDATES
     ends = candidate.copy()
     for k in range(1, APART + 1):
         ends[k:] &= ~candidate[:-k]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    sizes = np.diff(np.append(first, len(hashes)))
+    for a, n in zip(first[sizes >= RUN], sizes[sizes >= RUN], strict=True):
+        ends[a : a + n] = False
+        ends[a + RUN - 1 : a + n : RUN] = ends[a + n - 1] = True
+        ends[max(0, a - 1)] |= a > 0
     ends[-1] = True
     return np.flatnonzero(ends) + 1
 
@@ -52,7 +60,7 @@ def chunks(texts: pa.Array) -> Iterator[list[tuple[int, int, int]]]:
             yield []
             continue
         at, to = words.start[a], words.end[b - 1]
-        ends = chunk_ends(words.data[at:to], words.end[a:b] - at)
+        ends = chunk_ends(words.data[at:to], words.end[a:b] - at, words.hashes[a:b])
         starts = np.concatenate([[0], ends[:-1]])
         power, inverse = power_tables(int(b - a) + 1)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes[a:b] * power[: b - a])])

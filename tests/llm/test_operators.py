@@ -51,6 +51,12 @@ def test_passages_are_found_behind_inserted_text(spark):
     assert len(left[2].split()) < 50 and left[3] == prose(6, 90) and left[4] is None
 
 
+def test_runs_of_one_word_are_found(spark):
+    docs = spark.createDataFrame([(k, prose(k, 9 + k) + f" {word}" * (60 + 7 * k)) for k in (1, 2) for word in ("and", "der", "a") if (k, word) != (2, "der")], "doc_id bigint, text string")
+    found = repeated_passages.repeated_passages(docs).collect()
+    assert [r.key for r in found] == [2, 2] and all(r.end_word - r.start_word > 60 for r in found)
+
+
 def test_benchmark_passages_are_located(spark, docs):
     words = prose(1, 200).split()
     items = spark.createDataFrame([("q", " ".join(words[20:35])), (None, None), ("r", "one")], "item_id string, text string")
