@@ -4,7 +4,7 @@ Every text becomes a set of word shingles and 336 minima under random permutatio
 buckets in which candidates meet. Of 320 minima only the four lowest bits are kept, packed into 160 bytes: counting equal
 bits, corrected for those equal by chance, estimates the similarity of candidates, and the likely ones are compared on
 their full sets. Texts with equal sets are one node from the start. A few rounds compare each node with one member of the
-largest group in its buckets; only nodes that are still apart then are compared with all they meet. So a large group of
+largest group in its buckets; only nodes that are still apart then are compared with all they meet, in blocks. So a large group of
 copies costs a few comparisons per text and not one per pair.
 """
 
@@ -28,7 +28,9 @@ BANDS, ROWS = 48, 7
 BITS, SAMPLED = 4, 320
 #: Estimates are off by 0.023 (standard deviation), so this much below the threshold is still compared in full.
 MARGIN = 0.1
-ROUNDS = 4
+ROUNDS = 2
+#: Nodes of a bucket that are compared with as many others at once.
+BLOCK = 128
 SLICE_BYTES = 8 << 20
 SIGNATURE = "struct<n_shingles:bigint,set:binary,bands:array<bigint>,bits:array<bigint>>"
 
@@ -97,6 +99,31 @@ def estimated(one: str, two: str) -> Column:
     return (1 - unequal / SAMPLED - chance) / (1 - chance)
 
 
+def _alike_in_blocks(percent: int) -> Column:
+    """Pairs of two blocks of a bucket that are in different groups and likely to be similar, each in the first bucket they share."""
+
+    def side(block: pa.Scalar) -> list[np.ndarray]:
+        nodes = block.values
+        return [nodes.field(c).to_numpy() for c in ("node", "root", "n_shingles")] + [nodes.field(c).flatten().to_numpy().reshape(len(nodes), -1) for c in ("bits", "bands")]
+
+    def compare(bucket: pa.Array, main: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
+        found = []
+        for own, largest, x_block, y_block in zip(bucket.to_pylist(), main.to_pylist(), xs, ys, strict=True):
+            (x, x_root, n, x_bits, x_bands), (y, y_root, m, y_bits, y_bands) = side(x_block), side(y_block)
+            differ = (x_bits[:, None] ^ y_bits[None]).reshape(len(x), len(y), BITS, -1)
+            equal = 1 - np.bitwise_count(np.bitwise_or.reduce(differ, axis=2).view(np.uint64)).sum(axis=2) / SAMPLED
+            likely = (equal - 1 / (1 << BITS)) / (1 - 1 / (1 << BITS)) >= percent / 100 - MARGIN
+            likely &= 100 * np.minimum(n[:, None], m) >= percent * np.maximum(n[:, None], m)
+            likely &= (x_root[:, None] != y_root) & ((y_root == largest) | (x[:, None] > y))
+            i, j = np.nonzero(likely)
+            shared = np.where(x_bands[i] == y_bands[j], x_bands[i], np.iinfo(np.int64).max).min(axis=1) == own
+            found.append([{"a": a, "b": b} for a, b in zip(x[i[shared]].tolist(), y[j[shared]].tolist(), strict=True)])
+        return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    compare.__annotations__ = dict.fromkeys(("bucket", "main", "xs", "ys", "return"), pa.Array)
+    return F.arrow_udf(compare, "array<struct<a:bigint,b:bigint>>")("bucket", "main", "xs", "ys")
+
+
 def _text_key(key: str, text: str) -> tuple[Column, Column]:
     return F.col(key).alias("key"), F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))).alias("md5")
 
@@ -138,8 +165,8 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         """The nodes of buckets that hold several groups, each with its group's root and that of the bucket's largest."""
         grouped = met.select("bucket", "node", F.col("node").alias("root")) if links is None else met.join(components(links), "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
         largest = F.max(F.struct("count", (-F.col("root")).alias("root")))["root"]
-        groups = grouped.groupBy("bucket", "root").count().groupBy("bucket").agg((-largest).alias("main"), F.count("root").alias("groups")).where("groups > 1")
-        return written(grouped.join(groups.select("bucket", "main"), "bucket"), name)
+        groups = grouped.groupBy("bucket", "root").count().groupBy("bucket").agg((-largest).alias("main"), F.sum("count").alias("size"), F.count("root").alias("groups")).where("groups > 1")
+        return written(grouped.join(groups.select("bucket", "main", "size"), "bucket"), name)
 
     links = tried = None
     for turn in range(ROUNDS):
@@ -157,10 +184,13 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     # What is still apart: in each bucket, the nodes outside its largest group with all nodes of other groups. Two nodes
     # that share several buckets are compared in the first.
     open_ = apart(links, "open-buckets").join(nodes.select("node", "n_shingles", "bits", "bands"), "node")
-    other = open_.where("root <> main").alias("x").join(open_.alias("y"), "bucket")
-    once = (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("y.main")) | (F.col("x.node") > F.col("y.node")))
-    first = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("bucket")
-    rest = other.where(once & alike("x", "y") & first).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)).alias("block")
+    blocks = written(open_.groupBy("bucket", "main", (F.col("root") != F.col("main")).alias("other"), block).agg(F.collect_list(F.struct("node", "root", "n_shingles", "bits", "bands")).alias("nodes")), "blocks")
+    # Blocks take many times their size in the file, so none are broadcast.
+    every = blocks.select("bucket", "other", "block", F.col("nodes").alias("ys")).hint("merge")
+    others = blocks.where("other").select("bucket", "main", F.col("nodes").alias("xs")).hint("merge").join(blocks.select("bucket", "other", "block"), "bucket")
+    rest = others.hint("merge").join(every, ["bucket", "other", "block"]).select(F.explode(_alike_in_blocks(percent)).alias("pair")).select("pair.*")
+    rest = written(rest, "pairs")
     roots = components(links.union(confirmed(rest)))
 
     joined = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

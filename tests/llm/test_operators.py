@@ -116,3 +116,20 @@ def test_lexicon_finds_every_term_one_edit_away():
     for word in words:
         near = [v for t, v in weights.items() if len(t) >= 5 and edits(word, t) == 1]
         assert lexicon.match(word) == ((weights[word], 0) if word in weights else (max(near), 1) if near else None)
+
+
+def test_many_near_copies_are_grouped_as_by_brute_force(spark):
+    pick = random.Random(3)
+    base = prose(11, 60).split()
+    texts = [" ".join(w if pick.random() > rate else "x" + w for w in base) for rate in (0.02, 0.05, 0.08) for _ in range(70)]
+    sets = [{tuple(t.split()[k : k + 2]) for k in range(len(base) - 1)} for t in texts]
+    least = list(range(len(texts)))
+    for _ in texts:
+        before = list(least)
+        for i, x in enumerate(sets):
+            least[i] = min(least[j] for j, y in enumerate(sets) if 100 * len(x & y) >= 80 * len(x | y))
+        if least == before:
+            break
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.key: r.component_id for r in near_duplicates.near_duplicates(docs, shingle=2).collect()}
+    assert len(set(least)) > 5 and [found[k] for k in range(len(texts))] == least
