@@ -39,7 +39,7 @@ from demostar.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
 from demostar.operators.transforms import UNKNOWN_SEX, anti_join_new_rows, clean_lines, conform_types, pivot_feed
 from demostar.plans.facts import match_keys_for
 from demostar.sources.feeds import read_feed
-from demostar.sources.tables import Warehouse, insert_ignore, new_run_id
+from demostar.sources.tables import APPEND_COMPLETED, APPEND_STARTED, Warehouse, insert_ignore, new_run_id
 from demostar.specs import (
     CALENDAR_FIRST_YEAR,
     CALENDAR_LAST_YEAR,
@@ -86,7 +86,7 @@ def _stage_or_reuse(wh: Warehouse, batch: DataFrame, spec: TableSpec, run_id: st
     return wh.stage(cast, spec.name, run_id, schema), False
 
 
-def _append_staged(wh: Warehouse, staged: DataFrame, spec: TableSpec, replay: bool,
+def _append_staged(wh: Warehouse, staged: DataFrame, spec: TableSpec, run_id: str, replay: bool,
                    key=None, n: int | None = None) -> int:
     """Append a checked batch; on a replay only the rows not stored yet.
 
@@ -100,7 +100,25 @@ def _append_staged(wh: Warehouse, staged: DataFrame, spec: TableSpec, replay: bo
     if n is None:
         n = rows.count()
     if n:
+        wh.mark_batch(spec.name, run_id, APPEND_STARTED)
         wh.append(rows, spec)
+    if n or replay:
+        wh.mark_batch(spec.name, run_id, APPEND_COMPLETED)
+    return n
+
+
+def finish_appends(wh: Warehouse, feed: FeedSpec, run_id: str) -> int:
+    """Append what is missing of checked batches whose append an earlier run started and did not complete.
+
+    Without this a stopped append could leave some categories of a date and area, and later loads would take
+    the pair as stored. Loads of one table must not run at the same time.
+    """
+    n = 0
+    for spec in ([feed.category.dim] if feed.category else []) + [feed.fact]:
+        for run in wh.unfinished_runs(spec.name):
+            if run != run_id:
+                staged = wh.read_staged(spec.name, run, staging_schema(spec))
+                n += _append_staged(wh, staged, spec, run, replay=True)
     return n
 
 
@@ -123,10 +141,13 @@ def _insert_seed(wh: Warehouse, rows: DataFrame, spec: TableSpec, run_id: str) -
     staged, replay = _stage_or_reuse(wh, new, spec, run_id)
     n = None
     if not replay:
+        missing = [F.count_if(F.col(c).isNull()).alias(f"{c} NULL") for c in spec.not_null]
+        long = [F.count_if(F.length(c) > most).alias(f"{c} longer than {most}") for c, most in spec.max_lengths.items()]
+        raise_on_violations(spec.name, staged.agg(*missing, *long).first().asDict())
         n, clash = _count_and_clashes(wh.read(spec.name), staged, spec.unique[0] if spec.unique else None)
         if clash:
             raise ValidationError(f"{spec.name}: {clash} {spec.unique[0]} values would repeat; nothing written")
-    n = _append_staged(wh, staged, spec, replay, n=n)
+    n = _append_staged(wh, staged, spec, run_id, replay, n=n)
     return LoadResult(spec.name, run_id, n, staged)
 
 
@@ -194,7 +215,7 @@ def sync_dimension(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: F
     """Append the feed's labels the dimension lacks, with the next ids; stored ids never change."""
     staged, replay, n = stage_dimension_members(spark, wh, lines, feed, run_id)
     spec = feed.category.dim
-    n = _append_staged(wh, staged, spec, replay, key=[feed.category.label_column], n=n)
+    n = _append_staged(wh, staged, spec, run_id, replay, key=[feed.category.label_column], n=n)
     return LoadResult(spec.name, run_id, n, staged)
 
 
@@ -212,14 +233,15 @@ def _foreign_keys(wh: Warehouse, feed: FeedSpec, dim: DataFrame | None):
 
 
 def _mark_stored(batch: DataFrame, wh: Warehouse, feed: FeedSpec, keys) -> DataFrame:
-    """Flag rows whose key is stored; keep only new rows and rows with unknown sex lines.
+    """Flag rows whose key is stored; keep only new rows, rows with unknown sex lines and rows of unlisted areas.
 
     A left join with an indicator instead of an anti-join, so that lines with
-    an unknown sex label are seen (and rejected) even under a stored key.
+    an unknown sex label or area are seen (and rejected) even under a stored key.
     """
     stored = wh.read_keys(feed.fact.name, keys).distinct().withColumn(STORED, F.lit(True))
-    marked = batch.join(stored, list(keys), "left")
-    return marked.where(F.col(STORED).isNull() | (F.col(UNKNOWN_SEX) > 0))
+    areas = wh.read_keys(DIM_MUNICIPIO.name, ["id_municipio"]).withColumn("__listed", F.lit(True))
+    marked = batch.join(stored, list(keys), "left").join(areas, "id_municipio", "left")
+    return marked.where(F.col(STORED).isNull() | (F.col(UNKNOWN_SEX) > 0) | F.col("__listed").isNull()).drop("__listed")
 
 
 STORED = "stored_key"
@@ -259,7 +281,7 @@ def stage_and_append(spark: SparkSession, wh: Warehouse, batch: DataFrame, feed:
         before_append()
     rows = staged.select(*spec.columns)
     # A stopped append may have left some categories of a stored date and area, so a replay compares the whole key.
-    n = _append_staged(wh, rows, spec, replay, n=n)
+    n = _append_staged(wh, rows, spec, run_id, replay, n=n)
     return LoadResult(spec.name, run_id, n, conform_types(rows, spec))
 
 
@@ -273,7 +295,7 @@ def _category_lookup(spark, wh, lines, clean, feed, run_id):
     result = {}
 
     def append_members():
-        m = _append_staged(wh, staged, cat.dim, replay, key=[cat.label_column], n=n)
+        m = _append_staged(wh, staged, cat.dim, run_id, replay, key=[cat.label_column], n=n)
         result["members"] = LoadResult(cat.dim.name, run_id, m, staged)
 
     return clean, dim, append_members, result
@@ -299,6 +321,7 @@ def load_feed(spark: SparkSession, wh: Warehouse, landing_dir: str, feed: FeedSp
     are matched on (date, area) unless ``full_key`` is set.
     """
     run_id = run_id or new_run_id()
+    finish_appends(wh, feed, run_id)
     lines = lines if lines is not None else read_feed(spark, landing_dir, feed)
     clean = clean_lines(lines, feed)
     dim, append_members, result = None, None, {}
@@ -334,6 +357,7 @@ def load_extracts(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: Fe
     The outcome does not depend on how extracts are grouped into batches,
     as long as batches arrive in extract order.
     """
+    finish_appends(wh, feed, run_id)
     clean = clean_lines(lines, feed)
     dim, append_members, result, cat_key = None, None, {}, None
     appending = {"started": False}

@@ -124,8 +124,11 @@ def land_csv_extract(spark: SparkSession, csv_path: str, landing_dir: str, feed:
 
     The lines are typed by header name and stamped with the extract id and
     download time, so batch loads and extract streams pick them up like any
-    landed extract. Returns the landed lines.
+    landed extract. Returns the landed lines. A count that is neither a number
+    nor missing fails the job, and nothing is landed.
     """
+    if bad := unparsable_counts(spark, csv_path, encoding):
+        raise ValueError(f"{csv_path}: {bad} counts are not numbers; nothing landed")
     lines = scan_csv_feed(spark, csv_path, feed, encoding, extract_id, extracted_at)
     path = feed_path(landing_dir, feed)
     lines.coalesce(1).write.mode("append").parquet(path)

@@ -17,6 +17,8 @@ from pyspark.sql.utils import AnalysisException
 
 from demostar.specs import TABLES_BY_NAME, TableSpec
 
+APPEND_STARTED, APPEND_COMPLETED = "APPEND_STARTED", "APPEND_COMPLETED"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists, on any Hadoop file system."""
@@ -113,6 +115,20 @@ class Warehouse:
             return None
         return self.spark.read.schema(schema).parquet(path)
 
+    def mark_batch(self, table: str, run_id: str, state: str) -> None:
+        """Record that the append of a batch was started or completed (an empty file, which reads of the batch ignore)."""
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.batch_path(table, run_id)}/_{state}")
+        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(jpath, True).close()
+
+    def unfinished_runs(self, table: str) -> list[str]:
+        """Runs whose append to a table was started but not completed."""
+        def marked(state: str) -> set[str]:
+            pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_batches/{table}/run=*/_{state}")
+            found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+            return {f.getPath().getParent().getName().removeprefix("run=") for f in found or []}
+
+        return sorted(marked(APPEND_STARTED) - marked(APPEND_COMPLETED))
+
     def read_batches(self, table: str, run_id: str, schema) -> DataFrame:
         """Staged batches of one run: its own, and those named after it with a hyphen and a suffix."""
         base = f"{self.root}/_batches/{table}"

@@ -1,6 +1,8 @@
 """CSV feeds: Latin-1 text survives, columns bind by header name, missing counts are NULL."""
 
-from demostar.sources.feeds import scan_csv_feed, unparsable_counts
+import pytest
+
+from demostar.sources.feeds import land_csv_extract, scan_csv_feed, unparsable_counts
 from demostar.specs import AGE, POPULATION
 
 
@@ -27,6 +29,9 @@ def test_category_header_and_bad_counts(spark, tmp_path):
     df = scan_csv_feed(spark, str(path), AGE)
     assert [r.grupos_de_idade for r in df.collect()] == ["85 e máis anos"]
     assert unparsable_counts(spark, str(path)) == 1
+    with pytest.raises(ValueError, match="1 counts"):
+        land_csv_extract(spark, str(path), str(tmp_path / "landing"), AGE, 1, "2020-03-01 10:00:00")
+    assert not (tmp_path / "landing").exists()
 
 
 def test_landed_csv_extracts_stream_into_the_fact(spark, tmp_path):
@@ -34,7 +39,6 @@ def test_landed_csv_extracts_stream_into_the_fact(spark, tmp_path):
 
     from conftest import write_table
     from demostar.plans import warehouse as W
-    from demostar.sources.feeds import land_csv_extract
     from demostar.sources.tables import Warehouse
     from demostar.specs import FACT_POBLACION
     from demostar.streaming import extracts as S

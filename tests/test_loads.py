@@ -199,3 +199,41 @@ def test_batches_of_a_run_are_not_those_of_a_longer_id(spark, tmp_path):
     for run in ("r1", "r1-0001", "r10"):
         wh.stage(spark.createDataFrame([(dt.date(2020, 1, 1), 1, 1, 1, 1)], schema), "fact_poblacion", run, schema)
     assert [wh.read_batches("fact_poblacion", run, schema).count() for run in ("r1", "r10", "r2")] == [2, 1, 0]
+
+
+def test_a_new_run_finishes_a_half_finished_append(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "landing")
+    landing(spark, folder, age=[(1, 0, "Total", 2020, 1, 5.0, "0-4"), (1, 0, "Total", 2020, 1, 7.0, "5-9")])
+    wh = warehouse(spark, tmp_path, folder)
+    append = Warehouse.append
+
+    def half(self, df, spec):
+        append(self, df.limit(1) if spec.name == "fact_poblacion_edad" else df, spec)
+        if spec.name == "fact_poblacion_edad":
+            raise OSError("stopped")
+
+    monkeypatch.setattr(Warehouse, "append", half)
+    with pytest.raises(OSError, match="stopped"):
+        W.load_feed(spark, wh, folder, AGE, "run-1")
+    monkeypatch.undo()
+    assert wh.read("fact_poblacion_edad").count() == 1
+    W.load_feed(spark, wh, folder, AGE, "run-2")
+    assert [r[3] for r in rows(wh, "fact_poblacion_edad")] == [5, 7]
+    assert W.load_feed(spark, wh, folder, AGE, "run-3")[-1].rows_added == 0
+
+
+def test_unlisted_area_under_a_stored_key_still_fails(spark, tmp_path):
+    folder = str(tmp_path / "landing")
+    landing(spark, folder, pop=[(1, 0, "Total", 2020, 99, 22.0)], stored_pop=[(dt.date(2020, 1, 1), 99, 22, None, None)])
+    wh = warehouse(spark, tmp_path, folder)
+    with pytest.raises(ValidationError):
+        W.load_feed(spark, wh, folder, POPULATION)
+    assert wh.read("fact_poblacion").count() == 1
+
+
+@pytest.mark.parametrize("name", [None, "x" * 101])
+def test_area_without_a_proper_name_fails(spark, tmp_path, name):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(ValidationError):
+        W.create_star_schema(spark, wh, spark.createDataFrame([(3, name)], "id_municipio bigint, nombre string"))
+    assert wh.read("dim_municipio").count() == 0
