@@ -2,17 +2,19 @@
 
 Addresses and numbers are found by their form. A term near such a value discloses it if the corpus shows the two
 together far more than chance would: pointwise mutual information, as a share of all the information that the value
-carries. Terms over a threshold are generalised to their kind, and terms that all but name the value are removed.
+carries. Few texts are weak evidence, so the share counts at its lower confidence bound. Terms over a threshold are
+generalised to their kind, and terms that all but name the value are removed.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demostar.llm.scratch import written
@@ -101,12 +103,25 @@ def _texts_with_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term", "n"])
 
 
-def personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_texts: int = 3, generalise: float = 0.5, remove: float = 0.9) -> DataFrame:
+def _surely_tells(share: float, total: int, risk: float) -> Column:
+    """Whether a term gives at least `share` of a value's information, by Chernoff's bound on the binomial tail.
+
+    Of the `n` texts with the term, `texts` have the value beside it. Were the true rate only the one that `share` asks
+    for, that many would occur with a probability of at most `risk`.
+    """
+    n, k = F.col("n"), F.col("texts")
+    rate = F.col("with_value") / total * F.pow((total + 1) / F.col("with_value"), F.lit(share))
+    without = F.when(n > k, (n - k) * F.log((n - k) / (n * (1 - rate)))).otherwise(0.0)
+    return (rate < k / n) & (k * F.log(k / (n * rate)) + without >= -math.log(risk))
+
+
+def personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "text", risk: float = 0.05, generalise: float = 0.5, remove: float = 0.9) -> DataFrame:
     """Per row `key`, `md5` (of the text) and `spans`: values by kind and start, then the terms that disclose them.
 
     Kinds are email, ip, card and phone, then `general` and `removed` for terms whose share of a value's information
-    reaches `generalise` or `remove`. A pair of value and term counts only if `min_texts` different texts hold it, so a
-    chance neighbour says nothing. A null text is an empty one and has no spans.
+    reaches `generalise` or `remove`, each wrong with a probability of at most `risk`. So a word that hardly any other
+    text holds discloses even a value that occurs once, while a common one must stand beside the value in many texts.
+    Copies of a text are no further evidence. A null text is an empty one and has no spans.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(key).alias("key"), F.unhex(F.md5(whole.cast("binary"))).alias("md5"), F.arrow_udf(_find, f"struct<spans:{SPANS},near:{CONTEXT}>")(whole).alias("f"))
@@ -114,14 +129,13 @@ def personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "text", m
 
     near = rows.where(F.size("near") > 0).select("row", "md5", F.explode("near").alias("c")).select("row", "md5", "c.*")
     pairs = near.groupBy("entity", "term", "md5").agg(F.countDistinct("row").alias("n")).groupBy("entity", "term").agg(F.count("n").alias("texts"), F.sum("n").alias("together"))
-    pairs = written(pairs.where(F.col("texts") >= min_texts), "value-terms")
-    values = near.select("entity", "row").distinct().groupBy("entity").agg(F.count("row").alias("with_value"))
+    values = near.groupBy("entity").agg(F.countDistinct("md5").alias("with_value"))
     terms = docs.select(whole.alias("text")).mapInArrow(_texts_with_word, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("with_term"))
-    total = rows.count()
-    shared = F.log2(F.col("together") * total / (F.col("with_value") * F.col("with_term"))) / F.log2((F.lit(total) + 1) / F.col("with_value"))
-    told = pairs.join(values, "entity").join(terms, "term").select("entity", "term", shared.alias("told")).where(F.col("told") >= generalise)
+    total = rows.select("md5").distinct().count()
+    both = pairs.join(values, "entity").join(terms, "term").withColumn("n", F.col("with_term") - F.col("together") + F.col("texts"))
+    told = both.where(_surely_tells(generalise, total, risk)).select("entity", "term", _surely_tells(remove, total, risk).alias("names"))
 
-    kind = F.when(F.max("told") >= remove, "removed").otherwise("general")
+    kind = F.when(F.bool_or("names"), "removed").otherwise("general")
     hidden = near.join(written(told, "disclosing-terms"), ["entity", "term"]).groupBy("row", "start", "end").agg(kind.alias("kind"))
     hidden = hidden.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("terms"))
     more = F.transform("terms", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))

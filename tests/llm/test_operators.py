@@ -91,6 +91,16 @@ def test_personal_data_spans():
     assert [(k, text[a:b]) for k, a, b in personal_data.find_personal(text)] == [("email", "me@mail.example.org"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111")]
 
 
+def test_rare_terms_disclose_values_that_occur_once(spark):
+    # Invented names and addresses.
+    texts = {0: "write to Quillfeather at me@mail.example.org today", 1: "write to Ottermole at all@mail.example.org today", 2: "write to Ottermole today"}
+    rows = [(k, texts.get(k, f"write to all {k} of them today")) for k in range(900)] + [(k, texts[1]) for k in range(900, 930)]
+    rows += [(k, f"Ottermole {k}") for k in range(930, 960)]
+    found = {r.key: r.spans for r in personal_data.personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [(s.kind, texts[0][s.start : s.end]) for s in found[0]] == [("email", "me@mail.example.org"), ("general", "Quillfeather")]
+    assert [s.kind for s in found[1]] == ["email"] and found[2] == [] == found[5]
+
+
 def test_misspelled_terms_match():
     lexicon = Lexicon({"rascal": 2.0, "oaf": 1.0})
     assert [lexicon.match(w) for w in ("rascal", "rascl", "rasscal", "rxscal", "rxscxl", "oaf", "oa")] == [(2.0, 0), (2.0, 1), (2.0, 1), (2.0, 1), None, (1.0, 0), None]
