@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,10 @@ KINDS = ("email", "ip", "card", "phone")
 NEAR = 10
 SLICE_BYTES = 16 << 20
 SPANS = "array<struct<kind:string,start:int,end:int>>"
-CONTEXT = "array<struct<entity:bigint,term:bigint,start:int,end:int>>"
+NEIGHBOURS = "array<struct<entity:bigint,term:bigint>>"
+OCCURRENCES = "array<struct<entity:bigint,term:bigint,start:int,end:int>>"
+#: Bits of a hash that the filter for disclosing terms looks at.
+FILTER_BITS = 24
 LOCAL = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -63,22 +66,31 @@ def find_personal(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def contexts(text: str, spans: list[tuple[str, int, int]]) -> list[dict[str, int]]:
-    """Each value with each word near it that is in no value itself."""
+def free_words(text: str, spans: list[tuple[str, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end (code points) of each word, and whether it is in no value."""
     words = find_words(pa.array([text], pa.string()), ALPHANUMERIC)
     character = np.cumsum((words.data & 0xC0) != 0x80)
     start, end = character[words.start] - 1, character[words.end - 1]
     free = np.ones(len(start), bool)
     for _, a, b in spans:
         free[np.searchsorted(end, a, "right") : np.searchsorted(start, b)] = False
-    out = []
-    for kind, a, b in spans:
-        value = re.sub("[^0-9]", "", text[a:b]) if kind in ("card", "phone") else text[a:b].lower()
-        entity = int(find_words(pa.array([f"{kind}:{value}"], pa.string())).hashes.view(np.int64)[0])
+    return words.hashes.view(np.int64), start, end, free
+
+
+def entities(text: str, spans: list[tuple[str, int, int]]) -> list[int]:
+    """A hash of each value, the same however it is written."""
+    values = [re.sub("[^0-9]", "", text[a:b]) if kind in ("card", "phone") else text[a:b].lower() for kind, a, b in spans]
+    return [int(find_words(pa.array([f"{kind}:{value}"], pa.string())).hashes.view(np.int64)[0]) for (kind, _, _), value in zip(spans, values, strict=True)]
+
+
+def neighbours(text: str, spans: list[tuple[str, int, int]], values: list[int]) -> set[tuple[int, int]]:
+    """Each value with each word near it that is in no value itself."""
+    hashes, start, end, free = free_words(text, spans)
+    out = set()
+    for (_, a, b), value in zip(spans, values, strict=True):
         first, after = np.searchsorted(end, a, "right"), np.searchsorted(start, b)
-        for k in range(max(0, first - NEAR), min(len(start), after + NEAR)):
-            if free[k]:
-                out.append({"entity": entity, "term": int(words.hashes[k].view(np.int64)), "start": int(start[k]), "end": int(end[k])})
+        near = slice(max(0, first - NEAR), after + NEAR)
+        out |= {(value, term) for term in hashes[near][free[near]].tolist()}
     return out
 
 
@@ -86,10 +98,38 @@ def _find(texts: pa.Array) -> pa.Array:
     found = []
     for text in texts.to_pylist():
         spans = find_personal(text)
-        found.append({"spans": [dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans], "near": contexts(text, spans) if spans else []})
+        values = entities(text, spans)
+        near = neighbours(text, spans, values) if spans else ()
+        found.append({"spans": [dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans], "values": list(set(values)), "near": [{"entity": e, "term": t} for e, t in near]})
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    near = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
-    return pa.array(found, pa.struct([("spans", pa.list_(span)), ("near", pa.list_(near))]))
+    near = pa.struct([("entity", pa.int64()), ("term", pa.int64())])
+    return pa.array(found, pa.struct([("spans", pa.list_(span)), ("values", pa.list_(pa.int64())), ("near", pa.list_(near))]))
+
+
+def _occurrences(told: DataFrame) -> Callable[[Column, Column, Column], Column]:
+    """All places in a text of terms that may disclose one of its values.
+
+    A filter of fixed size, however many pairs of value and term there are, lets through all of them and few others.
+    """
+    slots = F.array(*[F.shiftrightunsigned(x, 64 - FILTER_BITS).cast("int") for x in (F.col("term"), F.col("entity").bitwiseXOR(F.col("term")))])
+    known = np.zeros(1 << FILTER_BITS, bool)
+    known[told.select(F.explode(slots).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    shared = told.sparkSession.sparkContext.broadcast(known)
+
+    def told_by(hashes: np.ndarray) -> np.ndarray:
+        return shared.value[hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)]
+
+    def find(texts: pa.Array, spans: pa.Array, values: pa.Array) -> pa.Array:
+        found = []
+        for text, own, held in zip(texts.to_pylist(), spans.to_pylist(), values.to_pylist(), strict=True):
+            hashes, start, end, free = free_words(text, [(s["kind"], s["start"], s["end"]) for s in own])
+            some = np.flatnonzero(free & told_by(hashes))
+            hits = [(value, some[told_by(hashes[some] ^ np.int64(value))]) for value in held]
+            found.append([{"entity": value, "term": int(hashes[k]), "start": int(start[k]), "end": int(end[k])} for value, at in hits for k in at])
+        return pa.array(found, pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])))
+
+    find.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "values": pa.Array, "return": pa.Array}
+    return F.arrow_udf(find, OCCURRENCES)
 
 
 def _texts_with_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,26 +161,30 @@ def personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "text", r
     Kinds are email, ip, card and phone, then `general` and `removed` for terms whose share of a value's information
     reaches `generalise` or `remove`, each wrong with a probability of at most `risk`. So a word that hardly any other
     text holds discloses even a value that occurs once, while a common one must stand beside the value in many texts.
-    Copies of a text are no further evidence. A null text is an empty one and has no spans.
+    Copies of a text are no further evidence. What discloses a value is hidden wherever it stands in a text with that
+    value. A null text is an empty one and has no spans.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(key).alias("key"), F.unhex(F.md5(whole.cast("binary"))).alias("md5"), F.arrow_udf(_find, f"struct<spans:{SPANS},near:{CONTEXT}>")(whole).alias("f"))
-    rows = written(rows.select("key", "md5", "f.*").withColumn("row", F.monotonically_increasing_id()), "personal-data")
+    found = F.arrow_udf(_find, f"struct<spans:{SPANS},values:array<bigint>,near:{NEIGHBOURS}>")(whole)
+    rows = docs.select(F.col(key).alias("key"), F.unhex(F.md5(whole.cast("binary"))).alias("md5"), whole.alias("text"), found.alias("f")).select("key", "md5", "text", "f.*")
+    # Texts without a value are not read again.
+    rows = written(rows.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))).withColumn("row", F.monotonically_increasing_id()), "personal-data")
 
     near = rows.where(F.size("near") > 0).select("row", "md5", F.explode("near").alias("c")).select("row", "md5", "c.*")
-    pairs = near.groupBy("entity", "term", "md5").agg(F.countDistinct("row").alias("n")).groupBy("entity", "term").agg(F.count("n").alias("texts"), F.sum("n").alias("together"))
-    values = near.groupBy("entity").agg(F.countDistinct("md5").alias("with_value"))
+    pairs = near.groupBy("entity", "term", "md5").agg(F.count("row").alias("n")).groupBy("entity", "term").agg(F.count("n").alias("texts"), F.sum("n").alias("together"))
+    values = rows.select("md5", F.explode("values").alias("entity")).distinct().groupBy("entity").agg(F.count("md5").alias("with_value"))
     terms = docs.select(whole.alias("text")).mapInArrow(_texts_with_word, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("with_term"))
     total = rows.select("md5").distinct().count()
     both = pairs.join(values, "entity").join(terms, "term").withColumn("n", F.col("with_term") - F.col("together") + F.col("texts"))
-    told = both.where(_surely_tells(generalise, total, risk)).select("entity", "term", _surely_tells(remove, total, risk).alias("names"))
+    told = written(both.where(_surely_tells(generalise, total, risk)).select("entity", "term", _surely_tells(remove, total, risk).alias("names")), "disclosing-terms")
 
     kind = F.when(F.bool_or("names"), "removed").otherwise("general")
-    hidden = near.join(written(told, "disclosing-terms"), ["entity", "term"]).groupBy("row", "start", "end").agg(kind.alias("kind"))
+    places = rows.where(F.size("spans") > 0).select("row", F.explode(_occurrences(told)("text", "spans", "values")).alias("c")).select("row", "c.*")
+    hidden = places.join(told, ["entity", "term"]).groupBy("row", "start", "end").agg(kind.alias("kind"))
     hidden = hidden.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("terms"))
     more = F.transform("terms", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-    found = F.concat("spans", F.coalesce(more, F.array().cast(SPANS)))
-    return rows.join(hidden, "row", "left").select("key", "md5", found.alias("spans"))
+    spans = F.concat("spans", F.coalesce(more, F.array().cast(SPANS)))
+    return rows.join(hidden, "row", "left").select("key", "md5", spans.alias("spans"))
 
 
 def _hide(texts: pa.Array, spans: pa.Array) -> pa.Array:

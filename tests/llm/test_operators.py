@@ -101,6 +101,14 @@ def test_rare_terms_disclose_values_that_occur_once(spark):
     assert [s.kind for s in found[1]] == ["email"] and found[2] == [] == found[5]
 
 
+def test_disclosing_terms_are_hidden_in_the_whole_text(spark):
+    # An invented name and address.
+    text = "Quillfeather " + "is here and " * 10 + "Quillfeather has me@mail.example.org " + "and is here " * 10 + "quillfeather"
+    rows = [(0, text)] + [(k, f"{k} is here and has all") for k in range(1, 900)]
+    found = {r.key: r.spans for r in personal_data.personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [text[s.start : s.end] for s in found[0]] == ["me@mail.example.org", "Quillfeather", "Quillfeather", "quillfeather"]
+
+
 def test_misspelled_terms_match():
     lexicon = Lexicon({"rascal": 2.0, "oaf": 1.0})
     assert [lexicon.match(w) for w in ("rascal", "rascl", "rasscal", "rxscal", "rxscxl", "oaf", "oa")] == [(2.0, 0), (2.0, 1), (2.0, 1), (2.0, 1), None, (1.0, 0), None]
