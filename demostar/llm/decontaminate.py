@@ -152,7 +152,11 @@ def hit_words(matches: Column) -> Column:
     return F.aggregate(F.array_sort(matches), start, add, lambda seen: seen["total"])
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:
-    """The documents that share no window with a test item, with their columns as they were."""
-    kept = with_matches(docs, benchmark, into="__overlap", **options).where(F.size("__overlap.matches") == 0)
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, *, window: int = 10, **options: str) -> DataFrame:
+    """The documents that share no `window` words in a row with a test item, with their columns as they were.
+
+    Items shorter than that drop nothing, as ordinary texts may hold them by chance.
+    """
+    found = with_matches(docs, benchmark, window=window, into="__overlap", **options)
+    kept = found.where(~F.exists("__overlap.matches", lambda x: x["length"] >= window))
     return kept.select(*docs.columns)

@@ -65,6 +65,11 @@ def test_benchmark_passages_are_located(spark, docs):
     assert [m.item for m in found[None].matches] == ["r"] and found[4].matches == [] and found[5].n_words == 0
 
 
+def test_short_benchmark_items_drop_no_documents(spark, docs):
+    items = spark.createDataFrame([("q", " ".join(prose(2, 80).split()[20:30])), ("r", "one"), ("s", prose(1, 9))], "item_id string, text string")
+    assert {r.doc_id for r in decontaminate.without_benchmark(docs, items).collect()} == {1, 2, 3, 5, 6, None}
+
+
 def test_each_text_is_scanned_once_per_rule(spark, tmp_path):
     # An invented credential.
     docs = spark.createDataFrame([(1, "password = abcdef123"), (2, "password = abcdef123"), (3, None)], "doc_id bigint, text string")
