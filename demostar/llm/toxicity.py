@@ -1,8 +1,9 @@
 """Toxicity by a lexicon that is learned from labelled texts and also finds misspelled terms.
 
 A trie of the lexicon is walked by a Levenshtein automaton: its states are the trie's nodes with the edits spent so far,
-so a word meets all terms at once. Words in quotation marks, or after a word of reporting, count apart
-from direct use. A logistic regression turns the weighted sums into the probability of the toxic label.
+so a word meets all terms at once. Two neighbouring letters that are swapped are one edit. Words in quotation marks, or
+after a word of reporting, count apart from direct use. A logistic regression turns the weighted sums into the
+probability of the toxic label.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ WORD = re.compile(rf"[{QUOTES}]?[^\W\d_]+")
 #: Words before a term in which a quotation mark or a word of reporting makes it a quotation.
 CONTEXT = 6
 REPORTING = {"said", "says", "called", "calls", "wrote", "quoted", "term", "word", "sagte", "nannte", "dijo", "llamó", "dit", "appelle"}
-#: Terms shorter than this must match exactly.
+#: Terms shorter than this must match exactly, as one edit makes other common words of them.
 SHORTEST_FUZZY = 5
 
 
@@ -70,12 +71,15 @@ class Lexicon(dict[str, tuple[float, int] | None]):
         return self.terms[node]
 
     def _walk(self, word: str) -> tuple[float, int] | None:
-        """Follow the word without edits; from each state, spend the edit there on a letter too many, missing or wrong."""
+        """Follow the word without edits; from each state, spend the edit there on a letter too many, missing or wrong, or on a swap."""
         found, node = set(), 0
         for at in range(len(word) + 1):
             found.add(self._rest(node, word, at + 1))
             for child in self.children[node].values():
                 found |= {self._rest(child, word, at), self._rest(child, word, at + 1)}
+            swapped = self.children[node].get(word[at + 1 : at + 2])
+            if swapped is not None and (swapped := self.children[swapped].get(word[at])) is not None:
+                found.add(self._rest(swapped, word, at + 2))
             following = self.children[node].get(word[at : at + 1])
             if following is None:
                 break
@@ -86,8 +90,11 @@ class Lexicon(dict[str, tuple[float, int] | None]):
     def match(self, word: str) -> tuple[float, int] | None:
         if word in self.weights:
             return self.weights[word], 0
-        # One edit leaves either the first or the second half of the term as it is.
+        # One edit leaves either the first or the second half of the term as it is, unless it swaps the letters between them.
         size = len(word)
+        half = size // 2
+        if size in self.halves and word[: half - 1] + word[half] + word[half - 1] + word[half + 1 :] in self.weights:
+            return self._walk(word)
         for n in (size - 1, size, size + 1):
             if n in self.halves:
                 heads, tails = self.halves[n]
@@ -138,13 +145,13 @@ def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
     return w
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic", most_texts: int = 20_000, most_terms: int = 1_000, min_texts: int = 4, into: str = "toxicity") -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic", most_texts: int = 20_000, min_texts: int = 4, into: str = "toxicity") -> DataFrame:
     """Add `into`, the probability from 0 to 1 that a text is toxic as `label` marks it.
 
     The lexicon and the regression are learned from at most `most_texts` labelled texts, picked by a hash of their key;
-    rows of `labels` with a null key or label teach nothing. Terms occur in `min_texts` toxic texts or more and at least
-    four times as often in toxic as in other texts. If no text is labelled, every score is 0. Null and empty texts are
-    scored as texts without terms. A column already called `into` is replaced.
+    rows of `labels` with a null key or label teach nothing. Terms are all words that occur in `min_texts` toxic texts
+    or more and at least four times as often in toxic as in other texts. If no text is labelled, every score is 0. Null
+    and empty texts are scored as texts without terms. A column already called `into` is replaced.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)).select(F.col(key).alias("__key"), F.col(label).cast("int").alias("toxic")).dropDuplicates(["__key"])
     chosen = known.orderBy(F.xxhash64("__key"), "__key").limit(most_texts)
@@ -156,7 +163,6 @@ def toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: s
     weight = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
     terms = sample.mapInArrow(_terms, "term string, clean bigint, toxic bigint").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     terms = terms.where(F.col("toxic") >= min_texts).select("term", "toxic", weight.alias("weight")).where(F.col("weight") >= float(np.log(4)))
-    terms = terms.orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "term").limit(most_terms)
     lexicon = Lexicon({r.term: r.weight for r in terms.collect()})
 
     def measure(texts: pa.Array) -> pa.Array:

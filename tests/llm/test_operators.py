@@ -1,5 +1,6 @@
 """The training-data operators on small tables, against plain Python versions. All texts are made up for the tests."""
 
+import itertools
 import random
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from demostar.llm import decontaminate, mixing, near_duplicates, personal_data, quality, repeated_passages, secrets, sharding
-from demostar.llm.toxicity import Lexicon
+from demostar.llm.toxicity import Lexicon, toxicity
 
 SCHEMA = "doc_id bigint, text string, source string, shard string"
 
@@ -119,6 +120,19 @@ def test_misspelled_terms_match():
     assert [lexicon.match(w) for w in ("rascal", "rascl", "rasscal", "rxscal", "rxscxl", "oaf", "oa")] == [(2.0, 0), (2.0, 1), (2.0, 1), (2.0, 1), None, (1.0, 0), None]
 
 
+def test_swapped_letters_are_one_edit():
+    lexicon = Lexicon({"rascal": 2.0})
+    assert [lexicon.match(w) for w in ("arscal", "racsal", "rasacl", "rascla", "scraal")] == [(2.0, 1)] * 4 + [None]
+
+
+def test_the_lexicon_holds_every_term_with_evidence(spark):
+    terms = ["".join(t) for t in itertools.product("bcdfghjklmn", repeat=3)]
+    rows = [(k, " ".join(terms) if k < 5 else "fine words") for k in range(20)] + [(20, f"{terms[0]} fine"), (21, f"{terms[-1]} fine")]
+    labels = spark.createDataFrame([(k, int(k < 5)) for k in range(20)], "doc_id bigint, toxic int")
+    found = {r.doc_id: r.toxicity for r in toxicity(spark.createDataFrame(rows, "doc_id bigint, text string"), labels).collect()}
+    assert found[20] == pytest.approx(found[21]) and found[20] > found[19]
+
+
 def test_shingles_of_short_texts():
     assert [len(s) for s in near_duplicates.shingle_sets(pa.array(["", None, "a", "a b", "a b a b"]), 2)] == [0, 0, 1, 1, 2]
 
@@ -130,7 +144,8 @@ def test_lexicon_finds_every_term_one_edit_away():
             last, row[0] = row[0], i
             for j, y in enumerate(b, 1):
                 last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-        return row[-1]
+        swaps = {a[:k] + a[k + 1] + a[k] + a[k + 2 :] for k in range(len(a) - 1)}
+        return 1 if a != b and b in swaps else row[-1]
 
     pick = random.Random(8)
     words = {"".join(pick.choices("ab", k=pick.randint(1, 9))) for _ in range(400)}
