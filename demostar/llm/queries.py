@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demostar.llm import decontaminate, language_model, mixing, near_duplicates, personal_data, quality, repeated_passages, secrets, sharding, toxicity
+from demostar.llm import decontaminate, language_model, mixing, near_duplicates, personal_data, quality, repeated_passages, secrets, sharding, target_resampling, token_alignment, toxicity
 from demostar.llm.scratch import scratch_path
 
 
@@ -103,3 +103,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").where(~held_out)
     found = toxicity.toxicity(_table(spark, folder, "documents").select("doc_id", "text"), labels, into="score")
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A twentieth of the documents, drawn by how much their runs of words are like those of the benchmark."""
+    found = target_resampling.resampled(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"), percent=5, min_words=20)
+    return found.select(F.col("key").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary relate in every document; the files are in the folder TOKENIZER_DIR."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = token_alignment.token_links(_table(spark, folder, "documents").select("doc_id", "text"), *files)
+    return found.withColumnRenamed("key", "doc_id")
