@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demostar.llm import decontaminate, language_model, mixing, near_duplicates, personal_data, quality, repeated_passages, secrets, sharding, target_resampling, token_alignment, toxicity
+from demostar.llm import decontaminate, language_model, mixing, near_duplicates, personal_data, quality, quality_classifier, repeated_passages, secrets, sharding, target_resampling, token_alignment, toxicity
 from demostar.llm.scratch import scratch_path
 
 
@@ -116,3 +116,11 @@ def token_links(spark: SparkSession, folder: str) -> DataFrame:
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     found = token_alignment.token_links(_table(spark, folder, "documents").select("doc_id", "text"), *files)
     return found.withColumnRenamed("key", "doc_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is of good quality; labels of a third of the documents are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = _table(spark, folder, "labels").where(~held_out)
+    found = quality_classifier.quality_scores(_table(spark, folder, "documents").select("doc_id", "text"), labels)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
