@@ -4,14 +4,15 @@ Every text becomes a set of word shingles and 336 minima under random permutatio
 buckets in which candidates meet. Of 320 minima only the four lowest bits are kept, packed into 160 bytes: counting equal
 bits, corrected for those equal by chance, estimates the similarity of candidates, and the likely ones are compared on
 their full sets. Texts with equal sets are one node from the start. A few rounds compare each node with one member of the
-largest group in its buckets; only nodes that are still apart then are compared with all they meet, in blocks. So a large group of
-copies costs a few comparisons per text and not one per pair.
+largest group in its buckets; only nodes that are still apart then are compared with all they meet, in blocks. A task that
+compares two blocks returns just the links that join groups, so a large group of copies costs a few rows per text and not
+one per pair.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -99,26 +100,76 @@ def estimated(one: str, two: str) -> Column:
     return (1 - unequal / SAMPLED - chance) / (1 - chance)
 
 
-def _alike_in_blocks(percent: int) -> Column:
-    """Pairs of two blocks of a bucket that are in different groups and likely to be similar, each in the first bucket they share."""
+def _nodes(block: pa.Scalar) -> tuple[np.ndarray, ...]:
+    """Node, root, set size, packed signature and bands of the nodes of a block."""
+    nodes = block.values
+    return *[nodes.field(c).to_numpy() for c in ("node", "root", "n_shingles")], *[nodes.field(c).flatten().to_numpy().reshape(len(nodes), -1) for c in ("bits", "bands")]
 
-    def side(block: pa.Scalar) -> list[np.ndarray]:
-        nodes = block.values
-        return [nodes.field(c).to_numpy() for c in ("node", "root", "n_shingles")] + [nodes.field(c).flatten().to_numpy().reshape(len(nodes), -1) for c in ("bits", "bands")]
+
+def _likely(own: int, main: int, xs: pa.Scalar, ys: pa.Scalar, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of pairs from two blocks of the bucket `own` that are in different groups and likely to be similar.
+
+    A pair that shares several buckets counts in the first. The likeliest pairs come first.
+    """
+    (x, x_root, n, x_bits, x_bands), (y, y_root, m, y_bits, y_bands) = _nodes(xs), _nodes(ys)
+    differ = (x_bits[:, None] ^ y_bits[None]).reshape(len(x), len(y), BITS, -1)
+    equal = 1 - np.bitwise_count(np.bitwise_or.reduce(differ, axis=2).view(np.uint64)).sum(axis=2) / SAMPLED
+    likely = (equal - 1 / (1 << BITS)) / (1 - 1 / (1 << BITS)) >= percent / 100 - MARGIN
+    likely &= 100 * np.minimum(n[:, None], m) >= percent * np.maximum(n[:, None], m)
+    likely &= (x_root[:, None] != y_root) & ((y_root == main) | (x[:, None] > y))
+    i, j = np.nonzero(likely)
+    shared = np.where(x_bands[i] == y_bands[j], x_bands[i], np.iinfo(np.int64).max).min(axis=1) == own
+    i, j = i[shared], j[shared]
+    order = np.argsort(-equal[i, j], kind="stable")
+    return i[order], j[order]
+
+
+def _with_partner(percent: int) -> Column:
+    """The nodes of `xs` that have a likely partner among `ys`."""
+
+    def find(bucket: pa.Array, main: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
+        rows = zip(bucket.to_pylist(), main.to_pylist(), xs, ys, strict=True)
+        return pa.array([_nodes(x)[0][np.unique(_likely(own, largest, x, y, percent)[0])] for own, largest, x, y in rows], pa.list_(pa.int64()))
+
+    find.__annotations__ = dict.fromkeys(("bucket", "main", "xs", "ys", "return"), pa.Array)
+    return F.arrow_udf(find, "array<bigint>")("bucket", "main", "xs", "ys")
+
+
+def joining(pairs: Iterator[tuple[int, int]], x_root: np.ndarray, y_root: np.ndarray, similar: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """The pairs found similar that join groups not yet joined by those before; all others would tell nothing new."""
+    parent: dict[int, int] = {}
+
+    def top(root: int) -> int:
+        while (above := parent.get(root, root)) != root:
+            root = above
+        return root
+
+    found = []
+    for i, j in pairs:
+        a, b = top(int(x_root[i])), top(int(y_root[j]))
+        if a != b and similar(i, j):
+            parent[a] = b
+            found.append((i, j))
+    return found
+
+
+def _links_in_blocks(percent: int) -> Column:
+    """Links between two blocks of a bucket, confirmed on full sets: as many as it takes to join the groups they join."""
 
     def compare(bucket: pa.Array, main: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
-        found = []
+        rows = []
         for own, largest, x_block, y_block in zip(bucket.to_pylist(), main.to_pylist(), xs, ys, strict=True):
-            (x, x_root, n, x_bits, x_bands), (y, y_root, m, y_bits, y_bands) = side(x_block), side(y_block)
-            differ = (x_bits[:, None] ^ y_bits[None]).reshape(len(x), len(y), BITS, -1)
-            equal = 1 - np.bitwise_count(np.bitwise_or.reduce(differ, axis=2).view(np.uint64)).sum(axis=2) / SAMPLED
-            likely = (equal - 1 / (1 << BITS)) / (1 - 1 / (1 << BITS)) >= percent / 100 - MARGIN
-            likely &= 100 * np.minimum(n[:, None], m) >= percent * np.maximum(n[:, None], m)
-            likely &= (x_root[:, None] != y_root) & ((y_root == largest) | (x[:, None] > y))
-            i, j = np.nonzero(likely)
-            shared = np.where(x_bands[i] == y_bands[j], x_bands[i], np.iinfo(np.int64).max).min(axis=1) == own
-            found.append([{"a": a, "b": b} for a, b in zip(x[i[shared]].tolist(), y[j[shared]].tolist(), strict=True)])
-        return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+            x_sets, y_sets = x_block.values.field("shingles"), y_block.values.field("shingles")
+
+            def similar(i: int, j: int, x_sets: pa.Array = x_sets, y_sets: pa.Array = y_sets) -> bool:
+                x, y = x_sets[i].values.to_numpy(), y_sets[j].values.to_numpy()
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                return 100 * common >= percent * (len(x) + len(y) - common)
+
+            (x, x_root, *_), (y, y_root, *_) = _nodes(x_block), _nodes(y_block)
+            pairs = zip(*(k.tolist() for k in _likely(own, largest, x_block, y_block, percent)), strict=True)
+            rows.append([{"a": int(x[i]), "b": int(y[j])} for i, j in joining(pairs, x_root, y_root, similar)])
+        return pa.array(rows, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
     compare.__annotations__ = dict.fromkeys(("bucket", "main", "xs", "ys", "return"), pa.Array)
     return F.arrow_udf(compare, "array<struct<a:bigint,b:bigint>>")("bucket", "main", "xs", "ys")
@@ -181,17 +232,25 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
         tried = pairs if tried is None else tried.union(pairs)
         links = confirmed(pairs) if links is None else links.union(confirmed(pairs))
 
-    # What is still apart: in each bucket, the nodes outside its largest group with all nodes of other groups. Two nodes
-    # that share several buckets are compared in the first.
-    open_ = apart(links, "open-buckets").join(nodes.select("node", "n_shingles", "bits", "bands"), "node")
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)).alias("block")
-    blocks = written(open_.groupBy("bucket", "main", (F.col("root") != F.col("main")).alias("other"), block).agg(F.collect_list(F.struct("node", "root", "n_shingles", "bits", "bands")).alias("nodes")), "blocks")
-    # Blocks take many times their size in the file, so none are broadcast.
-    every = blocks.select("bucket", "other", "block", F.col("nodes").alias("ys")).hint("merge")
-    others = blocks.where("other").select("bucket", "main", F.col("nodes").alias("xs")).hint("merge").join(blocks.select("bucket", "other", "block"), "bucket")
-    rest = others.hint("merge").join(every, ["bucket", "other", "block"]).select(F.explode(_alike_in_blocks(percent)).alias("pair")).select("pair.*")
-    rest = written(rest, "pairs")
-    roots = components(links.union(confirmed(rest)))
+    # What is still apart: in each bucket, the nodes outside its largest group with all nodes of other groups.
+    def opposed(xs: DataFrame, ys: DataFrame, columns: list[str], found: Column) -> DataFrame:
+        """Blocks of `xs` beside all blocks of `ys` in their buckets. Blocks take many times their size in the file, so none are broadcast."""
+        sides = []
+        for rows, name in ((xs, "xs"), (ys, "ys")):
+            sizes = rows.groupBy("bucket").agg(F.ceil(F.count("node") / BLOCK).alias("blocks"))
+            block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
+            own = ["bucket", "main"] if name == "xs" else ["bucket"]
+            sides.append(rows.join(sizes, "bucket").groupBy(*own, block).agg(F.collect_list(F.struct(*columns)).alias(name)).drop("block"))
+        return sides[0].hint("merge").join(sides[1], "bucket").select("bucket", F.explode(found).alias("found"))
+
+    compared = ["node", "root", "n_shingles", "bits", "bands"]
+    open_ = written(apart(links, "open-buckets").join(nodes.select("node", "n_shingles", "bits", "bands"), "node"), "open-nodes")
+    left = written(opposed(open_.where("root <> main"), open_, compared, _with_partner(percent)).select("bucket", F.col("found").alias("node")).distinct(), "open-nodes")
+    # Only nodes with a likely partner, and the buckets where they meet it, need full sets.
+    ys = open_.join(left.select("bucket").distinct(), "bucket", "left_semi").join(full, "node")
+    xs = open_.join(left, ["bucket", "node"], "left_semi").join(full, "node")
+    rest = written(opposed(xs, ys, [*compared, "shingles"], _links_in_blocks(percent)).select("found.*"), "links")
+    roots = components(links.union(rest))
 
     joined = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = joined.groupBy("root").agg(F.min("least").alias("component_id"))
