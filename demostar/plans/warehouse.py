@@ -107,18 +107,20 @@ def _append_staged(wh: Warehouse, staged: DataFrame, spec: TableSpec, run_id: st
     return n
 
 
-def finish_appends(wh: Warehouse, feed: FeedSpec, run_id: str) -> int:
+def finish_appends(wh: Warehouse, feed: FeedSpec, run_id: str, facts: bool = True) -> int:
     """Append what is missing of checked batches whose append an earlier run started and did not complete.
 
     Without this a stopped append could leave some categories of a date and area, and later loads would take
-    the pair as stored. Loads of one table must not run at the same time.
+    the pair as stored; or a label would get another id than the one it was given first. Loads of one table
+    must not run at the same time.
     """
+    tables = [(feed.category.dim, [feed.category.label_column])] if feed.category else []
     n = 0
-    for spec in ([feed.category.dim] if feed.category else []) + [feed.fact]:
+    for spec, key in tables + ([(feed.fact, feed.fact.key)] if facts else []):
         for run in wh.unfinished_runs(spec.name):
             if run != run_id:
                 staged = wh.read_staged(spec.name, run, staging_schema(spec))
-                n += _append_staged(wh, staged, spec, run, replay=True)
+                n += _append_staged(wh, staged, spec, run, replay=True, key=key)
     return n
 
 
@@ -136,17 +138,25 @@ def _count_and_clashes(stored: DataFrame, staged: DataFrame, unique_col: str | N
     return int(row[0]), int(row[1])
 
 
+def _unstored(wh: Warehouse, staged: DataFrame, spec: TableSpec, key, replay: bool) -> DataFrame:
+    """Rows of a staged batch still to be appended; on a replay, an earlier try may have appended some."""
+    return anti_join_new_rows(staged, wh.read_keys(spec.name, list(key)), key) if replay else staged
+
+
 def _insert_seed(wh: Warehouse, rows: DataFrame, spec: TableSpec, run_id: str) -> LoadResult:
     new = insert_ignore(wh, rows, spec)
     staged, replay = _stage_or_reuse(wh, new, spec, run_id)
-    n = None
-    if not replay:
+    try:
         missing = [F.count_if(F.col(c).isNull()).alias(f"{c} NULL") for c in spec.not_null]
         long = [F.count_if(F.length(c) > most).alias(f"{c} longer than {most}") for c, most in spec.max_lengths.items()]
         raise_on_violations(spec.name, staged.agg(*missing, *long).first().asDict())
-        n, clash = _count_and_clashes(wh.read(spec.name), staged, spec.unique[0] if spec.unique else None)
+        left = _unstored(wh, staged, spec, spec.key, replay)
+        n, clash = _count_and_clashes(wh.read(spec.name), left, spec.unique[0] if spec.unique else None)
         if clash:
             raise ValidationError(f"{spec.name}: {clash} {spec.unique[0]} values would repeat; nothing written")
+    except ValidationError:
+        wh.discard_staged(spec.name, run_id)
+        raise
     n = _append_staged(wh, staged, spec, run_id, replay, n=n)
     return LoadResult(spec.name, run_id, n, staged)
 
@@ -199,20 +209,23 @@ def stage_dimension_members(spark: SparkSession, wh: Warehouse, lines: DataFrame
     dim = wh.read(spec.name)
     new = new_dimension_members(lines, dim, cat, feed.min_year)
     staged, replay = _stage_or_reuse(wh, new, spec, run_id)
-    n = None
-    if not replay:
+    try:
         row = staged.agg(F.count_if(F.length(cat.label_column) > F.lit(cat.max_length))).first()
         if row[0]:
             raise ValidationError(f"{spec.name}: {row[0]} labels longer than {cat.max_length}; nothing written")
-        n, clash = _count_and_clashes(dim, staged, cat.label_column)
+        n, clash = _count_and_clashes(dim, _unstored(wh, staged, spec, [cat.label_column], replay), cat.label_column)
         if clash:
             raise ValidationError(f"{spec.name}: {clash} labels would repeat; nothing written")
+    except ValidationError:
+        wh.discard_staged(spec.name, run_id)
+        raise
     return staged, replay, n
 
 
 def sync_dimension(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: FeedSpec,
                    run_id: str) -> LoadResult:
     """Append the feed's labels the dimension lacks, with the next ids; stored ids never change."""
+    finish_appends(wh, feed, run_id, facts=False)
     staged, replay, n = stage_dimension_members(spark, wh, lines, feed, run_id)
     spec = feed.category.dim
     n = _append_staged(wh, staged, spec, run_id, replay, key=[feed.category.label_column], n=n)
@@ -233,15 +246,20 @@ def _foreign_keys(wh: Warehouse, feed: FeedSpec, dim: DataFrame | None):
 
 
 def _mark_stored(batch: DataFrame, wh: Warehouse, feed: FeedSpec, keys) -> DataFrame:
-    """Flag rows whose key is stored; keep only new rows, rows with unknown sex lines and rows of unlisted areas.
+    """Flag rows whose key is stored; keep only new rows and rows with unknown sex lines.
 
     A left join with an indicator instead of an anti-join, so that lines with
-    an unknown sex label or area are seen (and rejected) even under a stored key.
+    an unknown sex label are seen (and rejected) even under a stored key.
     """
     stored = wh.read_keys(feed.fact.name, keys).distinct().withColumn(STORED, F.lit(True))
-    areas = wh.read_keys(DIM_MUNICIPIO.name, ["id_municipio"]).withColumn("__listed", F.lit(True))
-    marked = batch.join(stored, list(keys), "left").join(areas, "id_municipio", "left")
-    return marked.where(F.col(STORED).isNull() | (F.col(UNKNOWN_SEX) > 0) | F.col("__listed").isNull()).drop("__listed")
+    marked = batch.join(stored, list(keys), "left")
+    return marked.where(F.col(STORED).isNull() | (F.col(UNKNOWN_SEX) > 0))
+
+
+def _unlisted_areas(wh: Warehouse, clean: DataFrame) -> int:
+    """Areas of the lines that the area dimension lacks, also those under a stored key; a small job over the distinct ids."""
+    areas = clean.select(F.col("codespazo").alias("id_municipio")).distinct()
+    return anti_join_new_rows(areas, wh.read_keys(DIM_MUNICIPIO.name, ["id_municipio"]), ["id_municipio"]).count()
 
 
 STORED = "stored_key"
@@ -254,11 +272,12 @@ def _fact_staging_schema(spec: TableSpec) -> T.StructType:
 
 def stage_and_append(spark: SparkSession, wh: Warehouse, batch: DataFrame, feed: FeedSpec,
                      run_id: str, dim: DataFrame | None = None,
-                     before_append=None, gate=None) -> LoadResult:
+                     before_append=None, gate=None, unlisted_areas: int = 0) -> LoadResult:
     """Stage a fact batch, check every constraint on it, then append it.
 
     ``batch`` comes from ``_mark_stored``. One job counts every violation:
-    unknown sex lines, repeated or NULL keys, orphan keys and 32-bit limits.
+    unknown sex lines, repeated or NULL keys, orphan keys and 32-bit limits;
+    ``unlisted_areas`` were counted on the lines before.
     ``gate`` runs once the batch passed and may block (to keep an order of
     appends) or raise (to skip the append); ``before_append`` runs next,
     before the fact is written (the category dimension is appended there).
@@ -274,6 +293,7 @@ def stage_and_append(spark: SparkSession, wh: Warehouse, batch: DataFrame, feed:
                               _foreign_keys(wh, feed, dim),
                               extra={"unknown_sex": F.sum(UNKNOWN_SEX), "stored_keys": F.count_if(F.col(STORED))})
     n = counts.pop("rows")
+    counts["orphan_id_municipio"] = max(counts["orphan_id_municipio"], unlisted_areas)
     raise_on_violations(spec.name, counts)
     if gate is not None:
         gate()
@@ -324,6 +344,7 @@ def load_feed(spark: SparkSession, wh: Warehouse, landing_dir: str, feed: FeedSp
     finish_appends(wh, feed, run_id)
     lines = lines if lines is not None else read_feed(spark, landing_dir, feed)
     clean = clean_lines(lines, feed)
+    unlisted = _unlisted_areas(wh, clean)
     dim, append_members, result = None, None, {}
     appending = {"started": False}
 
@@ -338,7 +359,7 @@ def load_feed(spark: SparkSession, wh: Warehouse, landing_dir: str, feed: FeedSp
         batch = pivot_feed(clean, feed, feed.category.id_column if feed.category else None, count_unknown_sex=True)
         keys = match_keys_for(feed, full_key)
         fact = stage_and_append(spark, wh, _mark_stored(batch, wh, feed, keys), feed, run_id, dim,
-                                before_append=append_members, gate=gate_then_mark)
+                                before_append=append_members, gate=gate_then_mark, unlisted_areas=unlisted)
     except BaseException:
         if not appending["started"]:
             _discard_unapplied(wh, feed, run_id)
@@ -359,6 +380,7 @@ def load_extracts(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: Fe
     """
     finish_appends(wh, feed, run_id)
     clean = clean_lines(lines, feed)
+    unlisted = _unlisted_areas(wh, clean)
     dim, append_members, result, cat_key = None, None, {}, None
     appending = {"started": False}
 
@@ -377,7 +399,7 @@ def load_extracts(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: Fe
         else:
             firsts = first_delivery(rows, keys, feed.measure_columns, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
         fact = stage_and_append(spark, wh, _mark_stored(firsts, wh, feed, keys), feed, run_id, dim,
-                                before_append=append_members, gate=mark)
+                                before_append=append_members, gate=mark, unlisted_areas=unlisted)
     except BaseException:
         if not appending["started"]:
             _discard_unapplied(wh, feed, run_id)
@@ -391,9 +413,13 @@ class _Skipped(RuntimeError):
 
 def refresh_warehouse(spark: SparkSession, wh: Warehouse, landing_dir: str, area_list: DataFrame,
                       first_year: int = CALENDAR_FIRST_YEAR, last_year: int = CALENDAR_LAST_YEAR,
-                      run_id: str | None = None, feeds=FEEDS) -> list[LoadResult]:
+                      run_id: str | None = None, feeds=FEEDS,
+                      lines: dict[str, DataFrame] | None = None) -> list[LoadResult]:
     """Set up the warehouse, then load the five feeds, appending in the given order.
 
+    ``lines`` may hold the lines of feeds by table name instead of the landing folder. Each step is recorded
+    under the run id: a stopped run that is started again with its id goes on with the first step that is open.
+
     The loads write disjoint tables and read no table another load writes,
     so their staging and checks run as concurrent Spark jobs; appends happen
     strictly in order. No transaction spans tables: when a load fails, the
@@ -402,8 +428,16 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, landing_dir: str, area
     Running the refresh again completes it without repeats.
     """
     run_id = run_id or new_run_id()
-    results = create_star_schema(spark, wh, area_list, first_year, last_year, run_id)
-    feeds = list(feeds)
+    done = wh.steps(run_id)
+    years = f"years-{first_year}-{last_year}"
+    if other := {x for x in done if x.startswith("years-")} - {years}:
+        raise ValueError(f"run {run_id} was started with other calendar years: {min(other)}")
+    wh.mark_step(run_id, years)
+    results = [] if "tables" in done else create_star_schema(spark, wh, area_list, first_year, last_year, run_id)
+    wh.mark_step(run_id, "tables")
+    feeds = [f for f in feeds if f.table not in done]
+    if not feeds:
+        return results
     turns = [threading.Event() for _ in feeds]
     turns[0].set()
     state: list[str | None] = [None] * len(feeds)
@@ -415,7 +449,8 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, landing_dir: str, area
                 raise _Skipped(feed.table)
 
         try:
-            out = load_feed(spark, wh, landing_dir, feed, run_id, gate=gate)
+            out = load_feed(spark, wh, landing_dir, feed, run_id, gate=gate, lines=(lines or {}).get(feed.table))
+            wh.mark_step(run_id, feed.table)
             state[i] = "ok"
             return out
         except _Skipped:
@@ -445,13 +480,13 @@ def refresh_warehouse(spark: SparkSession, wh: Warehouse, landing_dir: str, area
     return results
 
 
-def rows_added_report(spark: SparkSession, wh: Warehouse, run_prefix: str,
+def rows_added_report(spark: SparkSession, wh: Warehouse, run_id: str,
                       tables=WAREHOUSE_TABLES) -> DataFrame:
-    """Rows each table gained over the runs whose id starts with a prefix.
+    """Rows each table gained over all batches of a run.
 
     Counted from the staged batches, which hold exactly what was appended
     (replays reuse their batch, so nothing counts twice).
     """
-    parts = [wh.read_batches(t.name, run_prefix, staging_schema(t)).agg(F.count(F.lit(1)).cast("bigint").alias("rows_added"))
+    parts = [wh.read_batches(t.name, run_id, staging_schema(t)).agg(F.count(F.lit(1)).cast("bigint").alias("rows_added"))
              .select(F.lit(t.name).alias("table_name"), "rows_added") for t in tables]
     return reduce(DataFrame.unionByName, parts)

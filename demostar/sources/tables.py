@@ -3,7 +3,8 @@
 A warehouse is a root folder holding one Parquet dataset per table at
 ``<root>/<table>.parquet``. A folder of landed tables exported from a stored
 warehouse has the same layout, so it can be read as a (read-only) warehouse.
-Loads are insert-only: rows are appended and never updated.
+Loads are insert-only: rows are appended and never updated. A job that corrects
+stored rows replaces the whole table by a new version under ``_versions/``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,12 @@ from demostar.specs import TABLES_BY_NAME, TableSpec
 
 APPEND_STARTED, APPEND_COMPLETED = "APPEND_STARTED", "APPEND_COMPLETED"
 
+# Stands between the id of a run and the name of one of its batches; run ids may not contain it.
+BATCH_SEPARATOR = "~"
+
+# Marks a version of a replaced table that holds all its rows.
+VERSION_COMPLETE = "_VERSION_COMPLETE"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists, on any Hadoop file system."""
@@ -27,6 +34,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def batch_id(run_id: str, batch: str | int) -> str:
+    """Id of one batch of a run that loads several, such as a stream."""
+    name = f"{batch:010d}" if isinstance(batch, int) else batch
+    return f"{run_id}{BATCH_SEPARATOR}{name}"
+
+
+def content(df: DataFrame) -> tuple[int, int]:
+    """Row count and checksum of a frame; equal for the same rows in any order."""
+    cols = df.columns
+    row = F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
+    n, total = df.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first()
+    return n, int(total or 0)
+
+
 def new_run_id() -> str:
     """Unique, time-ordered id of one job run."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -50,8 +71,46 @@ class Warehouse:
         # Batches this object staged itself; only these may be discarded.
         self._staged_here: set[tuple[str, str]] = set()
 
+    def _found(self, pattern: str) -> list[str]:
+        """Paths that match a pattern, relative to the root."""
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}")
+        found = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jpath)
+        parts = pattern.count("/") + 1
+        return sorted("/".join(f.getPath().toString().split("/")[-parts:]) for f in found or [])
+
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}.parquet"
+        """Where the rows of a table are: its newest complete version, or the folder it was created in."""
+        versions = self._found(f"_versions/{table}/v=*/{VERSION_COMPLETE}")
+        return f"{self.root}/{versions[-1].removesuffix(f'/{VERSION_COMPLETE}')}" if versions else f"{self.root}/{table}.parquet"
+
+    def replace(self, df: DataFrame, spec: TableSpec) -> bool:
+        """Make ``df`` the whole content of a table; False when it holds the same rows already.
+
+        The rows are written as a new version beside the old one, and one empty
+        file makes it the current version. So readers and later runs see either
+        the old table or the new one, wherever a run stops. Older versions stay.
+        """
+        taken = self._found(f"_versions/{spec.name}/v=*")
+        number = int(taken[-1].rpartition("v=")[2]) + 1 if taken else 1
+        path = f"{self.root}/_versions/{spec.name}/v={number:08d}"
+        df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]).write.parquet(path)
+        new = self.spark.read.schema(spec.schema).parquet(path)
+        if content(new) == content(self.read(spec.name)):
+            return False
+        self._create_file(f"{path}/{VERSION_COMPLETE}")
+        return True
+
+    def _create_file(self, path: str) -> None:
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(jpath, True).close()
+
+    def mark_step(self, run_id: str, step: str) -> None:
+        """Record that a step of a run is done (an empty file named after it)."""
+        self._create_file(f"{self.root}/_runs/run={run_id}/{step}")
+
+    def steps(self, run_id: str) -> set[str]:
+        """Steps of a run recorded as done."""
+        return {x.rpartition("/")[2] for x in self._found(f"_runs/run={run_id}/*")}
 
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
@@ -117,24 +176,21 @@ class Warehouse:
 
     def mark_batch(self, table: str, run_id: str, state: str) -> None:
         """Record that the append of a batch was started or completed (an empty file, which reads of the batch ignore)."""
-        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.batch_path(table, run_id)}/_{state}")
-        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(jpath, True).close()
+        self._create_file(f"{self.batch_path(table, run_id)}/_{state}")
 
     def unfinished_runs(self, table: str) -> list[str]:
         """Runs whose append to a table was started but not completed."""
         def marked(state: str) -> set[str]:
-            pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_batches/{table}/run=*/_{state}")
-            found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-            return {f.getPath().getParent().getName().removeprefix("run=") for f in found or []}
+            return {x.split("/")[2].removeprefix("run=") for x in self._found(f"_batches/{table}/run=*/_{state}")}
 
         return sorted(marked(APPEND_STARTED) - marked(APPEND_COMPLETED))
 
     def read_batches(self, table: str, run_id: str, schema) -> DataFrame:
-        """Staged batches of one run: its own, and those named after it with a hyphen and a suffix."""
+        """All staged batches of one run."""
         base = f"{self.root}/_batches/{table}"
         cols = [f.name for f in schema.fields]
         try:
-            df = self.spark.read.schema(schema).option("basePath", base).parquet(f"{base}/run={{{run_id},{run_id}-*}}")
+            df = self.spark.read.schema(schema).option("basePath", base).parquet(f"{base}/run={{{run_id},{run_id}{BATCH_SEPARATOR}*}}")
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
         return df.select(*cols)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import write_feed, write_table
 from demostar.operators.quality import ValidationError
 from demostar.plans import warehouse as W
-from demostar.sources.tables import Warehouse
+from demostar.sources.tables import Warehouse, batch_id
 from demostar.specs import AGE, BIRTHS, DIM_GRUPO_EDAD, FACT_POBLACION, POPULATION
 
 AREAS = [(1, "Area 1"), (2, "Area 2"), (15, "Region")]
@@ -196,9 +196,9 @@ def test_replay_completes_a_half_finished_category_append(spark, tmp_path):
 def test_batches_of_a_run_are_not_those_of_a_longer_id(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     schema = FACT_POBLACION.schema
-    for run in ("r1", "r1-0001", "r10"):
+    for run in ("r1", batch_id("r1", 1), "r1-0001", "r10"):
         wh.stage(spark.createDataFrame([(dt.date(2020, 1, 1), 1, 1, 1, 1)], schema), "fact_poblacion", run, schema)
-    assert [wh.read_batches("fact_poblacion", run, schema).count() for run in ("r1", "r10", "r2")] == [2, 1, 0]
+    assert [wh.read_batches("fact_poblacion", run, schema).count() for run in ("r1", "r1-0001", "r10", "r2")] == [2, 1, 1, 0]
 
 
 def test_a_new_run_finishes_a_half_finished_append(spark, tmp_path, monkeypatch):
