@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demostar.sources.tables import scratch_root
+
 # Largest table broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -17,9 +19,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 
     The proof is a count that stops after ``max_rows + 1`` rows. A larger frame
     comes back without a hint, so the planner picks a shuffle join. With
-    ``materialize`` the frame is first checkpointed to the session's
-    checkpoint folder (when one is set), so the count and the join do not
-    both recompute it.
+    ``materialize`` the frame is first written to the session's checkpoint
+    folder, so the count and the join do not both recompute it.
     """
     if materialize:
         df = materialize_for_reuse(df)
@@ -32,12 +33,8 @@ def materialize_for_reuse(df: DataFrame) -> DataFrame:
 
     Written as Parquet under the session's checkpoint folder (a shared folder
     on a cluster) and read back, which also cuts its lineage; later reads
-    prune columns and push filters like any table. Without a checkpoint
-    folder the frame is returned as it is.
+    prune columns and push filters like any table.
     """
-    root = df.sparkSession.sparkContext.getCheckpointDir()
-    if not root:
-        return df
-    path = f"{root.rstrip('/')}/reuse-{uuid.uuid4().hex}"
+    path = f"{scratch_root(df.sparkSession)}/reuse-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

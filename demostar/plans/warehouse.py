@@ -187,6 +187,12 @@ def create_star_schema(spark: SparkSession, wh: Warehouse, area_list: DataFrame,
         return [mes, areas.result(), fecha]
 
 
+def extend_calendar(spark: SparkSession, wh: Warehouse, first_year: int, last_year: int,
+                    run_id: str | None = None) -> LoadResult:
+    """Add the days of a range of years that the stored calendar lacks; stored days keep every value."""
+    return _insert_seed(wh, build_calendar(spark, first_year, last_year), DIM_FECHA, run_id or new_run_id())
+
+
 def table_row_counts(wh: Warehouse, tables=WAREHOUSE_TABLES) -> DataFrame:
     """Row count per warehouse table, one Spark job over all tables."""
     parts = [wh.read(t.name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
@@ -235,7 +241,7 @@ def sync_dimension(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: F
 # Fact loads ----------------------------------------------------------------
 
 
-def _foreign_keys(wh: Warehouse, feed: FeedSpec, dim: DataFrame | None):
+def foreign_keys(wh: Warehouse, feed: FeedSpec, dim: DataFrame | None):
     first, last = CALENDAR_FIRST_YEAR, CALENDAR_LAST_YEAR
     cal = wh.read(DIM_FECHA.name)
     fks = [("id_fecha", cal, "id_fecha", calendar_day_count(first, last) <= BROADCAST_MAX_ROWS),
@@ -256,7 +262,7 @@ def _mark_stored(batch: DataFrame, wh: Warehouse, feed: FeedSpec, keys) -> DataF
     return marked.where(F.col(STORED).isNull() | (F.col(UNKNOWN_SEX) > 0))
 
 
-def _unlisted_areas(wh: Warehouse, clean: DataFrame) -> int:
+def unlisted_areas(wh: Warehouse, clean: DataFrame) -> int:
     """Areas of the lines that the area dimension lacks, also those under a stored key; a small job over the distinct ids."""
     areas = clean.select(F.col("codespazo").alias("id_municipio")).distinct()
     return anti_join_new_rows(areas, wh.read_keys(DIM_MUNICIPIO.name, ["id_municipio"]), ["id_municipio"]).count()
@@ -290,7 +296,7 @@ def stage_and_append(spark: SparkSession, wh: Warehouse, batch: DataFrame, feed:
         cast = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         staged = wh.stage(cast, spec.name, run_id, schema)
     counts = batch_violations(spark, staged, spec.key, spec.not_null, spec.int_columns,
-                              _foreign_keys(wh, feed, dim),
+                              foreign_keys(wh, feed, dim),
                               extra={"unknown_sex": F.sum(UNKNOWN_SEX), "stored_keys": F.count_if(F.col(STORED))})
     n = counts.pop("rows")
     counts["orphan_id_municipio"] = max(counts["orphan_id_municipio"], unlisted_areas)
@@ -344,7 +350,7 @@ def load_feed(spark: SparkSession, wh: Warehouse, landing_dir: str, feed: FeedSp
     finish_appends(wh, feed, run_id)
     lines = lines if lines is not None else read_feed(spark, landing_dir, feed)
     clean = clean_lines(lines, feed)
-    unlisted = _unlisted_areas(wh, clean)
+    unlisted = unlisted_areas(wh, clean)
     dim, append_members, result = None, None, {}
     appending = {"started": False}
 
@@ -380,7 +386,7 @@ def load_extracts(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: Fe
     """
     finish_appends(wh, feed, run_id)
     clean = clean_lines(lines, feed)
-    unlisted = _unlisted_areas(wh, clean)
+    unlisted = unlisted_areas(wh, clean)
     dim, append_members, result, cat_key = None, None, {}, None
     appending = {"started": False}
 

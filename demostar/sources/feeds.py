@@ -87,22 +87,49 @@ def slice_feed(df: DataFrame, members: dict[str, DataFrame | list]) -> DataFrame
     return df
 
 
+def _files_by_header(spark: SparkSession, path: str, encoding: str) -> dict[str, list[str]]:
+    """The files of a path by their first line, since downloads of one feed may order their columns differently."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    found: dict[str, list[str]] = {}
+    for status in fs.listStatus(root):
+        file = status.getPath()
+        if file.getName().startswith(("_", ".")) or not status.getLen():
+            continue
+        codec = codecs.getCodec(file)
+        stream = codec.createInputStream(fs.open(file)) if codec else fs.open(file)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, encoding))
+        found.setdefault(reader.readLine() or "", []).append(file.toString())
+        reader.close()
+    return found
+
+
+def _read_csv(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """All fields of CSV files as text. A quoted field may hold commas and doubled quotes; outer spaces stay."""
+    reader = (spark.read.option("header", True).option("encoding", encoding).option("quote", '"').option("escape", '"')
+              .option("mode", "FAILFAST").option("enforceSchema", False))
+    return reduce(DataFrame.unionByName, [reader.csv(files) for files in _files_by_header(spark, path, encoding).values()])
+
+
 def scan_csv_feed(spark: SparkSession, path: str, feed: FeedSpec,
                   encoding: str = "ISO-8859-1", extract_id: int | None = None,
                   extracted_at: str | None = None) -> DataFrame:
     """Read a statistics office CSV feed (comma separated, with a header).
 
     Every field is read as text and bound to the landed column names by the
-    header, never by position; then it is cast. Empty, NA and NaN counts are
-    missing. Optional extract id and download time are stamped on each line.
+    header, never by position; then it is cast. An empty field is missing, and
+    so are NA and NaN as a count. Any other text that is not a number fails the
+    job that reads it. Optional extract id and download time are stamped on each line.
     """
-    raw = (spark.read.option("header", True).option("encoding", encoding)
-           .option("inferSchema", False).option("mode", "FAILFAST").csv(path))
+    raw = _read_csv(spark, path, encoding)
     renamed = rename_columns(raw, {h: n for h, n in CSV_HEADER_NAMES.items() if h in raw.columns})
+    renamed = renamed.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in renamed.columns])
     dato = F.trim(F.col("daton"))
-    renamed = renamed.withColumn(
-        "daton", F.when(dato.isin(*CSV_MISSING_COUNTS) | dato.isNull(), F.lit(None))
-        .otherwise(dato.try_cast("double")))
+    number = dato.try_cast("double")
+    wrong = F.raise_error(F.concat(F.lit(f"{feed.table}: a count is not a number: "), dato)).cast("double")
+    renamed = renamed.withColumn("daton", F.when(~dato.isin(*CSV_MISSING_COUNTS), F.coalesce(number, wrong)))
     renamed = renamed.withColumn("extract_id", F.lit(extract_id).cast(FEED_COLUMNS["extract_id"]))
     renamed = renamed.withColumn(
         "extracted_at",
@@ -112,10 +139,9 @@ def scan_csv_feed(spark: SparkSession, path: str, feed: FeedSpec,
 
 def unparsable_counts(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> int:
     """Number of CSV lines whose count is text that is neither a number nor missing."""
-    raw = spark.read.option("header", True).option("encoding", encoding).csv(path)
     dato = F.trim(F.col("DatoN"))
     bad = dato.isNotNull() & ~dato.isin(*CSV_MISSING_COUNTS) & dato.try_cast("double").isNull()
-    return raw.agg(F.count_if(bad)).first()[0]
+    return _read_csv(spark, path, encoding).agg(F.count_if(bad)).first()[0]
 
 
 def land_csv_extract(spark: SparkSession, csv_path: str, landing_dir: str, feed: FeedSpec,
@@ -131,5 +157,5 @@ def land_csv_extract(spark: SparkSession, csv_path: str, landing_dir: str, feed:
         raise ValueError(f"{csv_path}: {bad} counts are not numbers; nothing landed")
     lines = scan_csv_feed(spark, csv_path, feed, encoding, extract_id, extracted_at)
     path = feed_path(landing_dir, feed)
-    lines.coalesce(1).write.mode("append").parquet(path)
+    lines.write.mode("append").parquet(path)
     return spark.read.parquet(path).where(F.col("extract_id") == F.lit(extract_id))

@@ -9,6 +9,7 @@ stored rows replaces the whole table by a new version under ``_versions/``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -55,10 +56,14 @@ def new_run_id() -> str:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """Shared folder for job state, taken from the session's checkpoint folder."""
+    """Shared folder for job state, taken from the session's checkpoint folder; only a session inside one process may leave it unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="scratch-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
