@@ -104,7 +104,27 @@ f AS (
 SELECT *, (SELECT CASE WHEN count(x) > 1 THEN max(x) - min(x) END FROM (SELECT unnest([p, et, es, lt, ls]) AS x)) FROM f
 """
 
+def _values(feed: str, label: str | None) -> str:
+    return f"""
+    SELECT '{feed}' AS feed, tempo, codespazo, sexo, {_canonical(label) if label else 'CAST(NULL AS VARCHAR)'} AS categoria, extracted_at,
+           CAST(round(avg(daton)) AS BIGINT) AS valor
+    FROM {feed} WHERE tempo IS NOT NULL AND codespazo IS NOT NULL AND sexo IS NOT NULL AND daton IS NOT NULL AND NOT isnan(daton)
+      AND {f'{label} IS NOT NULL' if label else 'true'}
+    GROUP BY ALL"""
+
+
+STREAM_FIGURE_HISTORY_SQL = f"""
+WITH v AS ({' UNION ALL '.join([
+    _values('feed_poboacion', None), _values('feed_nacementos', None), _values('feed_defuncions', None),
+    _values('feed_idade', 'grupos_de_idade'), _values('feed_lugar', 'lugar_de_nacemento')])}),
+c AS (SELECT *, lag(valor) OVER (PARTITION BY feed, tempo, codespazo, sexo, categoria ORDER BY extracted_at) AS before FROM v)
+SELECT feed, tempo, codespazo, sexo, categoria, valor, extracted_at AS desde,
+       lead(extracted_at) OVER (PARTITION BY feed, tempo, codespazo, sexo, categoria ORDER BY extracted_at) AS ata
+FROM c WHERE valor IS DISTINCT FROM before
+"""
+
 CORRECTIONS_SQL = {
+    "stream_figure_history": STREAM_FIGURE_HISTORY_SQL,
     "revise_population": REVISE_POPULATION_SQL,
     "merge_label_variants": MERGE_LABEL_VARIANTS_SQL,
     "build_calendar": BUILD_CALENDAR_SQL,

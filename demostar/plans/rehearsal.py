@@ -17,6 +17,7 @@ from demostar.sources.feeds import read_feed
 from demostar.sources.tables import Warehouse, new_run_id, scratch_root
 from demostar.specs import AGE, BIRTHPLACE, BIRTHS, DEATHS, POPULATION
 from demostar.streaming import extracts as S
+from demostar.streaming import figures
 
 STORED_TABLES = ("dim_grupo_edad", "dim_lugar_nacimiento", "fact_poblacion")
 
@@ -135,3 +136,8 @@ def build_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, source_dir, ("dim_fecha",))
     W.extend_calendar(spark, wh, first_year=1996, last_year=2027)
     return wh.read("dim_fecha")
+
+
+def stream_figure_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = Warehouse(spark, f"{scratch_root(spark)}/warehouse-{new_run_id()}")
+    return figures.stream_figure_history(spark, wh, source_dir)

@@ -100,7 +100,7 @@ class Warehouse:
         path = f"{self.root}/_versions/{spec.name}/v={number:08d}"
         df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]).write.parquet(path)
         new = self.spark.read.schema(spec.schema).parquet(path)
-        if content(new) == content(self.read(spec.name)):
+        if content(new) == content(self.read(spec.name, spec)):
             return False
         self._create_file(f"{path}/{VERSION_COMPLETE}")
         return True

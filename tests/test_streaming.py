@@ -7,7 +7,8 @@ from demostar.plans import warehouse as W
 from demostar.sources.tables import Warehouse
 from demostar.specs import AGE, DIM_GRUPO_EDAD, FACT_POBLACION, POPULATION, feed_schema
 from demostar.streaming import extracts as S
-from conftest import feed_rows
+from demostar.streaming import figures
+from conftest import T0, feed_rows
 
 AREAS = [(1, "Area 1"), (2, "Area 2")]
 
@@ -86,3 +87,20 @@ def test_age_stream_late_band_only_with_full_key(spark, tmp_path):
     name = S.run_extract_stream(spark, wh2, land2, AGE, full_key=True)
     assert sorted(tuple(r) for r in S.stream_rows(wh2, AGE, name).collect()) == [
         (dt.date(2020, 1, 1), 1, 1, 5, None, None), (dt.date(2020, 1, 1), 1, 2, 7, None, None)]
+
+
+def test_figure_history_in_any_order_split_and_resumed(spark, tmp_path):
+    def day(n):
+        return T0 + dt.timedelta(days=n)
+
+    # The download of day 30 is split: its two lines average to 12. The one of day 0 arrives last.
+    late, split_a, split_b, again = ([(1, 0, "Total", 2020, 1, 10.0)], [(2, 30, "Total", 2020, 1, 11.0)], [(2, 30, "Total", 2020, 1, 13.0)],
+                                     [(3, 60, "Total", 2020, 1, 12.0), (3, 60, "Homes", 2020, 1, None)])
+    wh, landing = Warehouse(spark, str(tmp_path / "wh")), str(tmp_path / "landing")
+    found = None
+    for extract in (split_a, again, split_b, late):
+        land_extracts(spark, f"{landing}/{POPULATION.table}.parquet", POPULATION, [extract])
+        found = figures.stream_figure_history(spark, wh, landing, [POPULATION])
+    assert sorted((r.valor, r.desde, r.ata) for r in found.collect()) == [(10, day(0), day(30)), (12, day(30), None)]
+    assert [r.valor for r in figures.as_of(found, day(29)).collect()] == [10]
+    assert figures.as_of(found, day(-1)).count() == 0
