@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demostar.llm.scratch import written
+
 QUOTES = "\"'“”„«»‘’"
 #: A word with the quotation mark before it.
 WORD = re.compile(rf"[{QUOTES}]?[^\W\d_]+")
@@ -153,9 +155,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: s
     or more and at least four times as often in toxic as in other texts. If no text is labelled, every score is 0. Null
     and empty texts are scored as texts without terms. A column already called `into` is replaced.
     """
-    known = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)).select(F.col(key).alias("__key"), F.col(label).cast("int").alias("toxic")).dropDuplicates(["__key"])
+    known = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)).select(F.col(key).alias("__key"), F.col(label).cast("int").alias("__label")).dropDuplicates(["__key"])
     chosen = known.orderBy(F.xxhash64("__key"), "__key").limit(most_texts)
-    sample = docs.join(F.broadcast(chosen), F.col(key) == F.col("__key")).select(F.coalesce(F.col(text), F.lit("")).alias("text"), "toxic")
+    sample = docs.join(F.broadcast(chosen), F.col(key) == F.col("__key")).select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col("__label").alias("toxic"))
+    sample = written(sample, "labelled-texts")
     sizes = dict(sample.groupBy("toxic").count().collect())
     if not sizes:
         return docs.withColumn(into, F.lit(0.0))
