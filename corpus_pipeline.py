@@ -6,6 +6,7 @@ Every stage reads what the one before kept and takes effect on it; each result i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demostar.llm.decontaminate import without_benchmark
 from demostar.llm.mixing import mixed_sources
@@ -34,7 +35,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Read small sources up to twice as often as large ones; every document stays at least once."""
-    return mixed_sources(docs, max_repeats=2.0).select(*docs.columns)
+    own = {c: f"__{c}" for c in docs.columns if c.lower() in ("mix_pass", "mix_block")}
+    mixed = mixed_sources(docs.withColumnsRenamed(own), max_repeats=2.0)
+    return mixed.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
