@@ -115,20 +115,21 @@ def _read_csv(spark: SparkSession, path: str, encoding: str) -> DataFrame:
 
 def scan_csv_feed(spark: SparkSession, path: str, feed: FeedSpec,
                   encoding: str = "ISO-8859-1", extract_id: int | None = None,
-                  extracted_at: str | None = None) -> DataFrame:
+                  extracted_at: str | None = None, strict: bool = False) -> DataFrame:
     """Read a statistics office CSV feed (comma separated, with a header).
 
     Every field is read as text and bound to the landed column names by the
     header, never by position; then it is cast. An empty field is missing, and
-    so are NA and NaN as a count. Any other text that is not a number fails the
-    job that reads it. Optional extract id and download time are stamped on each line.
+    so are NA and NaN as a count. Any other count that is not a number fails the
+    job that reads it if ``strict``; otherwise it is missing too, for a look at
+    files that ``unparsable_counts`` reports. Optional extract id and download time are stamped on each line.
     """
     raw = _read_csv(spark, path, encoding)
     renamed = rename_columns(raw, {h: n for h, n in CSV_HEADER_NAMES.items() if h in raw.columns})
     renamed = renamed.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in renamed.columns])
     dato = F.trim(F.col("daton"))
     number = dato.try_cast("double")
-    wrong = F.raise_error(F.concat(F.lit(f"{feed.table}: a count is not a number: "), dato)).cast("double")
+    wrong = F.lit(None) if not strict else F.raise_error(F.concat(F.lit(f"{feed.table}: a count is not a number: "), dato)).cast("double")
     renamed = renamed.withColumn("daton", F.when(~dato.isin(*CSV_MISSING_COUNTS), F.coalesce(number, wrong)))
     renamed = renamed.withColumn("extract_id", F.lit(extract_id).cast(FEED_COLUMNS["extract_id"]))
     renamed = renamed.withColumn(
