@@ -10,7 +10,8 @@ words are the weight of the pieces. The pieces therefore learn from each distinc
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,8 +25,9 @@ from demostar.llm.words import MULTIPLIER, find_words, power_tables, slices
 SLICE_BYTES = 16 << 20
 #: Frequent words whose figures every task holds (24 bytes each); all others are joined.
 FREQUENT = 200_000
-#: Words longer than this many bytes are cut in parts of this size first.
-LONGEST_WORD = 256
+#: Words of more bytes are read one by one, this many positions at a time; all shorter ones together by length.
+LONG_WORD = 256
+STRETCH = 1 << 16
 SPACE = "▁".encode()
 MARK_BITS = 20
 NOT_MARKED = np.uint64(64 - MARK_BITS)
@@ -34,10 +36,10 @@ _LOWER[65:91] += 32
 
 
 class Pieces:
-    """Pieces of up to 16 bytes, found by a hash of their bytes, with their log probabilities."""
+    """Pieces, found by a hash of their bytes, with their log probabilities."""
 
     def __init__(self, pieces: list[bytes], logs: np.ndarray) -> None:
-        self.longest, self.logs = max(map(len, pieces)), logs
+        self.lengths, self.logs = sorted({len(p) for p in pieces}), logs
         keys = np.array([self._key(p) for p in pieces], np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], order
@@ -50,24 +52,27 @@ class Pieces:
     def _key(piece: bytes) -> int:
         return sum((b + 1) * pow(MULTIPLIER, k, 1 << 64) for k, b in enumerate(piece, 1)) % (1 << 64)
 
+    def _find(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the keys that are a piece's, and the pieces' numbers."""
+        rows = np.flatnonzero(self.marks[key >> NOT_MARKED])
+        key = key[rows]
+        at = self.begin[key >> NOT_MARKED]
+        for _ in range(self.deepest - 1):
+            at = np.minimum(at + (self.keys[at] < key), len(self.keys) - 1)
+        hit = self.keys[at] == key
+        return rows[hit], self.ids[at[hit]]
+
     def edges(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For words of one length (a row each): from, to, the rows that have such a piece and its number."""
-        power, inverse = power_tables(words.shape[1] + 1)
-        total = np.zeros((words.shape[1] + 1, len(words)), np.uint64)
-        np.cumsum((words.T.astype(np.uint64) + np.uint64(1)) * power[1 : words.shape[1] + 1, None], axis=0, out=total[1:])
+        total, inverse = _running_sums(words.T)
         for end in range(1, words.shape[1] + 1):
-            for start in range(max(0, end - self.longest), end):
-                key = (total[end] - total[start]) * inverse[start]
-                rows = np.flatnonzero(self.marks[key >> NOT_MARKED])
-                key = key[rows]
-                at = self.begin[key >> NOT_MARKED]
-                for _ in range(self.deepest - 1):
-                    at = np.minimum(at + (self.keys[at] < key), len(self.keys) - 1)
-                hit = self.keys[at] == key
-                if hit.any():
-                    yield start, end, rows[hit], self.ids[at[hit]]
-
-    def forward(self, words: np.ndarray, edges: list) -> np.ndarray:
+            for length in self.lengths[: bisect_right(self.lengths, end)]:
+                start = end - length
+                rows, ids = self._find((total[end] - total[start]) * inverse[start])
+                if len(rows):
+                    yield start, end, rows, ids
+
+    def forward(self, words: np.ndarray, edges: Iterable) -> np.ndarray:
         """Log probability of each prefix, all its segmentations together."""
         ahead = np.full((words.shape[1] + 1, len(words)), -np.inf)
         ahead[0] = 0
@@ -88,6 +93,55 @@ class Pieces:
             np.add.at(used, ids, np.exp(ahead[start, rows] + path - ahead[-1, rows]))
         return used
 
+    def _steps(self, total: np.ndarray, inverse: np.ndarray, begin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and number of the pieces of one word that end in the stretch after `begin`, by their end."""
+        stop, found = min(begin + STRETCH, len(total) - 1), []
+        for length in self.lengths:
+            first, last = max(0, begin + 1 - length), max(0, stop + 1 - length)
+            at, ids = self._find((total[first + length : last + length] - total[first:last]) * inverse[first:last])
+            found.append((first + at, first + at + length, ids))
+        start, end, ids = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(end, kind="stable")
+        return start[order], end[order], ids[order]
+
+    def _follow(self, logs: np.ndarray, source: np.ndarray, target: np.ndarray, ids: np.ndarray) -> None:
+        """Add to each target, in order, the paths that reach it by a piece from its source."""
+        low, high = int(min(source.min(), target.min())), int(max(source.max(), target.max()))
+        near = logs[low : high + 1].tolist()
+        for a, b, step in zip((source - low).tolist(), (target - low).tolist(), self.logs[ids].tolist(), strict=True):
+            new, old = near[a] + step, near[b]
+            near[b] = max(new, old) + math.log1p(math.exp(-abs(new - old)))
+        logs[low : high + 1] = near
+
+    def long_word(self, word: np.ndarray, used: np.ndarray | None = None) -> float:
+        """As the last value of `forward` for one word of any length; adds what `expected` gives to `used`.
+
+        Only the state of each position is kept, so memory grows with the word's length alone.
+        """
+        total, inverse = _running_sums(word)
+        stretches = range(0, len(word), STRETCH)
+        ahead = np.full(len(word) + 1, -np.inf)
+        ahead[0] = 0
+        for begin in stretches:
+            self._follow(ahead, *self._steps(total, inverse, begin))
+        if used is not None:
+            back = np.full_like(ahead, -np.inf)
+            back[-1] = 0
+            for begin in reversed(stretches):
+                start, end, ids = self._steps(total, inverse, begin)
+                self._follow(back, end[::-1], start[::-1], ids[::-1])
+                np.add.at(used, ids, np.exp(ahead[start] + self.logs[ids] + back[end] - ahead[-1]))
+        return float(ahead[-1])
+
+
+def _running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the bytes' hashes up to each position (first axis), and the factors that make them free of position."""
+    power, inverse = power_tables(len(data) + 1)
+    total = np.zeros((len(data) + 1, *data.shape[1:]), np.uint64)
+    weights = power[1 : len(data) + 1].reshape(-1, *[1] * (data.ndim - 1))
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * weights, axis=0, out=total[1:])
+    return total, inverse
+
 
 def read_pieces(model: str) -> Pieces:
     """The pieces of a SentencePiece file that lower-case text can hold, and every single byte.
@@ -100,7 +154,7 @@ def read_pieces(model: str) -> Pieces:
     scores = {}
     for i in range(file.get_piece_size()):
         piece = file.id_to_piece(i).encode()
-        if not (file.is_control(i) or file.is_unknown(i) or file.is_byte(i)) and len(piece) <= 16 and not any(65 <= b < 91 for b in piece):
+        if not (file.is_control(i) or file.is_unknown(i) or file.is_byte(i)) and not any(65 <= b < 91 for b in piece):
             scores[piece] = file.get_score(i)
     ranked = min(scores.values()) < -1000
     weights = {p: 1 / (10 - s) if ranked else math.exp(s) for p, s in scores.items()}
@@ -112,12 +166,11 @@ def read_pieces(model: str) -> Pieces:
 
 def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words of equal length as rows of bytes, with their numbers. A word starts with the mark for white space."""
-    parts = [(k, (SPACE + w)[at : at + LONGEST_WORD]) for k, w in enumerate(words) for at in range(0, len(w) + len(SPACE), LONGEST_WORD)]
-    lengths = np.array([len(p) for _, p in parts])
+    lengths = np.array([len(SPACE) + len(w) for w in words])
     for n in np.unique(lengths):
         same = np.flatnonzero(lengths == n)
-        for chosen in np.array_split(same, -(-len(same) // 8_000)):
-            yield np.frombuffer(b"".join(parts[k][1] for k in chosen), np.uint8).reshape(len(chosen), n), np.array([parts[k][0] for k in chosen])
+        for chosen in np.array_split(same, len(same) if n > LONG_WORD else -(-len(same) // 8_000)):
+            yield np.frombuffer(b"".join(SPACE + words[k] for k in chosen), np.uint8).reshape(len(chosen), n), chosen
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +191,10 @@ def _expect(pieces: Pieces, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     used = np.zeros(len(pieces.logs))
     for batch in batches:
         for words, _ in _by_length(batch["word"].to_pylist()):
-            used += pieces.expected(words)
+            if words.shape[1] > LONG_WORD:
+                pieces.long_word(words[0], used)
+            else:
+                used += pieces.expected(words)
     some = np.flatnonzero(used)
     yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(used[some])], ["piece", "used"])
 
@@ -148,7 +204,7 @@ def _score(pieces: Pieces, whole: tuple[float, float, float], batches: Iterator[
         words = batch["word"].to_pylist()
         logs = np.zeros(len(words))
         for rows, which in _by_length(words):
-            np.add.at(logs, which, pieces.forward(rows, list(pieces.edges(rows)))[-1])
+            logs[which] = pieces.long_word(rows[0]) if rows.shape[1] > LONG_WORD else pieces.forward(rows, pieces.edges(rows))[-1]
         discount, tokens, cut = whole
         with np.errstate(divide="ignore"):
             logs = np.logaddexp(logs + cut, np.log(np.maximum(batch["n"].to_numpy() - discount, 0) / tokens))
@@ -187,7 +243,7 @@ def text_probabilities(docs: DataFrame, learn: Column, model: str, *, key: str =
 
     Columns: `key`, `learn`, `n_tokens` (words and one end), `n_known` (tokens that training texts hold), `train_tokens`,
     `base_score` (a word model with 0.5 added to each count) and `score` (the subword model). The case of A-Z does not
-    count. A null or empty text is only an end. `model` is a SentencePiece file. Without training texts the pieces keep
+    count. A null or empty text is only an end; repeated rows each get a row, and long texts and words are read whole. `model` is a SentencePiece file. Without training texts the pieces keep
     the probabilities that the file gives them.
     """
     pieces = read_pieces(model)

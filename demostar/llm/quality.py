@@ -114,14 +114,15 @@ def with_quality(
     max_repeated: float = 0.3,
     compare_from: int = 50,
     max_character_distance: float = 0.16,
-    max_word_distance: float = 0.6,
+    max_word_distance: float = 0.39,
 ) -> DataFrame:
     """Add `into`: counts of the text's words, characters and repetitions, its distances from prose, and `kept`.
 
     A document fails with fewer than `min_words` words, with more than `max_repeated` of its words in repeated 8-word
     windows, or when its histogram of character classes or common words is farther from every language reference than
     the limits (Jensen-Shannon distance, 0 to 1). Histograms of texts below `compare_from` words say little, so those
-    texts pass that comparison. The verdict depends on the text alone. A null or empty text has no words and fails.
+    texts pass that comparison. A text without any common word is 0.398 from the references, ordinary prose of 50 words
+    rarely over 0.35; the limit lies between them. The verdict depends on the text alone. A null or empty text has no words and fails.
     A column that is already called `into` is replaced, all others stay.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
