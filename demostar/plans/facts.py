@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demostar.functions.counts import null_marker
-from demostar.functions.dates import year_of
+from demostar.functions.dates import year_of, year_to_date
 from demostar.operators.sizing import broadcast_if_small, materialize_for_reuse
 from demostar.operators.dimensions import lookup_surrogate_key, new_dimension_members
 from demostar.operators.transforms import anti_join_new_rows, clean_lines, pivot_feed
@@ -32,8 +32,22 @@ def match_keys_for(feed: FeedSpec, full_key: bool = False) -> list[str]:
     return list(PAIR_KEYS)
 
 
-def cleaned_lines(spark: SparkSession, landing_dir: str, feed: FeedSpec) -> DataFrame:
-    return clean_lines(read_feed(spark, landing_dir, feed), feed)
+def cleaned_lines(spark: SparkSession, landing_dir: str, feed: FeedSpec, year: Column | None = None) -> DataFrame:
+    lines = clean_lines(read_feed(spark, landing_dir, feed), feed)
+    return lines if year is None else lines.where(F.col("tempo") == year)
+
+
+def latest_year(spark: SparkSession, source_dir: str, feed: FeedSpec) -> Column:
+    """The last year of the fact as the load leaves it, without building its rows."""
+    wh, found = Warehouse(spark, source_dir), []
+    if path_exists(spark, feed_path(source_dir, feed)):
+        lines = cleaned_lines(spark, source_dir, feed)
+        # Without a marker for missing counts, lines without a count give no row.
+        lines = lines.where(F.col("daton").isNotNull()) if feed.sentinel is None else lines
+        found.append(lines.agg(F.max(year_of(year_to_date("tempo"))).alias("anio")))
+    if wh.exists(feed.fact.name):
+        found.append(wh.latest_year(feed.fact.name))
+    return union_all(found).agg(F.max("anio")).scalar()
 
 
 def synced_dimension(spark: SparkSession, source_dir: str, feed: FeedSpec) -> DataFrame:
@@ -45,12 +59,12 @@ def synced_dimension(spark: SparkSession, source_dir: str, feed: FeedSpec) -> Da
 
 
 def fact_batch(spark: SparkSession, landing_dir: str, feed: FeedSpec,
-               dim: DataFrame | None = None, dim_sized: bool = False) -> DataFrame:
+               dim: DataFrame | None = None, dim_sized: bool = False, year: Column | None = None) -> DataFrame:
     """The feed pivoted to fact rows (before the anti-join), measures as bigint.
 
     ``dim_sized`` says the dimension already went through ``broadcast_if_small``.
     """
-    clean = cleaned_lines(spark, landing_dir, feed)
+    clean = cleaned_lines(spark, landing_dir, feed, year)
     if feed.category:
         cat = feed.category
         small = dim if dim_sized else broadcast_if_small(dim, materialize=True)
@@ -66,35 +80,41 @@ def as_fact_types(df: DataFrame, feed: FeedSpec) -> DataFrame:
 
 def fact_after_load(spark: SparkSession, source_dir: str, feed: FeedSpec,
                     dim: DataFrame | None = None, dim_sized: bool = False,
-                    reuse: bool = False) -> DataFrame:
+                    reuse: bool = False, latest: bool = False) -> DataFrame:
     """Stored fact rows (if the table exists) plus the rows the load would add.
 
     A folder without the landed feed is a loaded warehouse: its stored fact
     is read as it is, so every report also runs on a warehouse root. With
     ``reuse`` (for jobs that read the result several times) rows built from
     the feed are checkpointed once instead of pivoting the feed per use.
+    With ``latest`` only the last year is read and pivoted.
     """
     wh = Warehouse(spark, source_dir)
+    year = latest_year(spark, source_dir, feed) if latest else None
     if not path_exists(spark, feed_path(source_dir, feed)):
-        return wh.read(feed.fact.name)
-    out = _fact_from_feed(spark, source_dir, feed, wh, dim, dim_sized)
+        return _stored(wh, feed, year)
+    out = _fact_from_feed(spark, source_dir, feed, wh, dim, dim_sized, year)
     return materialize_for_reuse(out) if reuse else out
 
 
-def _fact_from_feed(spark, source_dir, feed, wh, dim, dim_sized) -> DataFrame:
+def _stored(wh: Warehouse, feed: FeedSpec, year: Column | None) -> DataFrame:
+    return wh.read(feed.fact.name) if year is None else wh.read_years(feed.fact.name, year, year)
+
+
+def _fact_from_feed(spark, source_dir, feed, wh, dim, dim_sized, year) -> DataFrame:
     if feed.category and dim is None:
         dim = synced_dimension(spark, source_dir, feed)
-    batch = fact_batch(spark, source_dir, feed, dim, dim_sized)
+    batch = fact_batch(spark, source_dir, feed, dim, dim_sized, year)
     if not wh.exists(feed.fact.name):
         return as_fact_types(batch, feed)
-    stored = wh.read(feed.fact.name)
+    stored = _stored(wh, feed, year)
     new = anti_join_new_rows(batch, stored.select(*PAIR_KEYS), PAIR_KEYS)
     return stored.unionByName(as_fact_types(new, feed))
 
 
-def population_after_load(spark: SparkSession, source_dir: str, reuse: bool = False) -> DataFrame:
-    """W: the stored population fact plus the rows the population load appends."""
-    return fact_after_load(spark, source_dir, POPULATION, reuse=reuse)
+def population_after_load(spark: SparkSession, source_dir: str, reuse: bool = False, latest: bool = False) -> DataFrame:
+    """W: the stored population fact plus the rows the population load appends; with ``latest`` those of its last year."""
+    return fact_after_load(spark, source_dir, POPULATION, reuse=reuse, latest=latest)
 
 
 def births_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,7 +131,7 @@ def without_markers(df: DataFrame, cols) -> DataFrame:
 
 
 def category_fact_labelled(spark: SparkSession, source_dir: str, feed: FeedSpec,
-                           reuse: bool = False) -> DataFrame:
+                           reuse: bool = False, latest: bool = False) -> DataFrame:
     """The category fact with its dimension label next to the id.
 
     The synced dimension holds every candidate label exactly once, so the
@@ -123,19 +143,20 @@ def category_fact_labelled(spark: SparkSession, source_dir: str, feed: FeedSpec,
     """
     cat = feed.category
     wh = Warehouse(spark, source_dir)
+    year = latest_year(spark, source_dir, feed) if latest else None
     if not path_exists(spark, feed_path(source_dir, feed)):
         dim = wh.read(cat.dim.name)
         labels = broadcast_if_small(dim.select(cat.id_column, F.col(cat.label_column).alias("__label")))
-        return (wh.read(feed.fact.name).join(labels, cat.id_column, "left")
+        return (_stored(wh, feed, year).join(labels, cat.id_column, "left")
                 .withColumnRenamed("__label", cat.label_column))
     if not wh.exists(feed.fact.name):
-        rows = pivot_feed(cleaned_lines(spark, source_dir, feed), feed, cat.feed_column).select(
+        rows = pivot_feed(cleaned_lines(spark, source_dir, feed, year), feed, cat.feed_column).select(
             "id_fecha", "id_municipio", F.col(cat.feed_column).alias(cat.label_column),
             *[F.col(m).cast("int").alias(m) for m in feed.measure_columns])
         return materialize_for_reuse(rows) if reuse else rows
     dim = synced_dimension(spark, source_dir, feed)
     dim = broadcast_if_small(dim, materialize=True)
-    fact = fact_after_load(spark, source_dir, feed, dim, dim_sized=True)
+    fact = fact_after_load(spark, source_dir, feed, dim, dim_sized=True, latest=latest)
     labels = dim.select(cat.id_column, F.col(cat.label_column).alias("__label"))
     return fact.join(labels, cat.id_column, "left").withColumnRenamed("__label", cat.label_column)
 

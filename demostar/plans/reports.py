@@ -75,7 +75,7 @@ def growth(w: DataFrame, hide=None) -> DataFrame:
     """
     totals = period_difference(yearly_totals(w), "poblacion_total", "anio")
     if hide is None:
-        shown = totals.join(F.broadcast(totals.agg(F.max("anio").alias("anio"))), "anio", "left_semi")
+        shown = totals.where(F.col("anio").isNotNull()).orderBy(F.desc("anio")).limit(1)
     else:
         shown = hide_members(totals, "anio", hide)
     return shown.select(F.col("anio").cast("int"), F.col("diferencia").cast("bigint"))
@@ -131,7 +131,7 @@ def focus_latest(w: DataFrame, areas: DataFrame, focus) -> DataFrame:
 
 
 def report_focus_latest(spark: SparkSession, source_dir: str, focus=REGION_AGGREGATE) -> DataFrame:
-    return focus_latest(population_after_load(spark, source_dir, reuse=True), area_names(spark, source_dir), focus)
+    return focus_latest(population_after_load(spark, source_dir, reuse=True, latest=True), area_names(spark, source_dir), focus)
 
 
 def total_latest(w: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def total_latest(w: DataFrame) -> DataFrame:
 
 
 def report_total_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return total_latest(population_after_load(spark, source_dir, reuse=True))
+    return total_latest(population_after_load(spark, source_dir, reuse=True, latest=True))
 
 
 def share_latest(w: DataFrame, areas: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def share_latest(w: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def report_share_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return share_latest(population_after_load(spark, source_dir, reuse=True), area_names(spark, source_dir))
+    return share_latest(population_after_load(spark, source_dir, reuse=True, latest=True), area_names(spark, source_dir))
 
 
 def sex_shares_latest(w: DataFrame, areas: DataFrame) -> DataFrame:
@@ -164,7 +164,7 @@ def sex_shares_latest(w: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def population_by_sex_share_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sex_shares_latest(population_after_load(spark, source_dir, reuse=True), area_names(spark, source_dir))
+    return sex_shares_latest(population_after_load(spark, source_dir, reuse=True, latest=True), area_names(spark, source_dir))
 
 
 # Yearly analytics ----------------------------------------------------------
@@ -214,7 +214,7 @@ def top_areas_by_population_latest(spark: SparkSession, source_dir: str, n: int
     Top-n is the feature here: each task keeps its n best rows and only
     those are merged.
     """
-    w = population_after_load(spark, source_dir, reuse=True)
+    w = population_after_load(spark, source_dir, reuse=True, latest=True)
     top = (latest_year_rows(w).where(F.col("poblacion_total").isNotNull())
            .orderBy(F.col("poblacion_total").desc(), F.col("id_municipio").asc()).limit(n))
     from pyspark.sql import Window
@@ -318,23 +318,21 @@ def crude_birth_death_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 # Category facts --------------------------------------------------------------
 
 
-def _category_fact(spark, source_dir, feed, reuse: bool = False) -> DataFrame:
-    fact = category_fact_labelled(spark, source_dir, feed, reuse=reuse)
+def _category_fact(spark, source_dir, feed, latest: bool = False) -> DataFrame:
+    fact = category_fact_labelled(spark, source_dir, feed, reuse=latest, latest=latest)
     return with_year(without_markers(fact, ["poblacion_total", "hombres", "mujeres"]))
 
 
 def population_pyramid_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Men and women per age band over all areas in the latest year of the age fact."""
-    fact = _category_fact(spark, source_dir, AGE, reuse=True)
-    latest = fact.join(F.broadcast(fact.agg(F.max("anio").alias("anio"))), "anio", "left_semi")
+    latest = _category_fact(spark, source_dir, AGE, latest=True)
     return latest.groupBy("rango").agg(F.sum("hombres").cast("bigint").alias("hombres"),
                                        F.sum("mujeres").cast("bigint").alias("mujeres"))
 
 
 def birthplace_share_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Population by birthplace in the latest year, with shares of the non-total labels."""
-    fact = _category_fact(spark, source_dir, BIRTHPLACE, reuse=True)
-    latest = fact.join(F.broadcast(fact.agg(F.max("anio").alias("anio"))), "anio", "left_semi")
+    latest = _category_fact(spark, source_dir, BIRTHPLACE, latest=True)
     per = (latest.where(F.col("nombre") != F.lit(SEX_TOTAL)).groupBy("nombre")
            .agg(F.sum("poblacion_total").cast("bigint").alias("poblacion_total")))
     return percent_of_total(per, "poblacion_total").select("nombre", "poblacion_total", "share")

@@ -251,21 +251,32 @@ def foreign_keys(wh: Warehouse, feed: FeedSpec, dim: DataFrame | None):
     return fks
 
 
-def _mark_stored(batch: DataFrame, wh: Warehouse, feed: FeedSpec, keys) -> DataFrame:
+def _mark_stored(batch: DataFrame, wh: Warehouse, feed: FeedSpec, keys, years: tuple[int, int] | None = None) -> DataFrame:
     """Flag rows whose key is stored; keep only new rows and rows with unknown sex lines.
 
+    ``years`` are the first and last year of the batch, the only ones whose stored keys are read.
     A left join with an indicator instead of an anti-join, so that lines with
     an unknown sex label are seen (and rejected) even under a stored key.
     """
-    stored = wh.read_keys(feed.fact.name, keys).distinct().withColumn(STORED, F.lit(True))
+    stored = wh.read_years(feed.fact.name, *years) if years else wh.read(feed.fact.name)
+    stored = stored.select(*keys).distinct().withColumn(STORED, F.lit(True))
     marked = batch.join(stored, list(keys), "left")
     return marked.where(F.col(STORED).isNull() | (F.col(UNKNOWN_SEX) > 0))
 
 
+def areas_and_years(wh: Warehouse, clean: DataFrame) -> tuple[int, tuple[int, int] | None]:
+    """How many areas of the lines the area dimension lacks, also under stored keys, and the lines' first and last year.
+
+    A small job over the distinct area ids. Without lines there are no years.
+    """
+    areas = clean.groupBy(F.col("codespazo").alias("id_municipio")).agg(F.min("tempo").alias("first"), F.max("tempo").alias("last"))
+    listed = wh.read_keys(DIM_MUNICIPIO.name, ["id_municipio"]).withColumn("listed", F.lit(True))
+    found = areas.join(listed, "id_municipio", "left").agg(F.count_if(F.col("listed").isNull()), F.min("first"), F.max("last")).first()
+    return found[0], None if found[1] is None else (found[1], found[2])
+
+
 def unlisted_areas(wh: Warehouse, clean: DataFrame) -> int:
-    """Areas of the lines that the area dimension lacks, also those under a stored key; a small job over the distinct ids."""
-    areas = clean.select(F.col("codespazo").alias("id_municipio")).distinct()
-    return anti_join_new_rows(areas, wh.read_keys(DIM_MUNICIPIO.name, ["id_municipio"]), ["id_municipio"]).count()
+    return areas_and_years(wh, clean)[0]
 
 
 STORED = "stored_key"
@@ -350,7 +361,7 @@ def load_feed(spark: SparkSession, wh: Warehouse, landing_dir: str, feed: FeedSp
     finish_appends(wh, feed, run_id)
     lines = lines if lines is not None else read_feed(spark, landing_dir, feed)
     clean = clean_lines(lines, feed)
-    unlisted = unlisted_areas(wh, clean)
+    unlisted, years = areas_and_years(wh, clean)
     dim, append_members, result = None, None, {}
     appending = {"started": False}
 
@@ -364,7 +375,7 @@ def load_feed(spark: SparkSession, wh: Warehouse, landing_dir: str, feed: FeedSp
             clean, dim, append_members, result = _category_lookup(spark, wh, lines, clean, feed, run_id)
         batch = pivot_feed(clean, feed, feed.category.id_column if feed.category else None, count_unknown_sex=True)
         keys = match_keys_for(feed, full_key)
-        fact = stage_and_append(spark, wh, _mark_stored(batch, wh, feed, keys), feed, run_id, dim,
+        fact = stage_and_append(spark, wh, _mark_stored(batch, wh, feed, keys, years), feed, run_id, dim,
                                 before_append=append_members, gate=gate_then_mark, unlisted_areas=unlisted)
     except BaseException:
         if not appending["started"]:
@@ -386,7 +397,7 @@ def load_extracts(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: Fe
     """
     finish_appends(wh, feed, run_id)
     clean = clean_lines(lines, feed)
-    unlisted = unlisted_areas(wh, clean)
+    unlisted, years = areas_and_years(wh, clean)
     dim, append_members, result, cat_key = None, None, {}, None
     appending = {"started": False}
 
@@ -404,7 +415,7 @@ def load_extracts(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: Fe
             firsts = rows_of_first_delivery(rows, keys, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
         else:
             firsts = first_delivery(rows, keys, feed.measure_columns, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
-        fact = stage_and_append(spark, wh, _mark_stored(firsts, wh, feed, keys), feed, run_id, dim,
+        fact = stage_and_append(spark, wh, _mark_stored(firsts, wh, feed, keys, years), feed, run_id, dim,
                                 before_append=append_members, gate=mark, unlisted_areas=unlisted)
     except BaseException:
         if not appending["started"]:

@@ -5,6 +5,8 @@ A warehouse is a root folder holding one Parquet dataset per table at
 warehouse has the same layout, so it can be read as a (read-only) warehouse.
 Loads are insert-only: rows are appended and never updated. A job that corrects
 stored rows replaces the whole table by a new version under ``_versions/``.
+New facts are stored in a folder per year, so that readers of some years skip
+all others; tables stored without such folders keep their layout.
 """
 
 from __future__ import annotations
@@ -13,10 +15,12 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from demostar.functions.dates import year_bounds, year_of
 from demostar.specs import TABLES_BY_NAME, TableSpec
 
 APPEND_STARTED, APPEND_COMPLETED = "APPEND_STARTED", "APPEND_COMPLETED"
@@ -27,6 +31,9 @@ BATCH_SEPARATOR = "~"
 # Marks a version of a replaced table that holds all its rows.
 VERSION_COMPLETE = "_VERSION_COMPLETE"
 
+# Names the folders per year of a fact.
+YEAR = "anio"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists, on any Hadoop file system."""
@@ -98,8 +105,8 @@ class Warehouse:
         taken = self._found(f"_versions/{spec.name}/v=*")
         number = int(taken[-1].rpartition("v=")[2]) + 1 if taken else 1
         path = f"{self.root}/_versions/{spec.name}/v={number:08d}"
-        df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]).write.parquet(path)
-        new = self.spark.read.schema(spec.schema).parquet(path)
+        self._write(df, spec, path, "errorifexists", spec.by_year)
+        new = self.spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
         if content(new) == content(self.read(spec.name, spec)):
             return False
         self._create_file(f"{path}/{VERSION_COMPLETE}")
@@ -120,6 +127,36 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
 
+    def _has_years(self, path: str) -> bool:
+        return bool(self._found(f"{path.removeprefix(self.root + '/')}/{YEAR}=*"))
+
+    def _write(self, df: DataFrame, spec: TableSpec, path: str, mode: str, by_year: bool) -> None:
+        """Write rows by column name, cast to the table schema.
+
+        Years are spread over tasks by their size: a large one over many, many small ones over few.
+        """
+        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+        if by_year:
+            out.withColumn(YEAR, year_of("id_fecha")).hint("rebalance", YEAR).write.mode(mode).partitionBy(YEAR).parquet(path)
+        else:
+            out.write.mode(mode).parquet(path)
+
+    def latest_year(self, table: str) -> DataFrame:
+        """The last year of a fact, in one row; names of folders tell it where there are any."""
+        path = self.path(table)
+        if self._has_years(path):
+            return self.spark.read.schema(T.StructType([T.StructField(YEAR, T.IntegerType())])).parquet(path).agg(F.max(YEAR).alias(YEAR))
+        return self.read(table).agg(F.max(year_of("id_fecha")).alias(YEAR))
+
+    def read_years(self, table: str, first: int | Column, last: int | Column) -> DataFrame:
+        """The rows of a fact from one year to another; no other year's folder is read."""
+        spec, path = TABLES_BY_NAME[table], self.path(table)
+        if not self._has_years(path):
+            begin, end = year_bounds(F.lit(first))[0], year_bounds(F.lit(last))[1]
+            return self.read(table).where(F.col("id_fecha").between(begin, end))
+        schema = T.StructType([*spec.schema.fields, T.StructField(YEAR, T.IntegerType())])
+        return self.spark.read.schema(schema).parquet(path).where(F.col(YEAR).between(first, last)).select(*spec.columns)
+
     def read(self, table: str, spec: TableSpec | None = None) -> DataFrame:
         """A table with its declared schema, columns bound by name."""
         spec = spec or TABLES_BY_NAME.get(table)
@@ -136,13 +173,15 @@ class Warehouse:
         """Create an empty typed table unless one exists; True when created."""
         if self.exists(spec.name):
             return False
-        self.spark.createDataFrame([], spec.schema).write.mode("ignore").parquet(self.path(spec.name))
+        self._write(self.spark.createDataFrame([], spec.schema), spec, self.path(spec.name), "ignore", spec.by_year)
         return True
 
     def append(self, df: DataFrame, spec: TableSpec) -> None:
         """Append rows by column name, cast to the table schema."""
-        out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
-        out.write.mode("append").parquet(self.path(spec.name))
+        path = self.path(spec.name)
+        # A fact without rows has no folders yet.
+        by_year = self._has_years(path) or (spec.by_year and not self._found(f"{path.removeprefix(self.root + '/')}/part-*"))
+        self._write(df, spec, path, "append", by_year)
 
     def batch_path(self, table: str, run_id: str) -> str:
         return f"{self.root}/_batches/{table}/run={run_id}"

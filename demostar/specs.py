@@ -66,6 +66,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def by_year(self) -> bool:
+        """Facts are stored in a folder per year; dimensions are not."""
+        return "id_fecha" in self.key and "id_municipio" in self.key
+
 
 def _schema(*cols: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in cols])

@@ -1,13 +1,17 @@
 """Physical plans: one shuffle per pivot, pruned and filtered scans, broadcast dimensions, no Python in reports."""
 
+import datetime as dt
 import os
 
 import pytest
 
 from demostar.operators.transforms import clean_lines, pivot_feed
 from demostar.plans import reports
+from demostar.plans import warehouse as W
+from demostar.plans.facts import match_keys_for, population_after_load
 from demostar.sources.feeds import read_feed
-from demostar.specs import POPULATION
+from demostar.sources.tables import Warehouse
+from demostar.specs import FACT_POBLACION, POPULATION
 
 
 def plan(df, capsys) -> str:
@@ -39,9 +43,6 @@ def test_dimensions_are_broadcast(spark, data_dir, capsys):
 
 
 def test_stored_key_match_reuses_the_pivot_partitioning(spark, data_dir, capsys):
-    from demostar.plans import warehouse as W
-    from demostar.plans.facts import match_keys_for
-    from demostar.sources.tables import Warehouse
     sf = os.path.join(data_dir, "sf0.01")
     batch = pivot_feed(clean_lines(read_feed(spark, sf, POPULATION), POPULATION), POPULATION,
                        count_unknown_sex=True)
@@ -53,3 +54,32 @@ def test_stored_key_match_reuses_the_pivot_partitioning(spark, data_dir, capsys)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in p
     assert p.count("Arguments: hashpartitioning") == 2
+
+
+def test_a_load_reads_stored_keys_of_its_own_years(spark, tmp_path, capsys):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.create_if_missing(FACT_POBLACION)
+    assert wh.read("fact_poblacion").count() == 0
+    rows = [(dt.date(y, 1, 1), a, a, None, None) for y in (2020, 2021, 2022) for a in (1, 2)]
+    wh.append(spark.createDataFrame(rows, FACT_POBLACION.schema), FACT_POBLACION)
+    assert wh.latest_year("fact_poblacion").first().anio == 2022
+    batch = spark.createDataFrame([(dt.date(2021, 1, 1), a, 0) for a in (1, 2, 3)], "id_fecha date, id_municipio bigint, unknown_sex_lines bigint")
+    found = W._mark_stored(batch, wh, POPULATION, ["id_fecha", "id_municipio"], (2021, 2021))
+    assert [r.id_municipio for r in found.collect()] == [3]
+    assert "PartitionFilters: [isnotnull(anio" in plan(found, capsys)
+    year = wh.latest_year("fact_poblacion").scalar()
+    assert {r.id_fecha.year for r in wh.read_years("fact_poblacion", year, year).collect()} == {2022}
+
+
+def test_tables_without_year_folders_keep_their_layout(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    rows = [(dt.date(y, 1, 1), 1, 5, None, None) for y in (2020, 2021)]
+    spark.createDataFrame(rows[:1], FACT_POBLACION.schema).write.parquet(wh.path("fact_poblacion"))
+    wh.append(spark.createDataFrame(rows[1:], FACT_POBLACION.schema), FACT_POBLACION)
+    assert wh.read("fact_poblacion").count() == 2 and wh.latest_year("fact_poblacion").first().anio == 2021
+    assert [r.id_fecha.year for r in wh.read_years("fact_poblacion", 2021, 2021).collect()] == [2021]
+
+
+def test_latest_year_reports_pivot_one_year(spark, data_dir, capsys):
+    p = plan(population_after_load(spark, os.path.join(data_dir, "sf0.01"), latest=True), capsys)
+    assert "(tempo" in p and " = Subquery" in p
