@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demostar.plans import label_merge, revisions
+from demostar.plans import label_merge, quarantine, revisions, withdrawals
 from demostar.plans import warehouse as W
 from demostar.sources.feeds import read_feed
 from demostar.sources.tables import Warehouse, new_run_id, scratch_root
@@ -141,3 +141,16 @@ def build_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_figure_history(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, f"{scratch_root(spark)}/warehouse-{new_run_id()}")
     return figures.stream_figure_history(spark, wh, source_dir)
+
+
+def refresh_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = fresh_warehouse(spark, source_dir)
+    return quarantine.refresh_with_quarantine(spark, wh, source_dir, _areas(spark, source_dir))
+
+
+def withdraw_extracts(spark: SparkSession, source_dir: str, years=(2021, 2026)) -> DataFrame:
+    """Withdraw the extracts downloaded in some years (UTC) after all of them were loaded."""
+    wh = fresh_warehouse(spark, source_dir)
+    S.stream_refresh(spark, wh, source_dir, _areas(spark, source_dir))
+    downloaded = F.year(F.convert_timezone(None, F.lit("UTC"), F.col("extracted_at")))
+    return withdrawals.withdraw_extracts(spark, wh, source_dir, downloaded.isin(*years))

@@ -48,6 +48,7 @@ from demostar.specs import (
     DIM_MUNICIPIO,
     FEEDS,
     WAREHOUSE_TABLES,
+    WITHDRAWN_EXTRACTS,
     FeedSpec,
     TableSpec,
 )
@@ -241,6 +242,28 @@ def sync_dimension(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: F
 # Fact loads ----------------------------------------------------------------
 
 
+def without_withdrawn(wh: Warehouse, lines: DataFrame, feed: FeedSpec) -> DataFrame:
+    """The lines of a feed without those of withdrawn extracts."""
+    if not wh.exists(WITHDRAWN_EXTRACTS.name):
+        return lines
+    gone = wh.read(WITHDRAWN_EXTRACTS.name, WITHDRAWN_EXTRACTS).where(F.col("feed") == feed.table)
+    return lines.join(gone.select(*EXTRACT_ORDER), list(EXTRACT_ORDER), "left_anti")
+
+
+def rows_by_extract(clean: DataFrame, feed: FeedSpec, full_key: bool = False) -> DataFrame:
+    """Fact rows of cleaned lines (labels swapped for ids), each key from the earliest extract that delivers it.
+
+    On (date, area) matching, the earliest extract of a pair brings all its categories. Unknown sex lines of every
+    extract are summed per key, not only the first delivery's.
+    """
+    cat_key = feed.category.id_column if feed.category else None
+    rows = pivot_feed(clean, feed, cat_key, extra_keys=EXTRACT_ORDER, count_unknown_sex=True)
+    keys = match_keys_for(feed, full_key)
+    if cat_key and not full_key:
+        return rows_of_first_delivery(rows, keys, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
+    return first_delivery(rows, keys, feed.measure_columns, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
+
+
 def foreign_keys(wh: Warehouse, feed: FeedSpec, dim: DataFrame | None):
     first, last = CALENDAR_FIRST_YEAR, CALENDAR_LAST_YEAR
     cal = wh.read(DIM_FECHA.name)
@@ -359,7 +382,7 @@ def load_feed(spark: SparkSession, wh: Warehouse, landing_dir: str, feed: FeedSp
     """
     run_id = run_id or new_run_id()
     finish_appends(wh, feed, run_id)
-    lines = lines if lines is not None else read_feed(spark, landing_dir, feed)
+    lines = without_withdrawn(wh, lines if lines is not None else read_feed(spark, landing_dir, feed), feed)
     clean = clean_lines(lines, feed)
     unlisted, years = areas_and_years(wh, clean)
     dim, append_members, result = None, None, {}
@@ -396,9 +419,10 @@ def load_extracts(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: Fe
     as long as batches arrive in extract order.
     """
     finish_appends(wh, feed, run_id)
+    lines = without_withdrawn(wh, lines, feed)
     clean = clean_lines(lines, feed)
     unlisted, years = areas_and_years(wh, clean)
-    dim, append_members, result, cat_key = None, None, {}, None
+    dim, append_members, result = None, None, {}
     appending = {"started": False}
 
     def mark():
@@ -407,15 +431,8 @@ def load_extracts(spark: SparkSession, wh: Warehouse, lines: DataFrame, feed: Fe
     try:
         if feed.category:
             clean, dim, append_members, result = _category_lookup(spark, wh, lines, clean, feed, run_id)
-            cat_key = feed.category.id_column
-        rows = pivot_feed(clean, feed, cat_key, extra_keys=EXTRACT_ORDER, count_unknown_sex=True)
         keys = match_keys_for(feed, full_key)
-        # Unknown sex lines of every extract are summed per key, not only the first delivery's.
-        if cat_key and not full_key:
-            firsts = rows_of_first_delivery(rows, keys, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
-        else:
-            firsts = first_delivery(rows, keys, feed.measure_columns, totals=[UNKNOWN_SEX]).drop(*EXTRACT_ORDER)
-        fact = stage_and_append(spark, wh, _mark_stored(firsts, wh, feed, keys, years), feed, run_id, dim,
+        fact = stage_and_append(spark, wh, _mark_stored(rows_by_extract(clean, feed, full_key), wh, feed, keys, years), feed, run_id, dim,
                                 before_append=append_members, gate=mark, unlisted_areas=unlisted)
     except BaseException:
         if not appending["started"]:

@@ -239,6 +239,14 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return df.select(*cols)
 
+    def loaded_keys(self, table: str, keys) -> DataFrame:
+        """Distinct keys that any run's batches brought to a table; rows with other keys were there before."""
+        spec, base = TABLES_BY_NAME[table], f"{self.root}/_batches/{table}"
+        schema = T.StructType([f for f in spec.schema.fields if f.name in keys])
+        if not path_exists(self.spark, base):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(base).select(*keys).distinct()
+
 
 def insert_ignore(wh: Warehouse, rows: DataFrame, spec: TableSpec, key=None) -> DataFrame:
     """Rows whose key the table lacks; the stored row wins on a clash.

@@ -137,6 +137,13 @@ WAREHOUSE_TABLES: tuple[TableSpec, ...] = (
     DIM_FECHA, DIM_MES, DIM_MUNICIPIO, DIM_GRUPO_EDAD, DIM_LUGAR_NACIMIENTO,
     FACT_POBLACION, FACT_NACIMIENTOS, FACT_DEFUNCIONES, FACT_POBLACION_EDAD, FACT_POBLACION_LUGAR,
 )
+# Extracts that were withdrawn after loading; every load leaves them out.
+WITHDRAWN_EXTRACTS = TableSpec(
+    "withdrawn_extracts",
+    _schema(("feed", T.StringType()), ("extract_id", T.LongType()), ("extracted_at", T.TimestampType())),
+    key=("feed", "extract_id", "extracted_at"),
+)
+
 TABLES_BY_NAME = {t.name: t for t in WAREHOUSE_TABLES}
 
 
