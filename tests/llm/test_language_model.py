@@ -64,7 +64,7 @@ def test_texts_with_odd_rows(spark):
 
 def test_lists_without_common_words_are_rejected(spark):
     nouns = "table river stone market window garden paper bridge silver engine morning doctor".split()
-    listed = " ".join(f"{a} {b}" for a in nouns for b in nouns if a < b)
+    listed = ", ".join(f"{a.title()} {b}" for a in nouns for b in nouns if a < b)
     prose = (
         "The old mill stood by the river until the flood of last spring, when most of its wall fell in. People from the village "
         "came to look at what was left, and some took stones for their own gardens. A teacher wrote down how the wheel had worked, "
