@@ -187,9 +187,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(n)], ["word", "n"])
 
 
+def _joined(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
+    """Batches of words put together up to a bounded size, since words of one length are quicker to read the more there are."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows or sum(b.nbytes for b in held) >= SLICE_BYTES:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def _expect(pieces: Pieces, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     used = np.zeros(len(pieces.logs))
-    for batch in batches:
+    for batch in _joined(batches):
         for words, _ in _by_length(batch["word"].to_pylist()):
             if words.shape[1] > LONG_WORD:
                 pieces.long_word(words[0], used)
@@ -200,7 +212,7 @@ def _expect(pieces: Pieces, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _score(pieces: Pieces, whole: tuple[float, float, float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _joined(batches):
         words = batch["word"].to_pylist()
         logs = np.zeros(len(words))
         for rows, which in _by_length(words):
