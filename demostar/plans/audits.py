@@ -7,7 +7,7 @@ single-pass aggregations, planned as one Spark job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demostar.functions.counts import nan_to_null
@@ -17,7 +17,7 @@ from demostar.operators.delivery import EXTRACT_ORDER, first_delivery
 from demostar.operators.dimensions import build_calendar
 from demostar.operators.quality import check_not_null as _check_not_null
 from demostar.operators.quality import check_primary_key, count_orphans_by_key, int32_violations, length_violations
-from demostar.operators.sizing import broadcast_if_small
+from demostar.operators.sizing import REPEAT, broadcast_if_small, kept_together, numbered_repeats
 from demostar.operators.transforms import anti_join_new_rows, clean_lines, pivot_feed
 from demostar.plans.facts import (
     PAIR_KEYS,
@@ -45,6 +45,9 @@ from demostar.specs import (
 
 AREA_LIST = "lista_municipios"
 
+# Lines of an extract that share these follow each other in the landed files.
+LINES_TOGETHER = ("extract_id", "tempo", "codespazo")
+
 # Tables whose constraints the checks cover, with their keys.
 CHECKED_TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "feed_poboacion": ("extract_id", "tempo", "codespazo", "sexo"),
@@ -255,9 +258,9 @@ def exact_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for f in FEEDS:
         raw = _raw(spark, source_dir, f.table)
-        per_line = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(per_line.agg(F.sum("n").cast("bigint").alias("n_lines"),
-                                  F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
+        lines = numbered_repeats(raw, LINES_TOGETHER)
+        parts.append(lines.agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+                               F.count_if(F.col(REPEAT) == 1).cast("bigint").alias("n_distinct"))
                      .select(F.lit(f.table).alias("feed"), "n_lines", "n_distinct",
                              (F.col("n_lines") - F.col("n_distinct")).alias("n_repeats")))
     return union_all(parts)

@@ -2,16 +2,18 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
+from conftest import write_feed
 from demostar.operators.transforms import clean_lines, pivot_feed
-from demostar.plans import reports
+from demostar.plans import audits, reports
 from demostar.plans import warehouse as W
 from demostar.plans.facts import match_keys_for, population_after_load
 from demostar.sources.feeds import read_feed
 from demostar.sources.tables import Warehouse
-from demostar.specs import FACT_POBLACION, POPULATION
+from demostar.specs import FACT_POBLACION, FEEDS, POPULATION
 
 
 def plan(df, capsys) -> str:
@@ -83,3 +85,21 @@ def test_tables_without_year_folders_keep_their_layout(spark, tmp_path):
 def test_latest_year_reports_pivot_one_year(spark, data_dir, capsys):
     p = plan(population_after_load(spark, os.path.join(data_dir, "sf0.01"), latest=True), capsys)
     assert "(tempo" in p and " = Subquery" in p
+
+
+REPEATS = {
+    "exact_duplicate_lines": ("feed_poboacion", 4, 3, 1),
+}
+
+
+@pytest.mark.parametrize("name", REPEATS)
+def test_repeats_are_found_in_one_shuffle_that_keeps_neighbours_together(spark, tmp_path, capsys, name):
+    for feed in FEEDS:
+        write_feed(spark, str(tmp_path), feed, [])
+    nan = float("nan")
+    write_feed(spark, str(tmp_path), POPULATION, [(1, 0, "Total", 2020, 1, nan), (1, 0, "Total", 2020, 1, nan), (1, 0, "Total", 2020, 1, 3.0), (1, 0, None, 2020, 1, 3.0)])
+    tables = [{POPULATION.table: audits.CHECKED_TABLE_KEYS[POPULATION.table]}] if name == "check_primary_keys" else []
+    found = getattr(audits, name)(spark, str(tmp_path), *tables)
+    assert REPEATS[name] in [tuple(r) for r in found.collect()]
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", plan(found, capsys))
+    assert {re.sub(r"#\d+L?", "", keys) for keys in dealt} == {"extract_id, tempo, codespazo"}
