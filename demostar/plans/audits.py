@@ -247,10 +247,12 @@ def check_feed_duplicate_cells(spark: SparkSession, source_dir: str) -> DataFram
     key_ok = F.col("tempo").isNotNull() & F.col("codespazo").isNotNull() & F.col("sexo").isNotNull()
     cat_ok = F.col("categoria").isNotNull() | ~F.col("feed").isin(AGE.table, BIRTHPLACE.table)
     cell = ["feed", "extract_id", "tempo", "codespazo", "sexo", "categoria"]
-    per_value = lines.where(key_ok & cat_ok).groupBy(*cell, "daton").agg(F.count(F.lit(1)).alias("n"))
+    found = kept_together(lines.where(key_ok & cat_ok).select(*cell, "daton"), LINES_TOGETHER)
+    # Most cells have one line and drop out before any grouping.
+    repeated = found.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*cell))).where("n > 1").drop("n")
+    per_value = repeated.groupBy(*cell, "daton").agg(F.count(F.lit(1)).alias("n"))
     return (per_value.groupBy(*cell).agg(F.sum("n").cast("bigint").alias("n_lines"),
-                                         F.count("daton").cast("bigint").alias("n_values"))
-            .where(F.col("n_lines") > 1))
+                                         F.count("daton").cast("bigint").alias("n_values")))
 
 
 def exact_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
