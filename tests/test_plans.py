@@ -90,6 +90,7 @@ def test_latest_year_reports_pivot_one_year(spark, data_dir, capsys):
 REPEATS = {
     "exact_duplicate_lines": ("feed_poboacion", 4, 3, 1),
     "check_feed_duplicate_cells": ("feed_poboacion", 1, 2020, 1, "Total", None, 3, 1),
+    "check_primary_keys": ("feed_poboacion", 1, 1),
 }
 
 
