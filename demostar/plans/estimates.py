@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demostar.functions.counts import nan_to_null
 from demostar.functions.dates import year_of
+from demostar.operators.sizing import broadcast_if_small, kept_together
 from demostar.plans.facts import population_after_load
 from demostar.plans.label_merge import with_canonical_label
 from demostar.sources.feeds import read_feed
@@ -97,8 +98,8 @@ def implausible_lines(lines: DataFrame, feed: FeedSpec, years: int = 2) -> DataF
     """Lines whose count is far from the median of the same series at most ``years`` years away.
 
     Far is more than a tenth of the median and more than five times its square root. A series is an area, a sex and, in
-    feeds by category, a label however spelled. Equal counts of a year are added up before they are brought to the
-    neighbouring years, so a series that every extract repeats stays small.
+    feeds by category, a label however spelled. Equal counts of a year are added up before a window over the neighbouring
+    years, so a series that every extract repeats stays small, and only the few counts found return to their lines.
     """
     known = lines.withColumn("daton", nan_to_null("daton")).dropna(subset=["tempo", "codespazo", "sexo", "daton"])
     label = F.lit(None).cast("string")
@@ -108,11 +109,13 @@ def implausible_lines(lines: DataFrame, feed: FeedSpec, years: int = 2) -> DataF
     else:
         known = known.withColumn("canonical", F.lit(""))
     series = ["codespazo", "sexo", "canonical"]
-    counts = known.groupBy(*series, "tempo", "daton").agg(F.count(F.lit(1)).alias("times"))
-    near = counts.withColumn("tempo", F.explode(F.sequence(F.col("tempo") - years, F.col("tempo") + years)))
-    medians = near.groupBy(*series, "tempo").agg(F.percentile("daton", 0.5, F.col("times")).alias("esperado"))
+    # Lines of an area, sex and year are next to each other in the files; their equal counts are added up first.
+    counts = kept_together(known.select(*series, "tempo", "daton"), ["codespazo", "sexo", "tempo"]).groupBy(*series, "tempo", "daton").agg(F.count(F.lit(1)).alias("times"))
+    near = Window.partitionBy(*series).orderBy("tempo").rangeBetween(-years, years)
+    expected = kept_together(counts, ["codespazo", "sexo"]).withColumn("esperado", F.percentile("daton", 0.5, F.col("times")).over(near))
     size, apart = F.abs("esperado"), F.abs(F.col("daton") - F.col("esperado"))
-    far = known.join(medians, [*series, "tempo"]).where((apart > size / 10) & (apart > 5 * F.sqrt(size + 1)))
+    wrong = broadcast_if_small(expected.where((apart > size / 10) & (apart > 5 * F.sqrt(size + 1))).drop("times"), materialize=True)
+    far = known.join(wrong, [*series, "tempo", "daton"])
     return far.select(F.lit(feed.table).alias("feed"), "extract_id", "extracted_at", "tempo", "codespazo", "sexo", label.alias("categoria"), "daton", "esperado")
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import write_feed
 from demostar.operators.transforms import clean_lines, pivot_feed
-from demostar.plans import audits, reports
+from demostar.plans import audits, estimates, reports
 from demostar.plans import warehouse as W
 from demostar.plans.facts import match_keys_for, population_after_load
 from demostar.sources.feeds import read_feed
@@ -105,3 +105,11 @@ def test_repeats_are_found_in_one_shuffle_that_keeps_neighbours_together(spark,
     assert REPEATS[name] in [tuple(r) for r in found.collect()]
     dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", plan(found, capsys))
     assert {re.sub(r"#\d+L?", "", keys) for keys in dealt} == {"extract_id, tempo, codespazo"}
+
+
+def test_implausible_lines_are_matched_without_moving_all_lines(spark, tmp_path, capsys):
+    lines = [(1, 0, "Total", 2015 + k, 1, 100.0) for k in range(5)] + [(2, 9, "Total", 2017, 1, n) for n in (900.0, 900.0, 101.0)]
+    write_feed(spark, str(tmp_path), POPULATION, lines)
+    found = estimates.implausible_lines(read_feed(spark, str(tmp_path), POPULATION), POPULATION)
+    assert [(r.extract_id, r.tempo, r.daton, r.esperado) for r in found.collect()] == [(2, 2017, 900.0, 100.0)] * 2
+    assert "hashpartitioning" not in plan(found, capsys)
