@@ -104,3 +104,13 @@ def test_figure_history_in_any_order_split_and_resumed(spark, tmp_path):
     assert sorted((r.valor, r.desde, r.ata) for r in found.collect()) == [(10, day(0), day(30)), (12, day(30), None)]
     assert [r.valor for r in figures.as_of(found, day(29)).collect()] == [10]
     assert figures.as_of(found, day(-1)).count() == 0
+
+
+def test_figure_stream_keeps_no_state_and_counts_a_repeated_batch_once(spark, tmp_path):
+    wh, landing = Warehouse(spark, str(tmp_path / "wh")), str(tmp_path / "landing")
+    land_extracts(spark, f"{landing}/{POPULATION.table}.parquet", POPULATION, [[(1, 0, "Total", 2020, 1, 10.0)]])
+    assert figures.stream_figure_history(spark, wh, landing, [POPULATION]).count() == 1
+    assert not list((tmp_path / "wh" / "_streams").glob("*/state"))
+    # As if the stream had stopped after storing its first batch, and then repeated it.
+    figures.stored_counts(wh, POPULATION).write.parquet(f"{wh.root}/_figure_counts/{POPULATION.table}/batch=0/try=again")
+    assert figures.stored_counts(wh, POPULATION).count() == 1
