@@ -19,8 +19,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` once as Parquet and read it back, so later steps neither recompute it nor depend on lost executors."""
+def written(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
+    """Write `df` once as Parquet and read it back, so later steps neither recompute it nor depend on lost executors.
+
+    Spark reads thousands of rows of a file at once; `rows_per_file` bounds that for rows of many megabytes.
+    """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

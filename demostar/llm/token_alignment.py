@@ -33,6 +33,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The fast encoder runs out of stack on white space of a million characters; the slower one takes texts with runs of this length.
 LONG_SPACE = 100_000
 SLICE_BYTES = 2 << 20
+#: A slice takes more memory than its texts, and Spark reads up to thousands of rows of a file together.
+SLICES_PER_FILE = 4
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -221,16 +223,16 @@ def token_links(docs: DataFrame, byte_vocabulary: str, piece_model: str, *, key:
                 at += len(part)
                 columns = [pa.array([row["slice"]])]
                 for name, value in list(row.items())[1:]:
-                    values = value if isinstance(value, pa.Array) else pa.array(value, pa.string() if name == "groups_sha256" else pa.int64())
+                    values = value if isinstance(value, pa.Array) else pa.array(value, pa.string() if name == "groups_sha256" else pa.int32() if name in ints else pa.int64())
                     columns.append(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values))
                 yield pa.RecordBatch.from_arrays(columns, list(row))
 
-    longs = ("pairs", "pair_docs", "text_pairs", "pair_index", "pair_links")
+    ints = ("pair_docs", "text_pairs", "pair_index", "pair_links")
     kind = docs.schema[key].dataType
-    fields = [("keys", kind), *[(c, T.LongType()) for c in COUNTS], ("groups_sha256", T.StringType()), *[(c, T.LongType()) for c in longs]]
+    fields = [("keys", kind), *[(c, T.LongType()) for c in COUNTS], ("groups_sha256", T.StringType()), ("pairs", T.LongType()), *[(c, T.IntegerType()) for c in ints]]
     schema = T.StructType([T.StructField("slice", T.LongType()), *[T.StructField(c, T.ArrayType(t)) for c, t in fields]])
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    parts = written(rows.mapInArrow(encode, schema), "aligned-slices")
+    parts = written(rows.mapInArrow(encode, schema), "aligned-slices", SLICES_PER_FILE)
 
     asked = parts.select("slice", F.explode(F.arrays_zip("pairs", "pair_docs")).alias("x")).select("slice", F.col("x.pairs").alias("pair"), "x.pair_docs")
     counts = written(asked.groupBy("pair").agg(F.sum("pair_docs").alias("docs")), "pair-counts")
