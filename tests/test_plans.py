@@ -5,6 +5,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import write_feed
 from demostar.operators.transforms import clean_lines, pivot_feed
@@ -13,7 +14,7 @@ from demostar.plans import warehouse as W
 from demostar.plans.facts import match_keys_for, population_after_load
 from demostar.sources.feeds import read_feed
 from demostar.sources.tables import Warehouse
-from demostar.specs import FACT_POBLACION, FEEDS, POPULATION
+from demostar.specs import AGE, BIRTHPLACE, BIRTHS, DEATHS, FACT_POBLACION, FEEDS, POPULATION
 
 
 def plan(df, capsys) -> str:
@@ -113,3 +114,15 @@ def test_implausible_lines_are_matched_without_moving_all_lines(spark, tmp_path,
     found = estimates.implausible_lines(read_feed(spark, str(tmp_path), POPULATION), POPULATION)
     assert [(r.extract_id, r.tempo, r.daton, r.esperado) for r in found.collect()] == [(2, 2017, 900.0, 100.0)] * 2
     assert "hashpartitioning" not in plan(found, capsys)
+
+
+@pytest.mark.parametrize("feed, full_key", [(AGE, False), (AGE, True), (POPULATION, False), (BIRTHS, False), (DEATHS, False), (BIRTHPLACE, False)])
+def test_lines_of_extracts_are_dealt_out_before_they_are_combined(spark, tmp_path, capsys, feed, full_key):
+    write_feed(spark, str(tmp_path), feed, [(1, 0, "Total", 2020, 1, 5.0, "0-4 anos")])
+    lines = clean_lines(read_feed(spark, str(tmp_path), feed), feed)
+    if feed.category:
+        lines = lines.withColumn(feed.category.id_column, F.lit(1).cast("bigint") + F.length(feed.category.feed_column))
+    capsys.readouterr()
+    W.rows_by_extract(lines, feed, full_key).explain()
+    below = capsys.readouterr().out.split("partial_avg")[-1]
+    assert "Exchange hashpartitioning(id_fecha" in below[:below.index("FileScan")]
