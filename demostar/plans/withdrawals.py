@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demostar.functions.dates import year_of
+from demostar.operators.delivery import EXTRACT_ORDER
 from demostar.operators.dimensions import lookup_surrogate_key
-from demostar.operators.sizing import broadcast_if_small
-from demostar.operators.transforms import clean_lines
+from demostar.operators.sizing import broadcast_if_small, materialize_for_reuse
+from demostar.operators.transforms import clean_lines, with_fact_keys
 from demostar.plans.facts import PAIR_KEYS
 from demostar.plans.warehouse import rows_by_extract, without_withdrawn
 from demostar.sources.feeds import read_feed
@@ -17,18 +19,25 @@ from demostar.sources.tables import Warehouse
 from demostar.specs import FEEDS, WITHDRAWN_EXTRACTS, FeedSpec
 
 
-def _corrected(wh: Warehouse, lines: DataFrame, feed: FeedSpec) -> DataFrame:
-    """The fact as loads by extract would have left it with these lines alone.
+def _touched(wh: Warehouse, lines: DataFrame, feed: FeedSpec) -> DataFrame:
+    """Dates and areas that loads brought and that a withdrawn extract delivers; no other row can change."""
+    withdrawn = wh.read(WITHDRAWN_EXTRACTS.name, WITHDRAWN_EXTRACTS).where(F.col("feed") == feed.table)
+    gone = clean_lines(lines, feed).join(withdrawn.select(*EXTRACT_ORDER), list(EXTRACT_ORDER), "left_semi")
+    pairs = with_fact_keys(gone).select(*PAIR_KEYS).distinct()
+    return materialize_for_reuse(pairs.join(wh.loaded_keys(feed.fact.name, PAIR_KEYS), list(PAIR_KEYS), "left_semi"))
 
-    Only dates and areas that loads brought are built anew; rows that were stored before any load stay, and what was
-    landed but not loaded yet is left to the next load.
+
+def _corrected(wh: Warehouse, lines: DataFrame, feed: FeedSpec, touched: DataFrame, years: tuple[int, int]) -> DataFrame:
+    """The fact in some years as loads by extract would have left it with these lines alone.
+
+    Only touched dates and areas are built anew, from the lines of their years; rows that were stored before any load
+    stay, and what was landed but not loaded yet is left to the next load.
     """
-    fact, clean = feed.fact, clean_lines(lines, feed)
+    fact, clean = feed.fact, clean_lines(lines, feed).where(F.col("tempo").between(*years))
     if cat := feed.category:
         clean = lookup_surrogate_key(clean, broadcast_if_small(wh.read(cat.dim.name)), cat.feed_column, cat.label_column, cat.id_column, broadcast=False)
-    loaded = wh.loaded_keys(fact.name, PAIR_KEYS)
-    kept = wh.read(fact.name).join(loaded, list(PAIR_KEYS), "left_anti")
-    rebuilt = rows_by_extract(clean, feed).join(loaded, list(PAIR_KEYS), "left_semi")
+    kept = wh.read_years(fact.name, *years).join(touched, list(PAIR_KEYS), "left_anti")
+    rebuilt = rows_by_extract(clean, feed, choose=lambda rows: rows.join(touched, list(PAIR_KEYS), "left_semi"))
     return kept.select(*fact.columns).unionByName(rebuilt.select(*fact.columns))
 
 
@@ -58,8 +67,15 @@ def withdraw_extracts(spark: SparkSession, wh: Warehouse, landing_dir: str, chos
     wh.replace(reduce(DataFrame.unionByName, extracts, listed).distinct(), WITHDRAWN_EXTRACTS)
     found = []
     for feed in feeds:
-        before = wh.read(feed.fact.name)
-        wh.replace(_corrected(wh, without_withdrawn(wh, read_feed(spark, landing_dir, feed), feed), feed), feed.fact)
+        lines = read_feed(spark, landing_dir, feed)
+        touched = _touched(wh, lines, feed)
+        first, last = touched.agg(F.min(year_of("id_fecha")), F.max(year_of("id_fecha"))).first()
+        # Without any touched row, no year is compared.
+        years = (first, last) if first is not None else (0, 0)
+        before = wh.read_years(feed.fact.name, *years)
+        if first is not None:
+            other_years = wh.read(feed.fact.name).where(~F.coalesce(year_of("id_fecha").between(*years), F.lit(False)))
+            wh.replace(_corrected(wh, without_withdrawn(wh, lines, feed), feed, touched, years), feed.fact, other_years)
         labels = wh.read(feed.category.dim.name) if feed.category else None
-        found.append(_differences(before, wh.read(feed.fact.name), feed, labels))
+        found.append(_differences(before, wh.read_years(feed.fact.name, *years), feed, labels))
     return reduce(DataFrame.unionByName, found)

@@ -86,3 +86,14 @@ def test_withdrawn_extracts_leave_no_trace(spark, tmp_path):
     assert withdraw_extracts(spark, wh, folder, F.col("extract_id") == 1, (POPULATION, AGE)).count() == 0
     W.load_extracts(spark, wh, read_feed(spark, folder, POPULATION), POPULATION, "later")
     assert wh.read("fact_poblacion").count() == 2
+
+
+def test_withdrawals_leave_other_dates_and_areas_as_they_are(spark, tmp_path):
+    folder, wh = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "wh"))
+    W.create_star_schema(spark, wh, areas(spark))
+    write_feed(spark, folder, POPULATION, [(1, 0, "Total", 2020, 1, 10.0), (2, 9, "Total", 2020, 1, 12.0), (3, 20, "Total", 2020, 2, 5.0), (1, 0, "Total", 2018, 1, 8.0)])
+    W.load_feed(spark, wh, folder, POPULATION)
+    found = rows(withdraw_extracts(spark, wh, folder, F.col("extract_id") == 3, (POPULATION,)).select("id_municipio", "estado"))
+    assert found == [(2, "removed")]
+    assert rows(wh.read("fact_poblacion").select("poblacion_total")) == [(11,), (8,)]
+    assert withdraw_extracts(spark, wh, folder, F.lit(False), (POPULATION,)).count() == 0
