@@ -125,11 +125,14 @@ def _likely(own: int, main: int, xs: pa.Scalar, ys: pa.Scalar, percent: int) ->
 
 
 def _with_partner(percent: int) -> Column:
-    """The nodes of `xs` that have a likely partner among `ys`."""
+    """The nodes of `xs` and `ys` that have a likely partner on the other side."""
 
     def find(bucket: pa.Array, main: pa.Array, xs: pa.Array, ys: pa.Array) -> pa.Array:
-        rows = zip(bucket.to_pylist(), main.to_pylist(), xs, ys, strict=True)
-        return pa.array([_nodes(x)[0][np.unique(_likely(own, largest, x, y, percent)[0])] for own, largest, x, y in rows], pa.list_(pa.int64()))
+        rows = []
+        for own, largest, x, y in zip(bucket.to_pylist(), main.to_pylist(), xs, ys, strict=True):
+            i, j = _likely(own, largest, x, y, percent)
+            rows.append(np.union1d(_nodes(x)[0][i], _nodes(y)[0][j]))
+        return pa.array(rows, pa.list_(pa.int64()))
 
     find.__annotations__ = dict.fromkeys(("bucket", "main", "xs", "ys", "return"), pa.Array)
     return F.arrow_udf(find, "array<bigint>")("bucket", "main", "xs", "ys")
@@ -246,10 +249,9 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     compared = ["node", "root", "n_shingles", "bits", "bands"]
     open_ = written(apart(links, "open-buckets").join(nodes.select("node", "n_shingles", "bits", "bands"), "node"), "open-nodes")
     left = written(opposed(open_.where("root <> main"), open_, compared, _with_partner(percent)).select("bucket", F.col("found").alias("node")).distinct(), "open-nodes")
-    # Only nodes with a likely partner, and the buckets where they meet it, need full sets.
-    ys = open_.join(left.select("bucket").distinct(), "bucket", "left_semi").join(full, "node")
-    xs = open_.join(left, ["bucket", "node"], "left_semi").join(full, "node")
-    rest = written(opposed(xs, ys, [*compared, "shingles"], _links_in_blocks(percent)).select("found.*"), "links")
+    # A node needs its full set only in the buckets where its pairs with likely partners count, not in all that it shares with a large group.
+    ys = written(open_.join(left, ["bucket", "node"], "left_semi").join(full, "node"), "open-sets")
+    rest = written(opposed(ys.where("root <> main"), ys, [*compared, "shingles"], _links_in_blocks(percent)).select("found.*"), "links")
     roots = components(links.union(rest))
 
     joined = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -171,3 +171,19 @@ def test_many_near_copies_are_grouped_as_by_brute_force(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r.key: r.component_id for r in near_duplicates.near_duplicates(docs, shingle=2).collect()}
     assert len(set(least)) > 5 and [found[k] for k in range(len(texts))] == least
+
+
+def test_full_sets_follow_likely_pairs_and_not_the_size_of_groups(spark, monkeypatch):
+    rows, keep = {}, near_duplicates.written
+
+    def counted(df, name, *args):
+        out = keep(df, name, *args)
+        rows[name] = out.count()
+        return out
+
+    monkeypatch.setattr(near_duplicates, "written", counted)
+    pick = random.Random(4)
+    base = prose(12, 60).split()
+    texts = [" ".join(w if pick.random() > rate else "x" + w for w in base) for rate, n in ((0.01, 300), (0.12, 60)) for _ in range(n)]
+    near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), shingle=2)
+    assert 0 < rows["open-sets"] < rows["open-buckets"] / 2
