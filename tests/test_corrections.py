@@ -1,6 +1,7 @@
 """Revisions, merged labels and CSV refreshes: expected values written by hand, stops in between, and second runs."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from demostar.plans.label_merge import merge_label_variants
 from demostar.plans.revisions import revise_population
 from demostar.sources.feeds import read_feed
 from demostar.sources.tables import Warehouse
-from demostar.specs import AGE, DIM_GRUPO_EDAD, FACT_POBLACION, POPULATION, feed_schema
+from demostar.specs import AGE, BIRTHS, DIM_GRUPO_EDAD, FACT_POBLACION, FEEDS, POPULATION, feed_schema
 
 AREAS = [(1, "Area 1"), (2, "Area 2")]
 Y2020, Y2021 = dt.date(2020, 1, 1), dt.date(2021, 1, 1)
@@ -215,3 +216,34 @@ def test_label_keeps_its_id_after_a_stopped_sync(spark, tmp_path, monkeypatch):
     W.sync_dimension(spark, wh, read_feed(spark, folder, AGE), AGE, "two")
     W.load_feed(spark, wh, folder, AGE)
     assert rows(wh.read("dim_grupo_edad")) == [(1, "a"), (2, "b")]
+
+
+def test_csv_feeds_load_one_after_the_other(spark, tmp_path):
+    csv_files(tmp_path / "csv")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    found = []
+    for feed in FEEDS:
+        found.append(refresh_from_csv(spark, wh, str(tmp_path / "csv"), areas(spark), 2020, 2021, run_id="r", feeds=[feed]))
+        for file in (tmp_path / "csv" / feed.table).iterdir():
+            file.unlink()
+    assert sorted((r for df in found for r in loaded(df)), key=str) == LOADED
+
+
+def test_refresh_leaves_no_shuffle_files(spark, tmp_path):
+    csv_files(tmp_path / "csv")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+
+    def load(feed):
+        refresh_from_csv(spark, wh, str(tmp_path / "csv"), areas(spark), 2020, 2021, run_id="r", feeds=[feed])
+
+    def files():
+        found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(found.size()) if (name := found.apply(i).getName()).startswith("shuffle_")}
+
+    load(POPULATION)
+    before = files()
+    load(BIRTHS)
+    end = time.time() + 10
+    while (left := files() - before) and time.time() < end:
+        time.sleep(0.2)
+    assert not left
